@@ -1,0 +1,73 @@
+"""Folders on whatever file system the cluster is configured for."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path that every executor can reach. ``folder / "name"`` is the folder inside it."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def hadoop(self):
+        """Hadoop's file system and path objects for this folder."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to every application."""
+        file_system, path = self.hadoop()
+        return file_system.makeQualified(path).toString()
+
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        file_system, path = self.hadoop()
+        return file_system.exists(path)
+
+    def is_committed(self) -> bool:
+        """Whether a Spark write into this folder has finished."""
+        return (self / "_SUCCESS").exists()
+
+    def make(self) -> Folder:
+        """Create the folder and its parents if they are missing."""
+        file_system, path = self.hadoop()
+        file_system.mkdirs(path)
+        return self
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders directly inside this one."""
+        if not self.exists():
+            return []
+        file_system, path = self.hadoop()
+        names = (entry.getPath().getName() for entry in file_system.listStatus(path))
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def write_note(self, name: str, text: str) -> None:
+        """Keep a short text in a new file of this folder."""
+        file_system, path = (self / name).hadoop()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> str | None:
+        """The text that :meth:`write_note` kept, if any."""
+        file_system, path = (self / name).hadoop()
+        if not file_system.exists(path):
+            return None
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

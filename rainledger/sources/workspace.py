@@ -1,0 +1,62 @@
+"""Working space in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+Intermediate results are written there as Parquet rather than cached. A written table survives the
+loss of any executor, does not change when a job rewrites the tables it came from, and has a known
+size, from which Spark decides whether it may be broadcast.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rainledger.sources.folders import Folder
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return Folder(spark, configured)
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rainledger-"))
+    return Folder(spark, context.getCheckpointDir())
+
+
+def new_folder(spark: SparkSession, label: str) -> Folder:
+    """A path in the shared folder that nothing has used before."""
+    return shared_folder(spark) / f"rainledger-{label}-{uuid.uuid4().hex}"
+
+
+def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write ``rows`` to a folder that does not exist yet, and read them back."""
+    rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them until the application ends."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    written = write_table(rows, folder)
+    file_system, path = folder.hadoop()
+    file_system.deleteOnExit(path)
+    return written
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Compute ``rows`` now and keep them until the block ends.
+
+    A streaming job passes its own ``spark`` to read them back, because the session of a
+    micro-batch may have adaptive execution turned off.
+    """
+    folder = new_folder(spark or rows.sparkSession, "scratch")
+    try:
+        yield write_table(rows, folder)
+    finally:
+        file_system, path = folder.hadoop()
+        file_system.delete(path, True)
