@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.distributions import gamma_cdf, gamma_shape, normal_quantile
+from rainledger.functions.localtime import as_bit
 from rainledger.operators.rollups import (
     completed_months,
     daily_sums,
@@ -72,7 +73,7 @@ def return_levels(hourly: DataFrame, periods_y: Sequence[int] = (10, 50)) -> Dat
 
     The law is fitted to the wettest days of the years that have rows in all twelve months.
     """
-    month_bit = F.call_function("shiftleft", F.lit(1), F.month("local_day"))
+    month_bit = as_bit(F.month("local_day"))
     full_years = (
         daily_sums(without_fault_codes(hourly))
         .groupBy("station_id", F.year("local_day"))

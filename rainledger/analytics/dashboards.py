@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions.localtime import day_of_month_bit, hour_of_day, local_day, month_start
+from rainledger.functions.localtime import as_bit, hour_of_day, local_day, month_start
 from rainledger.operators.rollups import daily_sums
 from rainledger.sources.workspace import materialize
 
@@ -29,6 +29,7 @@ def calendar_subtotals(hourly: DataFrame) -> DataFrame:
     grains combine without a distinct count.
     """
     day = local_day("hour_ts")
+    wet_day = F.when(F.col("value_mm") > 0, as_bit(F.dayofmonth(day))).otherwise(0)
     period = ["year_no", "month_no"]
     station_months = materialize(
         hourly.groupBy(
@@ -36,7 +37,7 @@ def calendar_subtotals(hourly: DataFrame) -> DataFrame:
         ).agg(
             F.sum("value_mm").alias("total_mm"),
             F.max("value_mm").alias("max_hour_mm"),
-            F.bit_or(F.when(F.col("value_mm") > 0, day_of_month_bit(day)).otherwise(0)).alias("wet"),
+            F.bit_or(wet_day).alias("wet"),
         )
     )
     rain = [F.sum("total_mm").alias("total_mm"), F.max("max_hour_mm").alias("max_hour_mm")]
@@ -86,7 +87,7 @@ def diurnal_profile(hourly: DataFrame) -> DataFrame:
     day = local_day("hour_ts")
     observed = (
         hourly.groupBy("station_id", month_start(day))
-        .agg(F.bit_count(F.bit_or(day_of_month_bit(day))).alias("days"))
+        .agg(F.bit_count(F.bit_or(as_bit(F.dayofmonth(day)))).alias("days"))
         .groupBy("station_id")
         .agg(F.sum("days").alias("observed_days"))
     )

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.localtime import (
-    REPORTING_SECONDS,
     SECONDS_PER_HOUR,
+    as_bit,
     day_start,
     hour_of_day,
     hour_start,
     local_day,
     month_start,
-    second_of_hour,
+    slot_of_hour,
 )
 from rainledger.operators.rollups import completed_months, earlier_years, with_earlier_years_mean
 from rainledger.sources.workspace import materialize, staged
@@ -55,9 +55,7 @@ def rain_nowcast(readings: DataFrame, learn_before: date) -> DataFrame:
     The model sees how much of the hour was wet, how recently it rained, the hour before and the
     time of day. It learns only from readings before that day. ``rained_next`` is the outcome.
     """
-    is_wet = F.col("value_mm") > 0
-    slot = F.floor(second_of_hour("reading_ts") / REPORTING_SECONDS).cast("int")
-    wet_slot = F.when(is_wet, F.call_function("shiftleft", F.lit(1), slot)).otherwise(0)
+    wet_slot = F.when(F.col("value_mm") > 0, as_bit(slot_of_hour("reading_ts"))).otherwise(0)
     hours = readings.groupBy("station_id", hour_start("reading_ts").alias("hour_ts")).agg(
         F.bit_or(wet_slot).alias("wet_slots")
     )

@@ -8,9 +8,10 @@ from rainledger.functions.localtime import (
     REPORTING_SECONDS,
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
+    as_bit,
     hour_start,
     local_day,
-    second_of_hour,
+    slot_of_hour,
     whole_seconds_between,
 )
 from rainledger.operators.timeline import BLOCK, in_blocks, with_run_start, within_block
@@ -52,8 +53,7 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
 
 def daily_completeness(readings: DataFrame) -> DataFrame:
     """How many of each day's five-minute slots, and how many whole hours, a station filled."""
-    slot = F.floor(second_of_hour("reading_ts") / REPORTING_SECONDS).cast("int")
-    slot_bit = F.call_function("shiftleft", F.lit(1), slot)
+    slot_bit = as_bit(slot_of_hour("reading_ts"))
     hours = readings.groupBy("station_id", hour_start("reading_ts").alias("hour_ts")).agg(
         F.count("*").alias("readings"), F.bit_count(F.bit_or(slot_bit)).alias("slots")
     )

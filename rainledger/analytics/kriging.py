@@ -37,20 +37,25 @@ _POINT = ["lat_index", "lon_index"]
 # The variogram compares cells that lie this many cells apart along a row or a column.
 _LAGS = (1, 2, 4)
 _LAG_BIN_M = 2_000
-_RANGES_TRIED_M = np.geomspace(1_000, 300_000, 60)
+_RANGES_TRIED_M = np.geomspace(1_000, 300_000, 60).tolist()
+_SMOOTHNESS_TRIED = (1.0, 1.25, 1.5, 1.75, 2.0)
 _MAP = "local_day date, lat_index int, lon_index int, cells int, rain_mm double, std_mm double"
 
 
 @dataclass(frozen=True)
 class Variogram:
-    """An exponential model of half the squared difference in rain, by distance."""
+    """Half the squared difference in rain by distance, as a powered exponential.
+
+    A ``smoothness`` of 1 suits patchy showers, and one of 2 suits broad, even rain.
+    """
 
     nugget: float = 1.0
     sill: float = 5.0
     range_m: float = 20_000.0
+    smoothness: float = 1.0
 
     def __call__(self, distance_m: np.ndarray) -> np.ndarray:
-        return self.nugget + self.sill * -np.expm1(-distance_m / self.range_m)
+        return self.nugget - self.sill * np.expm1(-((distance_m / self.range_m) ** self.smoothness))
 
     @classmethod
     def fit(cls, distance_m: np.ndarray, semivariance: np.ndarray, pairs: np.ndarray) -> Variogram:
@@ -61,15 +66,15 @@ class Variogram:
         # A little nugget keeps every kriging system solvable.
         least = 0.01 * semivariance.max()
 
-        def with_range(range_m: float) -> Variogram:
-            design = np.column_stack([weight, weight * cls(0.0, 1.0, range_m)(distance_m)])
+        def with_shape(shape: tuple[float, float]) -> Variogram:
+            design = np.column_stack([weight, weight * cls(0.0, 1.0, *shape)(distance_m)])
             solution, *_ = np.linalg.lstsq(design, weight * semivariance)
-            return cls(*np.maximum(solution, least).tolist(), range_m)
+            return cls(*np.maximum(solution, least).tolist(), *shape)
 
         def misfit(model: Variogram) -> float:
             return np.sum(pairs * (model(distance_m) - semivariance) ** 2)
 
-        return min(map(with_range, _RANGES_TRIED_M.tolist()), key=misfit)
+        return min(map(with_shape, product(_RANGES_TRIED_M, _SMOOTHNESS_TRIED)), key=misfit)
 
 
 def kriged_rain_map(

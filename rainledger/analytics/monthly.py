@@ -10,9 +10,9 @@ from rainledger.functions.localtime import day_start, month_start, next_month_st
 from rainledger.operators.alerts import (
     ALERT_COLUMNS,
     exceeds_average,
-    locations,
     month_averages,
     month_totals,
+    with_locations,
 )
 from rainledger.operators.rollups import (
     completed_months,
@@ -34,8 +34,7 @@ def status_board(
         .otherwise("normal")
     )
     return (
-        month_totals(hourly, day)
-        .join(locations(stations), "station_id", "full_outer")
+        with_locations(month_totals(hourly, day), stations, "full_outer")
         .join(month_averages(baseline, day), "station_id", "left")
         .select(*ALERT_COLUMNS, standing.alias("standing"))
     )

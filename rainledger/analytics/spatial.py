@@ -81,7 +81,9 @@ def _suspect_days(days: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def sums_around(days: DataFrame, pairs: DataFrame, sums: dict[str, Column]) -> DataFrame:
     """For each site and day, additive aggregates of the stations around it, its own included."""
-    sites = days.groupBy(*_SITE_DAY).agg(*(value.alias(name) for name, value in sums.items()))
+    # With a day's sites in one task, the pairs are summed where they arise and never shuffled.
+    by_day = days.repartition("local_day").groupBy(*_SITE_DAY)
+    sites = by_day.agg(*(value.alias(name) for name, value in sums.items()))
     around = as_near(sites).join(pairs, NEAR_SITE).groupBy(*_SITE_DAY)
     return around.agg(*(F.sum(name).alias(name) for name in sums))
 

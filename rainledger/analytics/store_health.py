@@ -60,18 +60,20 @@ def load_audit(delivered: DataFrame, stored_readings: DataFrame) -> DataFrame:
 
 def _contested_keys(accepted: DataFrame, stored_readings: DataFrame) -> DataFrame:
     """The winner of each key that is stored or delivered twice. A stored one has no row id."""
-    footprint = Footprint.of(accepted, "reading_ts")
-    rivals = footprint.narrow(stored_readings.where(footprint.days.hold_instant("reading_ts")))
-    claims = accepted.select(*_READING_KEY, "value_mm", "row_id").unionByName(
-        rivals.select(*_READING_KEY, F.col("value_mm").alias("stored_mm")), allowMissingColumns=True
-    )
-    stored_mm = F.max("stored_mm")
-    winners = claims.groupBy(*_READING_KEY).agg(
-        F.count("*").alias("claims"),
-        F.when(stored_mm.isNull(), F.min("row_id")).alias("winning_row"),
-        F.coalesce(stored_mm, F.min_by("value_mm", "row_id")).alias("winning_mm"),
-    )
-    return never_broadcast(materialize(winners.where(F.col("claims") > 1).drop("claims")))
+    with Footprint.of(accepted, "reading_ts") as footprint:
+        nearby = footprint.narrow(stored_readings.where(footprint.days.hold_instant("reading_ts")))
+        rivals = nearby.select(*_READING_KEY, F.col("value_mm").alias("stored_mm"))
+        stored_mm = F.max("stored_mm")
+        winners = (
+            accepted.unionByName(rivals, allowMissingColumns=True)
+            .groupBy(*_READING_KEY)
+            .agg(
+                F.count("*").alias("claims"),
+                F.when(stored_mm.isNull(), F.min("row_id")).alias("winning_row"),
+                F.coalesce(stored_mm, F.min_by("value_mm", "row_id")).alias("winning_mm"),
+            )
+        )
+        return never_broadcast(materialize(winners.where(F.col("claims") > 1).drop("claims")))
 
 
 def rounding_loss(delivered: DataFrame) -> DataFrame:
@@ -148,7 +150,8 @@ def arrival_lateness(readings: DataFrame) -> DataFrame:
         F.count_if(is_late).alias("late_readings"),
     )
     percents = {"median_delay_s": 50, "p95_delay_s": 95}
-    typical = exact_percentiles(readings.select("station_id", delay), "station_id", "delay_s", percents)
+    delays = readings.select("station_id", delay)
+    typical = exact_percentiles(delays, "station_id", "delay_s", percents)
     return totals.join(typical, "station_id").select(
         "station_id", "readings", *percents, "max_delay_s", "late_readings"
     )

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.localtime import day_start, local_day
+from rainledger.functions.localtime import day_end, day_start, local_day
 
 _EPOCH = date(1970, 1, 1)
 
@@ -43,6 +43,9 @@ class Days:
     def __len__(self) -> int:
         return len(self.numbers)
 
+    def __sub__(self, other: Days) -> Days:
+        return Days(self.numbers - other.numbers)
+
     def whole_months(self) -> Days:
         """These days and all others of the same months."""
         months = np.unique(np.array(list(self.numbers), "datetime64[D]").astype("datetime64[M]"))
@@ -62,7 +65,7 @@ class Days:
         first, last = self._bounds()
         return (
             (F.col(instant) >= day_start(first))
-            & (F.col(instant) < day_start(F.date_add(last, 1)))
+            & (F.col(instant) < day_end(last))
             & self._outside_holes(local_day(instant))
         )
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOCAL_ZONE = "Asia/Singapore"
+# The zone has kept one offset since then, and adding it is cheaper than looking it up per row.
+_STEADY_SINCE = datetime(1982, 1, 1, tzinfo=ZoneInfo(LOCAL_ZONE))
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -22,41 +24,48 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 REPORTING_SECONDS = 300
 
 
-def _wall_seconds(instant: Column | str, zone: str) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+def _wall_seconds(instant: str) -> Column:
+    since, offset = int(_STEADY_SINCE.timestamp()), _STEADY_SINCE.utcoffset().seconds
+    return F.expr(
+        f"if(unix_seconds({instant}) >= {since}, unix_seconds({instant}) + {offset},"
+        f" unix_seconds(from_utc_timestamp({instant}, '{LOCAL_ZONE}')))"
+    )
 
 
-def local_day(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def local_day(instant: str) -> Column:
     """The local date on which an instant falls."""
-    day_number = F.floor(_wall_seconds(instant, zone) / SECONDS_PER_DAY)
-    return F.date_from_unix_date(day_number.cast("int"))
+    return F.date_from_unix_date(F.floor(_wall_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def local_month(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def local_month(instant: str) -> Column:
     """The first day of the local month in which an instant falls."""
-    return month_start(local_day(instant, zone))
+    return month_start(local_day(instant))
 
 
-def hour_of_day(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def hour_of_day(instant: str) -> Column:
     """The local clock hour of an instant, 0 to 23."""
-    second_of_day = F.pmod(_wall_seconds(instant, zone), F.lit(SECONDS_PER_DAY))
+    second_of_day = F.pmod(_wall_seconds(instant), F.lit(SECONDS_PER_DAY))
     return F.floor(second_of_day / SECONDS_PER_HOUR).cast("int")
 
 
-def second_of_hour(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    """Whole seconds since the local clock hour began."""
-    return F.pmod(_wall_seconds(instant, zone), F.lit(SECONDS_PER_HOUR))
+def _second_of_hour(instant: str) -> Column:
+    return F.pmod(_wall_seconds(instant), F.lit(SECONDS_PER_HOUR))
 
 
-def hour_start(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def hour_start(instant: str) -> Column:
     """The instant at which the local clock hour began."""
-    return F.timestamp_seconds(F.unix_seconds(instant) - second_of_hour(instant, zone))
+    return F.timestamp_seconds(F.unix_seconds(instant) - _second_of_hour(instant))
 
 
-def day_start(day: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def day_start(day: Column | str) -> Column:
     """The instant of local midnight. For a literal date it folds, so filters reach the scan."""
     midnight = F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
-    return F.to_utc_timestamp(midnight, zone)
+    return F.to_utc_timestamp(midnight, LOCAL_ZONE)
+
+
+def day_end(day: Column | str) -> Column:
+    """The first instant after a local day."""
+    return day_start(F.date_add(day, 1))
 
 
 def slot_number(instant: Column | str, seconds: int) -> Column:
@@ -81,14 +90,24 @@ def next_month_start(day: Column | str) -> Column:
     return F.add_months(month_start(day), 1)
 
 
+def iso_text(day: str) -> Column:
+    """A date as zero-padded year-month-day."""
+    return F.col(day).cast("string")
+
+
 def month_label(day: Column | str) -> Column:
     """A date's month as messages name it, such as ``April, 2025``."""
     return F.date_format(month_start(day), "MMMM, yyyy")
 
 
-def day_of_month_bit(day: Column | str) -> Column:
-    """One bit per day of the month. Combined with ``bit_or`` it counts distinct days cheaply."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
+def as_bit(position: Column) -> Column:
+    """A number below 64 as one bit. With ``bit_or`` this counts distinct values in one pass."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
+def slot_of_hour(instant: str) -> Column:
+    """Which of its hour's reporting intervals holds an instant, from 0."""
+    return F.floor(_second_of_hour(instant) / REPORTING_SECONDS)
 
 
 def before_month_of(instant: str, day: date) -> Column:
@@ -96,7 +115,7 @@ def before_month_of(instant: str, day: date) -> Column:
     return F.col(instant) < day_start(F.lit(day.replace(day=1)))
 
 
-def processed_day(triggered_at: Column | str) -> Column:
+def processed_day(triggered_at: str) -> Column:
     """The day that a daily run processes: local yesterday."""
     return F.date_sub(local_day(triggered_at), 1)
 

@@ -18,8 +18,8 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
 
 
-def parse_instant(text: Column, zone: str = LOCAL_ZONE) -> Column:
+def parse_instant(text: Column) -> Column:
     """Read a date and time with an optional fraction and offset. Without an offset it is local."""
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit(f" {zone}")))
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit(f" {LOCAL_ZONE}")))
     return F.when(text.rlike(_TIME_TEXT), zoned.try_cast("timestamp"))

@@ -26,9 +26,15 @@ def month_averages(baseline: DataFrame, day: date) -> DataFrame:
     return month.select("station_id", two_places(F.col("avg_value")).alias("avg_value"))
 
 
-def locations(stations: DataFrame) -> DataFrame:
-    """Each station's name, as the ``location`` of its alerts."""
-    return stations.select("station_id", F.col("station_name").alias("location"))
+def totals_with_averages(hourly: DataFrame, baseline: DataFrame, day: date) -> DataFrame:
+    """Both figures for the month of ``day``, for the stations that have both."""
+    return month_totals(hourly, day).join(month_averages(baseline, day), "station_id")
+
+
+def with_locations(rows: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """Join in each station's name, as the ``location`` of its alerts."""
+    names = stations.select("station_id", F.col("station_name").alias("location"))
+    return rows.join(names, "station_id", how)
 
 
 def exceeds_average() -> Column:
@@ -44,13 +50,8 @@ def exceedance_alerts(
     A station without rows this month, without a baseline or without a name raises no alert. Every
     side of the joins is down to one row per station.
     """
-    return (
-        month_totals(hourly, day)
-        .join(month_averages(baseline, day), "station_id")
-        .where(exceeds_average())
-        .join(locations(stations), "station_id")
-        .select(*ALERT_COLUMNS)
-    )
+    exceeding = totals_with_averages(hourly, baseline, day).where(exceeds_average())
+    return with_locations(exceeding, stations).select(*ALERT_COLUMNS)
 
 
 def _wettest_first() -> list[Column]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.days import Days
 from rainledger.functions.localtime import local_day
+from rainledger.sources.workspace import staged
 
 # A station id has at most four characters, so this many station-days take a few tens of MB.
 MAX_BROADCAST_STATION_DAYS = 500_000
@@ -99,13 +101,14 @@ class Footprint:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, instant: str) -> Footprint:
-        """Measure the footprint of ``rows`` in one pass."""
+    @contextmanager
+    def of(cls, rows: DataFrame, instant: str) -> Iterator[Footprint]:
+        """Measure the footprint of ``rows`` in one pass. It can be used until the block ends."""
         day = F.unix_date(local_day(instant)).alias("day_number")
-        station_days = rows.select("station_id", day).distinct()
-        stations_per_day = dict(station_days.groupBy("day_number").count().collect())
-        days = Days(frozenset(stations_per_day))
-        return cls(instant, days, station_days, sum(stations_per_day.values()))
+        with staged(rows.select("station_id", day).distinct()) as station_days:
+            stations_per_day = dict(station_days.groupBy("day_number").count().collect())
+            days = Days(frozenset(stations_per_day))
+            yield cls(instant, days, station_days, sum(stations_per_day.values()))
 
     def narrow(self, stored_rows: DataFrame) -> DataFrame:
         """Drop stored rows outside the footprint before a join would shuffle them.

@@ -48,18 +48,15 @@ def each_day(ranges: DataFrame, name: str) -> DataFrame:
     )
 
 
-def request_url(endpoint: Column, day: Column, token: Column | None = None) -> Column:
-    """The address of a date's first page, or of the page that a continuation token names."""
-    first_page = F.concat(endpoint, F.lit("?date="), day.cast("string"))
-    if token is None:
-        return first_page
-    return F.concat_ws("&paginationToken=", first_page, F.url_encode(token))
+def first_page_url(day: str) -> Column:
+    """The address of a date's first page at a request's ``endpoint``."""
+    return F.concat("endpoint", F.lit("?date="), localtime.iso_text(day))
 
 
 def date_spine(requests: DataFrame) -> DataFrame:
     """One fetch per backfill request and day, with the address of its first page."""
     backfills = requested_ranges(requests.where(F.col("run_kind") == BACKFILL))
-    url = request_url(F.col("endpoint"), F.col("feed_date"))
+    url = first_page_url("feed_date")
     fetches = each_day(backfills, "feed_date")
     return fetches.select("request_id", "feed_date", "feed_id", url.alias("request_url"))
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.amounts import whole_mm
-from rainledger.functions.days import Days
 from rainledger.operators.deliveries import (
     ARRIVAL_ORDER,
     checked_readings,
@@ -62,8 +61,7 @@ def load_late_readings(store: Store, delivered: DataFrame, run_time: datetime) -
     the two writes therefore still corrects the hours.
     """
     with _accepted_readings(store, delivered) as readings:
-        days = Days.touched_by(readings, "reading_ts")
-        add_readings(store, readings, ARRIVAL_ORDER, run_time)
+        days = add_readings(store, readings, ARRIVAL_ORDER, run_time)
     hours = hourly_values(store.readings.read(days))
     changes = materialize(changed_values(store.hourly.read(days), hours, HOURLY.key))
     upsert_hours(store, changes, run_time)
@@ -72,8 +70,10 @@ def load_late_readings(store: Store, delivered: DataFrame, run_time: datetime) -
 
 def correct_readings(store: Store, delivered: DataFrame, run_time: datetime) -> DataFrame:
     """Apply revised values, the latest delivery winning, and return the readings that changed."""
-    with _accepted_readings(store, delivered) as readings:
-        footprint = Footprint.of(readings, "reading_ts")
+    with (
+        _accepted_readings(store, delivered) as readings,
+        Footprint.of(readings, "reading_ts") as footprint,
+    ):
         latest = last_per_key(readings, READINGS.key, ARRIVAL_ORDER).select(
             *READINGS.key, whole_mm(F.col("value_mm")).alias("value_mm"), "row_id"
         )

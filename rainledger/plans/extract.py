@@ -1,13 +1,14 @@
 """Fetching feeds and landing the pages of the attempts that succeed."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators.numbering import number_rows
 from rainledger.operators.pages import page_stats
-from rainledger.sources.feed import DEFAULT_RETRIES, fetch_recorded
+from rainledger.operators.requests import each_day
+from rainledger.sources.feed import DEFAULT_RETRIES, FeedClient, fetch_recorded
 from rainledger.sources.landing import Landing
 from rainledger.sources.workspace import materialize, staged
 
@@ -15,12 +16,22 @@ _FEED_DAY = ["feed_id", "feed_date"]
 _ATTEMPT = [*_FEED_DAY, "attempt_no"]
 
 
-def extract_live(responses: DataFrame, landing: Landing, started_at: datetime) -> DataFrame:
-    """Run a live fetch once, land what succeeded and report on each feed and date.
+def extract_range(
+    client: FeedClient,
+    feeds: DataFrame,
+    landing: Landing,
+    first_day: date,
+    last_day: date,
+    started_at: datetime,
+) -> DataFrame:
+    """Fetch a range of dates from each ``feed_id`` and ``endpoint``, and report on each date.
 
-    Page ids count up from ``started_at`` in microseconds, so they rise from run to run. A pull
-    takes the id of its first page.
+    Nothing of a failed attempt lands, and a date that keeps failing does not stop the others: it
+    is reported without a ``pull_id``. Page ids count up from ``started_at`` in microseconds, so
+    they rise from run to run. A pull takes the id of its first page.
     """
+    ranges = feeds.withColumns({"first_day": F.lit(first_day), "last_day": F.lit(last_day)})
+    responses = client.fetch(each_day(ranges, "feed_date"))
     page = [*_ATTEMPT, "page_no"]
     with staged(responses.drop("page_id", "pull_id")) as fetched:
         serials = number_rows(fetched.select(*page), page, "serial_no")
@@ -32,7 +43,7 @@ def extract_live(responses: DataFrame, landing: Landing, started_at: datetime) -
 def extract_recorded(
     pages: DataFrame, landing: Landing, retries: int = DEFAULT_RETRIES
 ) -> DataFrame:
-    """:func:`extract_live` with recorded pages standing in for the feeds. Pages keep their ids."""
+    """:func:`extract_range` with recorded pages in place of the feeds. They keep their ids."""
     with staged(fetch_recorded(pages, retries)) as responses:
         return _land_successes(responses, landing)
 

@@ -1,12 +1,15 @@
 """Loading feed pages into the readings and stations tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.amounts import whole_mm
+from rainledger.functions.days import Days
 from rainledger.operators.pages import (
     READING_POSITION,
     STATION_POSITION,
@@ -24,10 +27,13 @@ PAGE_ORDER = ("feed_date", "page_id")
 
 def add_readings(
     store: Store, readings: DataFrame, order: Sequence[str], run_time: datetime
-) -> None:
-    """Round valid readings to whole mm and store the first in ``order`` of each new key."""
+) -> Days:
+    """Round valid readings to whole mm and store the first in ``order`` of each new key.
+
+    Returns the days on which any of the readings falls, new or not.
+    """
     stamped = {"value_mm": whole_mm(F.col("value_mm")), "extraction_ts": F.lit(run_time)}
-    store.readings.insert_new(readings.withColumns(stamped), order)
+    return store.readings.insert_new(readings.withColumns(stamped), order)
 
 
 def add_stations(
@@ -46,17 +52,47 @@ def ingest_range(
     rejects it, and one bad station rejects its stations. Other pulls are unaffected, and every
     rejection is recorded in ``rejected_pulls``. Bodies are parsed once and never shuffled.
     """
+    with _prepared_load(store, pages, first_day, last_day, run_time) as load:
+        run_together(store.spark, load.write_readings, load.write_stations, load.write_rejections)
+
+
+def ingest_stations(
+    store: Store, pages: DataFrame, first_day: date, last_day: date, run_time: datetime
+) -> None:
+    """:func:`ingest_range` without the readings, for completing the stations table alone."""
+    with _prepared_load(store, pages, first_day, last_day, run_time) as load:
+        run_together(store.spark, load.write_stations, load.write_rejections)
+
+
+@dataclass(frozen=True)
+class _Load:
+    """Checked pages, the pulls rejected among them, and the three writes that follow."""
+
+    store: Store
+    checked: DataFrame
+    rejected: DataFrame
+    run_time: datetime
+
+    def write_readings(self) -> None:
+        unloadable = self.rejected.where(~F.col("loads_readings"))
+        readings = flatten_readings(self.checked.join(unloadable, "pull_id", "left_anti"))
+        add_readings(self.store, readings, PAGE_ORDER + READING_POSITION, self.run_time)
+
+    def write_stations(self) -> None:
+        stations = flatten_stations(self.checked.join(self.rejected, "pull_id", "left_anti"))
+        add_stations(self.store, stations, PAGE_ORDER + STATION_POSITION, self.run_time)
+
+    def write_rejections(self) -> None:
+        self.store.table(REJECTED_PULLS).insert_new(self.rejected)
+
+
+@contextmanager
+def _prepared_load(
+    store: Store, pages: DataFrame, first_day: date, last_day: date, run_time: datetime
+) -> Iterator[_Load]:
     in_range = pages.where(F.col("feed_date").between(first_day, last_day))
     with (
         staged(checked_pages(in_range)) as checked,
         staged(pull_verdicts(checked).where(F.col("reason").isNotNull())) as rejected,
     ):
-        unloadable = rejected.where(~F.col("loads_readings"))
-        readings = flatten_readings(checked.join(unloadable, "pull_id", "left_anti"))
-        stations = flatten_stations(checked.join(rejected, "pull_id", "left_anti"))
-        run_together(
-            store.spark,
-            lambda: add_readings(store, readings, PAGE_ORDER + READING_POSITION, run_time),
-            lambda: add_stations(store, stations, PAGE_ORDER + STATION_POSITION, run_time),
-            lambda: store.table(REJECTED_PULLS).insert_new(rejected),
-        )
+        yield _Load(store, checked, rejected, run_time)

@@ -5,11 +5,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.queries import estimates, feeds, hydrology, jobs, network, quality, reports, streams
+from rainledger.queries import (
+    alert_steps,
+    calendar_steps,
+    estimates,
+    feeds,
+    hydrology,
+    jobs,
+    load_steps,
+    network,
+    quality,
+    reports,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (jobs, feeds, quality, reports, hydrology, network, estimates, streams)
+MODULES = (
+    jobs,
+    feeds,
+    quality,
+    reports,
+    hydrology,
+    network,
+    estimates,
+    streams,
+    load_steps,
+    calendar_steps,
+    alert_steps,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -47,10 +47,11 @@ def date_of(text: str) -> str:
     END"""
 
 
-def rounded_mean(total: str, count: str) -> str:
-    """``total / count`` at two places, halves away from zero, in integer arithmetic."""
-    hundredths = f"sign({total}) * ((200 * abs({total}) + {count}) // (2 * {count}))"
-    return f"CAST(CAST({hundredths} AS DECIMAL(23, 0)) * 0.01 AS DECIMAL(23, 2))"
+def rounded_mean(total: str, count: str, digits: int = 23, places: int = 2) -> str:
+    """``total / count`` as a decimal, halves away from zero, in integer arithmetic."""
+    units = f"sign({total}) * (({2 * 10**places} * abs({total}) + {count}) // (2 * {count}))"
+    unit = f"{10**-places:.{places}f}"
+    return f"CAST(CAST({units} AS DECIMAL({digits}, 0)) * {unit} AS DECIMAL({digits}, {places}))"
 
 
 def metres_between(one: str, other: str) -> str:

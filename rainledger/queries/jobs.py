@@ -10,10 +10,9 @@ from rainledger.functions.days import Days
 from rainledger.plans import bootstrap, deliveries, ingest, rollup, runs
 from rainledger.plans.sql import run_sql
 from rainledger.queries import scenario
-from rainledger.queries.scenario import MANUAL_RUN_TIME, scheduled_time, trial_store
+from rainledger.queries.scenario import MANUAL_RUN_TIME, empty_store, scheduled_time, trial_store
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.store import Store
-from rainledger.sources.workspace import new_folder
 
 HEAVY_HOURS_REPORT = """
     SELECT station_id, station_name, heavy_hours, heavy_mm, :label AS report_label
@@ -74,20 +73,18 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_balance(reopened.readings.read(days), reopened.hourly.read(days))
 
 
-def _ingested_store(spark: SparkSession, data_dir: str) -> Store:
-    store, pages = trial_store(spark, data_dir), Dataset(spark, data_dir).feed_pages
-    ingest.ingest_range(store, pages, *scenario.INGEST_RANGE, MANUAL_RUN_TIME)
-    return store
-
-
 def ingest_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed pages from April 2023 to 1 May 2025 and return the readings table."""
-    return _ingested_store(spark, data_dir).readings.read()
+    store, pages = trial_store(spark, data_dir), Dataset(spark, data_dir).feed_pages
+    ingest.ingest_range(store, pages, *scenario.INGEST_RANGE, MANUAL_RUN_TIME)
+    return store.readings.read()
 
 
 def ingest_range_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed pages from April 2023 to 1 May 2025 and return the stations table."""
-    return _ingested_store(spark, data_dir).stations.read()
+    """Ingest the station lists from April 2023 to 1 May 2025 and return the stations table."""
+    store, pages = trial_store(spark, data_dir), Dataset(spark, data_dir).feed_pages
+    ingest.ingest_stations(store, pages, *scenario.INGEST_RANGE, MANUAL_RUN_TIME)
+    return store.stations.read()
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +110,7 @@ def readings_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored tables into an empty store and take stock of what it then holds."""
-    data, store = Dataset(spark, data_dir), Store.create(spark, new_folder(spark, "store").path)
+    data, store = Dataset(spark, data_dir), empty_store(spark)
     bootstrap.import_tables(store, data.readings, data.hourly, data.stations)
     return bootstrap.store_inventory(store)
 

@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.analytics import dashboards, monthly
 from rainledger.operators import alerts
-from rainledger.operators.rollups import monthly_baseline
 from rainledger.plans.runs import post_digest
-from rainledger.queries.scenario import CHECKED_DAY, REPORT_DAY, trial_store
+from rainledger.queries.scenario import (
+    CHECKED_DAY,
+    REPORT_DAY,
+    april_alerts,
+    april_baseline,
+    trial_store,
+)
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.store import OUTBOX
 from rainledger.sources.workspace import new_folder, write_table
 
 
-def april_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations whose April 2025 exceeds their average April, in no particular order."""
-    data = Dataset(spark, data_dir)
-    baseline = monthly_baseline(data.hourly, CHECKED_DAY)
-    return alerts.exceedance_alerts(data.hourly, baseline, data.stations, CHECKED_DAY)
-
-
 def exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations whose April 2025 exceeds their average April, wettest first."""
     return alerts.ranked_alerts(april_alerts(spark, data_dir))
@@ -33,8 +31,7 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's standing in April 2025, including those that the alert check drops."""
-    data = Dataset(spark, data_dir)
-    baseline = monthly_baseline(data.hourly, CHECKED_DAY)
+    data, baseline = Dataset(spark, data_dir), april_baseline(spark, data_dir)
     return monthly.status_board(data.hourly, baseline, data.stations, CHECKED_DAY)
 
 

@@ -11,8 +11,6 @@ from rainledger.queries.common_sql import (
 
 APRIL_CHECK = month_check("2025-04-01")
 
-APRIL_ALERTS = f"WITH {APRIL_CHECK} FROM alerts"
-
 EXCEEDANCE_ALERTS = f"""
     WITH {APRIL_CHECK}
     SELECT *, row_number() OVER (ORDER BY total_value DESC, station_id) AS alert_no FROM alerts

@@ -1,9 +1,12 @@
-"""The dates that the ready-made queries work with, and the store in which they run their jobs."""
+"""The dates that the ready-made queries work with, and the starting points that they share."""
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.operators.alerts import exceedance_alerts
+from rainledger.operators.rollups import monthly_baseline
+from rainledger.sources.dataset import Dataset
 from rainledger.sources.store import Store
 from rainledger.sources.workspace import new_folder
 
@@ -38,3 +41,19 @@ def scheduled_time(processed_day: date) -> datetime:
 def trial_store(spark: SparkSession, data_dir: str) -> Store:
     """A new store that starts from the stored tables of ``data_dir``, without copying them."""
     return Store.create(spark, new_folder(spark, "store").path, snapshot_path=data_dir)
+
+
+def empty_store(spark: SparkSession) -> Store:
+    """A new store without any rows."""
+    return Store.create(spark, new_folder(spark, "store").path)
+
+
+def april_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline as it stands during April 2025."""
+    return monthly_baseline(Dataset(spark, data_dir).hourly, CHECKED_DAY)
+
+
+def april_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose April 2025 exceeds their average April, in no particular order."""
+    data, baseline = Dataset(spark, data_dir), april_baseline(spark, data_dir)
+    return exceedance_alerts(data.hourly, baseline, data.stations, CHECKED_DAY)

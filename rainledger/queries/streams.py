@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a whole table with a stop and a restart along the way."""
+"""The streaming jobs, each fed a whole table, most with a stop and a restart along the way."""
 
 from collections.abc import Callable
 from functools import partial
@@ -10,7 +10,7 @@ from rainledger import schemas
 from rainledger.queries.scenario import trial_store
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.landing import Inbox, Landing
-from rainledger.sources.store import Store
+from rainledger.sources.store import READINGS, Store
 from rainledger.sources.workspace import new_folder
 from rainledger.streaming import alerts, ingest, liveness, showers, totals
 from rainledger.streaming.replay import replay
@@ -21,7 +21,7 @@ def _after_streaming_readings(
 ) -> Store:
     """A store after a job has seen all stored readings, in the order in which they were stored."""
     store = trial_store(spark, data_dir)
-    inbox = Inbox(new_folder(spark, "inbox"), schemas.GAUGE_READINGS)
+    inbox = Inbox(new_folder(spark, "inbox"), schemas.READING)
     replay(Dataset(spark, data_dir).readings, "extraction_ts", inbox, partial(start_job, store))
     return store
 
@@ -50,7 +50,9 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_heavy_rain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live cloudburst warnings: sliding one-hour windows with at least 20 mm."""
-    store = _after_streaming_readings(spark, data_dir, totals.start_cloudburst_warnings)
+    store = trial_store(spark, data_dir)
+    readings = Dataset(spark, data_dir).stream(READINGS.name, schemas.READING)
+    totals.start_cloudburst_warnings(store, readings).awaitTermination()
     return store.table(totals.CLOUDBURSTS).read()
 
 

@@ -13,13 +13,15 @@ from rainledger.queries.common_sql import (
     rounded_mean,
 )
 
-STREAM_INCREMENTAL_INGEST = f"""
-    WITH {PAGES},
+STREAMED_READINGS = f"""{PAGES},
     accepted AS (
         FROM page_readings
         WHERE page_id NOT IN (SELECT page_id FROM page_readings WHERE {BAD_READING})
     ),
-    {readings_after("FROM accepted", "page_id, group_no, entry_no")},
+    {readings_after("FROM accepted", "page_id, group_no, entry_no")}"""
+
+STREAM_INCREMENTAL_INGEST = f"""
+    WITH {STREAMED_READINGS},
     touched AS (SELECT {day_of("reading_ts")} FROM accepted),
     {hours_after("all_readings", "IN (FROM touched)")}
     SELECT station_id, hour_ts, value_mm FROM all_hours

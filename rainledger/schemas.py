@@ -42,6 +42,8 @@ FEED_BODY = record(
     )
 )
 
+FEEDS = record(feed_id=LongType(), endpoint=StringType())
+
 FEED_PAGES = record(
     page_id=LongType(),
     pull_id=LongType(),
@@ -82,12 +84,9 @@ RUN_REQUESTS = record(
     end_text=StringType(),
 )
 
-GAUGE_READINGS = record(
-    station_id=StringType(),
-    reading_ts=TimestampType(),
-    value_mm=IntegerType(),
-    extraction_ts=TimestampType(),
-)
+READING = record(station_id=StringType(), reading_ts=TimestampType(), value_mm=IntegerType())
+
+GAUGE_READINGS = extended(READING, extraction_ts=TimestampType())
 
 HOURLY_TOTALS = record(
     station_id=StringType(),

@@ -12,8 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A reading compresses to about two bytes, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A reading compresses to about two bytes, so even a few MB are worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams have no watermark, so their state is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,12 +22,21 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be set before a session starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run of a job generates more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Whatever the caller or the cluster has set is left as it is."""
-    builder = SparkSession.builder.appName("rainledger").config("spark.ui.enabled", "false")
+    """Start or join a session. A recommended setting applies only where nobody has set it."""
+    builder = SparkSession.builder.appName("rainledger").config(map=_STARTUP_SETTINGS)
     if master is not None:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

@@ -9,13 +9,14 @@ import json
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http.client import HTTPException
 from itertools import batched, chain, count, groupby, islice
 from operator import itemgetter
 from typing import Protocol
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import quote, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -62,7 +63,7 @@ def http_get(url: str) -> tuple[int | None, str | None]:
 def page_url(endpoint: str, day: date, token: str | None) -> str:
     """The address of one page. It names the date and at most one token."""
     query = {"date": day.isoformat()} | ({} if token is None else {"paginationToken": token})
-    return f"{endpoint}?{urlencode(query)}"
+    return f"{endpoint}?{urlencode(query, quote_via=quote)}"
 
 
 class _Attempt(Protocol):
@@ -160,32 +161,32 @@ def _map_rows(rows: DataFrame, fetch: Callable[[Iterator[dict]], Iterator[dict]]
     return rows.mapInArrow(run, RESPONSES)
 
 
-def fetch_live(
-    fetches: DataFrame,
-    connections: int,
-    retries: int = DEFAULT_RETRIES,
-    pause_seconds: float = 0.0,
-    get: HttpGet = http_get,
-) -> DataFrame:
-    """Call the feed for each ``feed_id``, ``endpoint`` and ``feed_date`` of ``fetches``.
+@dataclass(frozen=True)
+class FeedClient:
+    """Calls live feeds with at most ``connections`` open requests, pausing before each retry."""
 
-    At most ``connections`` requests are open at a time, and a retry waits ``pause_seconds``. The
-    result has no page or pull ids yet. It calls the feeds whenever it is computed, so write it
-    out once before using it.
-    """
+    connections: int = 8
+    retries: int = DEFAULT_RETRIES
+    pause_seconds: float = 30.0
+    get: HttpGet = http_get
 
-    def attempts() -> Iterator[_Attempt]:
-        while True:
-            yield _LiveAttempt(get)
-            time.sleep(pause_seconds)
+    def fetch(self, fetches: DataFrame) -> DataFrame:
+        """The responses for each ``feed_id``, ``endpoint`` and ``feed_date``, as yet without ids.
 
-    def fetch(rows: Iterator[dict]) -> Iterator[dict]:
+        The feeds are called whenever the result is computed, so write it out once before use.
+        """
+        days = fetches.dropDuplicates(["feed_id", "feed_date"])
+        dealt_out = days.select("feed_id", "endpoint", "feed_date").repartition(self.connections)
+        return _map_rows(dealt_out, self._fetch_days)
+
+    def _fetch_days(self, rows: Iterator[dict]) -> Iterator[dict]:
         for feed_id, endpoint, day in map(dict.values, rows):
-            yield from _fetch_day(feed_id, endpoint, day, attempts(), retries)
+            yield from _fetch_day(feed_id, endpoint, day, self._attempts(), self.retries)
 
-    distinct = fetches.dropDuplicates(["feed_id", "feed_date"])
-    dealt_out = distinct.select("feed_id", "endpoint", "feed_date").repartition(connections)
-    return _map_rows(dealt_out, fetch)
+    def _attempts(self) -> Iterator[_Attempt]:
+        while True:
+            yield _LiveAttempt(self.get)
+            time.sleep(self.pause_seconds)
 
 
 def fetch_recorded(pages: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:

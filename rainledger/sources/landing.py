@@ -3,11 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from rainledger import schemas
 from rainledger.sources.folders import Folder
 
+# Each line states its date as well as its folder does, because a stream that starts on an empty
+# folder never learns to read folder names.
+_LANDED = schemas.extended(schemas.FEED_PAGES, date=DateType())
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # A damaged line fails the read. It would otherwise turn into a row of nulls.
 _READ_OPTIONS = {**_FORMAT, "mode": "FAILFAST"}
@@ -24,20 +28,19 @@ class Landing:
 
     def append(self, pages: DataFrame) -> None:
         """Land pages."""
-        by_date = pages.select(*schemas.FEED_PAGES.names).hint("rebalance", "feed_date")
-        writer = by_date.write.options(**_FORMAT).partitionBy("feed_date")
+        dated = pages.select(*schemas.FEED_PAGES.names, F.col("feed_date").alias("date"))
+        writer = dated.hint("rebalance", "date").write.options(**_FORMAT).partitionBy("date")
         writer.json(self.folder.path, mode="append")
 
     def read(self) -> DataFrame:
         """All landed pages. A filter on ``feed_date`` reads only those dates' folders."""
-        reader = self.folder.spark.read.schema(schemas.FEED_PAGES).options(**_READ_OPTIONS)
-        return reader.json(self.folder.path).select(*schemas.FEED_PAGES.names)
+        reader = self.folder.spark.read.schema(_LANDED).options(**_READ_OPTIONS)
+        return reader.json(self.folder.path).withColumn("feed_date", F.col("date")).drop("date")
 
     def stream(self, **options: str) -> DataFrame:
         """The pages as they land. ``options`` are those of Spark's file source."""
-        reader = self.folder.spark.readStream.schema(schemas.FEED_PAGES)
-        pages = reader.options(**_READ_OPTIONS, **options).json(self.folder.make().path)
-        return pages.select(*schemas.FEED_PAGES.names)
+        reader = self.folder.spark.readStream.schema(_LANDED).options(**_READ_OPTIONS, **options)
+        return reader.json(self.folder.make().path).drop("date")
 
 
 @dataclass(frozen=True)

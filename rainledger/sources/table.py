@@ -79,19 +79,20 @@ class Table:
         """Add rows whose keys are known to be new."""
         self._write(rows, F.when(self._in_full_period(), _FULL).otherwise(_ADDED), "append")
 
-    def insert_new(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def insert_new(self, rows: DataFrame, order: Sequence[str] = ()) -> Days | None:
         """Add the first row in ``order`` of every key that is not stored. Stored rows win.
 
-        Without an order, rows that share a key must be copies.
+        Without an order, rows that share a key must be copies. A time series returns the days on
+        which any of ``rows`` falls, new or not.
         """
         key = self.spec.key
-        if self.spec.instant:
-            footprint = Footprint.of(rows, self.spec.instant)
-            rivals = footprint.narrow(self.read(footprint.days))
-        else:
-            rivals = self.read()
         winners = first_per_key(rows, key, order) if order else rows.dropDuplicates(list(key))
-        self.append(new_keys(winners, rivals, key))
+        if not self.spec.instant:
+            self.append(new_keys(winners, self.read(), key))
+            return None
+        with Footprint.of(rows, self.spec.instant) as footprint:
+            self.append(new_keys(winners, footprint.narrow(self.read(footprint.days)), key))
+            return footprint.days
 
     def upsert(
         self,
@@ -104,16 +105,15 @@ class Table:
         ``on_match`` gives the new values of a stored row; by default the incoming row replaces
         it. A caller who knows ``days`` that hold all of ``rows`` saves a pass over them.
         """
-        if self.spec.instant:
-            days = Days.touched_by(rows, self.spec.instant) if days is None else days
-            if not days:
-                return
-            current = self.read(self._whole_periods(days))
-        else:
-            current = self.read()
+        if self.spec.instant and days is None:
+            days = Days.touched_by(rows, self.spec.instant)
         if on_match is None:
             on_match = {name: incoming(name) for name in self.spec.schema.names}
-        self._write(upserted(current, rows, self.spec.key, on_match), F.lit(_FULL), "overwrite")
+        contents = upserted(self.read(days), rows, self.spec.key, on_match)
+        # The other days of a rewritten month are carried over without entering the join.
+        if days and (other_days := self._whole_periods(days) - days):
+            contents = contents.unionByName(self.read(other_days))
+        self._write(contents, F.lit(_FULL), "overwrite")
 
     def _declare(self) -> None:
         declared = self.spec.schema.simpleString()
@@ -143,11 +143,12 @@ class Table:
 
     def _write(self, rows: DataFrame, extent: Column, mode: str) -> None:
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.spec.schema))
-        # Rebalancing merges small periods into one task and splits large ones over many.
-        periods = [_PERIOD] if self.spec.instant else []
+        if self.spec.instant:
+            # Rebalancing gives a small day one file and splits a large one over many tasks.
+            by_day = typed.withColumn("_day", local_day(self.spec.instant))
+            typed = by_day.hint("rebalance", "_day").drop("_day")
         (
             self._with_period(typed)
-            .hint("rebalance", *periods)
             .withColumn(_EXTENT, extent)
             .sortWithinPartitions(*self._partition_types, *self.spec.key)
             .write.partitionBy(*self._partition_types)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, TimestampType
 
 from rainledger.functions.localtime import day_start, local_day, local_month
-from rainledger.operators.alerts import exceeds_average, locations
+from rainledger.operators.alerts import exceeds_average, with_locations
 from rainledger.operators.rollups import monthly_sums, with_earlier_years_mean
 from rainledger.schemas import record
 from rainledger.sources.store import Store
@@ -38,16 +38,14 @@ def start_live_alerts(
     that the store holds when the job starts. An alert that later readings undo is closed again.
     """
     history = materialize(monthly_sums(store.hourly.read()))
-    names = locations(store.stations.read())
+    stations = store.stations.read()
 
     def check(changed: DataFrame) -> DataFrame:
         relevant = history.join(changed, "station_id", "left_semi")
-        return (
-            with_earlier_years_mean(changed.unionByName(relevant, allowMissingColumns=True))
-            .dropna(subset=["total_value", "avg_value"])
-            .join(names, "station_id")
-            .withColumns({"month_ts": day_start("month_start"), "is_open": exceeds_average()})
-        )
+        averaged = with_earlier_years_mean(changed.unionByName(relevant, allowMissingColumns=True))
+        named = with_locations(averaged.dropna(subset=["total_value", "avg_value"]), stations)
+        standing = {"month_ts": day_start("month_start"), "is_open": exceeds_average()}
+        return named.withColumns(standing)
 
     months = readings.groupBy("station_id", local_month("reading_ts").alias("month_start"))
     totals = months.agg(F.sum("value_mm").alias("total_value"))

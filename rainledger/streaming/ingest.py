@@ -10,10 +10,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import LongType
 
+from rainledger import schemas
 from rainledger.functions.amounts import whole_mm
-from rainledger.functions.days import Days
 from rainledger.operators.deliveries import ARRIVAL_ORDER, checked_readings, valid_rows
 from rainledger.operators.pages import (
     READING_POSITION,
@@ -26,7 +26,6 @@ from rainledger.operators.pulls import BAD_READING, BAD_STATION
 from rainledger.plans.ingest import add_readings, add_stations
 from rainledger.plans.rollup import roll_up
 from rainledger.plans.together import run_together
-from rainledger.schemas import record
 from rainledger.sources.store import QUARANTINED_READINGS, SKIPPED_PAGES, Store
 from rainledger.sources.table import TableSpec
 from rainledger.sources.workspace import staged
@@ -34,12 +33,7 @@ from rainledger.streaming.sink import start_stream
 
 CLEAN_READINGS = TableSpec(
     "clean_readings",
-    record(
-        station_id=StringType(),
-        reading_ts=TimestampType(),
-        value_mm=IntegerType(),
-        row_id=LongType(),
-    ),
+    schemas.extended(schemas.READING, row_id=LongType()),
     key=("station_id", "reading_ts"),
     instant="reading_ts",
     period="day",
@@ -76,8 +70,8 @@ def _load_pages(store: Store, judged: DataFrame, run_time: datetime) -> None:
     stations = flatten_stations(judged.where(flawless))
 
     def load_and_roll_up() -> None:
-        add_readings(store, readings, ("page_id", *READING_POSITION), run_time)
-        roll_up(store, Days.touched_by(readings, "reading_ts"), run_time)
+        days = add_readings(store, readings, ("page_id", *READING_POSITION), run_time)
+        roll_up(store, days, run_time)
 
     run_together(
         store.spark,

@@ -53,4 +53,5 @@ def assert_matches_sql(spark, query: Query, data_dir: Path | str) -> None:
     """A query and its SQL statement give the same table on a folder of input tables."""
     with connect(data_dir) as database:
         expected = database.sql(sql_of(query)).to_arrow_table()
+    assert expected.num_rows > 0, "the data gives this query nothing to get right"
     assert_same_table(query(spark, str(data_dir)), expected)
