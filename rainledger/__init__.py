@@ -1,3 +1,10 @@
 """Rain-gauge ingestion, roll-ups, alerts and analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

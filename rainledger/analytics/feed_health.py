@@ -1,23 +1,16 @@
 """How the feeds behave: which requests they served, what they revise and which fields they send."""
 
-import json
-import sys
-from collections import defaultdict
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from rainledger.functions.json_text import field_paths
 from rainledger.operators.pages import HTTP_OK, READING_POSITION, checked_pages, flatten_readings
-from rainledger.operators.pulls import pull_verdicts
+from rainledger.operators.pulls import REASONS, pull_verdicts
 from rainledger.operators.requests import requested_ranges
 from rainledger.sources.workspace import materialize
 
-# Ships this module's code with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _FEED_DAY = ["feed_id", "feed_date"]
 
 
@@ -67,6 +60,21 @@ def request_coverage(requests: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def feed_reliability(pages: DataFrame) -> DataFrame:
+    """For each feed: how many of its dates could be loaded, and why its pulls were rejected."""
+    loaded_date = F.when(F.col("loads_readings"), F.col("feed_date"))
+    return (
+        pull_verdicts(checked_pages(pages))
+        .groupBy("feed_id")
+        .agg(
+            F.count_distinct("feed_date").alias("days_tried"),
+            F.count_distinct(loaded_date).alias("days_loaded"),
+            F.count("*").alias("pulls"),
+            *(F.count_if(F.col("reason") == reason).alias(f"{reason}_pulls") for reason in REASONS),
+        )
+    )
+
+
 def refetch_revisions(pages: DataFrame) -> DataFrame:
     """The readings that a feed added, withdrew or revised between its first and last good pull.
 
@@ -99,7 +107,7 @@ def field_census(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf(ArrayType(StringType()))
     def paths_of(bodies: pd.Series) -> pd.Series:
-        return bodies.map(_field_paths)
+        return bodies.map(field_paths)
 
     answered = pages.where(F.col("http_status") == HTTP_OK)
     distinct = answered.select("page_id", *_FEED_DAY, paths_of("body").alias("paths")).distinct()
@@ -113,30 +121,3 @@ def field_census(pages: DataFrame) -> DataFrame:
             F.max("feed_date").alias("last_date"),
         )
     )
-
-
-def _field_paths(body: str | None) -> list[str]:
-    """The path of every field of a JSON object, at any depth. Other text has none."""
-    try:
-        document = json.loads(body, parse_constant=int)
-    except (ValueError, TypeError, RecursionError):
-        return []
-    if not isinstance(document, dict):
-        return []
-
-    paths = set(document)
-    pending = [(name, [value]) for name, value in document.items()]
-    while pending:
-        path, values = pending.pop()
-        fields, elements = defaultdict(list), []
-        for value in values:
-            if isinstance(value, dict):
-                for name, child in value.items():
-                    fields[name].append(child)
-            elif isinstance(value, list):
-                elements += value
-        paths.update(f"{path}.{name}" for name in fields)
-        pending += [(f"{path}.{name}", children) for name, children in fields.items()]
-        if elements:
-            pending.append((f"{path}[]", elements))
-    return sorted(paths)

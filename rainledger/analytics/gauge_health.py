@@ -1,4 +1,4 @@
-"""What the raw readings say about each gauge: outages, coverage and sensor faults."""
+"""What the raw readings say about each gauge: outages, coverage, twins and sensor faults."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,22 +33,39 @@ def _is_gap(earlier: Column | str, later: Column | str) -> Column:
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """Each pair of a station's consecutive readings more than one reporting interval apart.
 
-    Gaps are first found within one-hour blocks. Only the ends of blocks and of those gaps go on
-    to a window over the whole station, which finds the gaps between blocks.
+    No gap fits inside one five-minute slot, so only each slot's first and last reading matter.
+    One aggregate keeps those for a whole station-hour in one row, and no reading is ever sorted.
     """
-    block = within_block("reading_ts")
-    neighboured = in_blocks(readings, "reading_ts").select(
-        "station_id",
-        F.lag("reading_ts").over(block).alias("gap_start"),
-        F.col("reading_ts").alias("gap_end"),
-        F.lead("reading_ts").over(block).isNull().alias("ends_block"),
-    )
+    slots = range(SLOTS_PER_HOUR)
+    slot_ends = [
+        end(F.when(F.col("slot") == slot, F.col("reading_ts"))).alias(f"{name}_{slot}")
+        for slot in slots
+        for name, end in (("first", F.min), ("last", F.max))
+    ]
+
+    def last_before(slot: int) -> Column:
+        latest_first = (f"last_{earlier}" for earlier in reversed(range(slot)))
+        return F.coalesce(*latest_first, F.lit(None).cast("timestamp"))
+
+    pauses = [
+        F.struct(last_before(slot).alias("gap_start"), F.col(f"first_{slot}").alias("gap_end"))
+        for slot in slots
+    ]
     is_gap = _is_gap("gap_start", "gap_end")
-    edges = neighboured.where(F.col("gap_start").isNull() | F.col("ends_block") | is_gap)
-    edge_before = F.lag("gap_end").over(Window.partitionBy("station_id").orderBy("gap_end"))
-    gaps = edges.withColumn("gap_start", F.coalesce("gap_start", edge_before)).where(is_gap)
+    starts_hour = F.col("gap_start").isNull() & F.col("gap_end").isNotNull()
+    hour_before_ended = F.lag("last_ts").over(Window.partitionBy("station_id").orderBy("gap_end"))
     seconds = whole_seconds_between("gap_start", "gap_end")
-    return gaps.select("station_id", "gap_start", "gap_end", seconds.alias("gap_seconds"))
+    return (
+        readings.withColumn("slot", slot_of_hour("reading_ts"))
+        .groupBy("station_id", hour_start("reading_ts"))
+        .agg(*slot_ends)
+        .withColumn("last_ts", last_before(SLOTS_PER_HOUR))
+        .select("station_id", "last_ts", F.inline(F.array(*pauses)))
+        .where(starts_hour | is_gap)
+        .withColumn("gap_start", F.coalesce("gap_start", hour_before_ended))
+        .where(is_gap)
+        .select("station_id", "gap_start", "gap_end", seconds.alias("gap_seconds"))
+    )
 
 
 def daily_completeness(readings: DataFrame) -> DataFrame:
@@ -65,6 +82,32 @@ def daily_completeness(readings: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_gauges(readings: DataFrame, min_wet_readings: int = 6) -> DataFrame:
+    """Station ids that repeat another's readings, as happens when one gauge is registered twice.
+
+    Each rainy station-day gets a fingerprint of its wet readings. Stations that share one are
+    matched to the lowest id among them, their ``twin_id``, and are never compared pair by pair.
+    """
+    days = materialize(
+        readings.where(F.col("value_mm") > 0)
+        .groupBy("station_id", local_day("reading_ts").alias("day"))
+        .agg(
+            F.count("*").alias("wet_readings"),
+            F.bit_xor(F.xxhash64("reading_ts", "value_mm")).alias("fingerprint"),
+        )
+        .where(F.col("wet_readings") >= min_wet_readings)
+        .withColumn("rainy_days", F.count("*").over(Window.partitionBy("station_id")))
+    )
+    same_rain = ["day", "wet_readings", "fingerprint"]
+    twins = days.groupBy(*same_rain).agg(F.min("station_id").alias("twin_id"))
+    return (
+        days.join(twins, same_rain)
+        .where(F.col("station_id") != F.col("twin_id"))
+        .groupBy("station_id", "twin_id", "rainy_days")
+        .agg(F.count("*").alias("identical_days"))
+    )
+
+
 def sensor_fault_flags(readings: DataFrame) -> DataFrame:
     """The readings that are negative, implausibly high or part of a stuck counter's run."""
     nonzero = materialize(_nonzero_in_pieces(readings))

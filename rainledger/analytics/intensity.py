@@ -10,7 +10,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.localtime import MICROS_PER_MINUTE, SECONDS_PER_HOUR
@@ -19,15 +19,18 @@ from rainledger.operators.timeline import in_blocks, with_run_start
 
 
 def rolling_accumulations(hourly: DataFrame, spans_h: Sequence[int] = (3, 24, 72)) -> DataFrame:
-    """For each hourly row, the station's rain over spans of clock hours that end with it."""
+    """For each hourly row, the station's rain over spans of clock hours that end with it.
+
+    Each is a difference of two running sums. Spark would add up a sliding frame anew for each row.
+    """
     station = Window.partitionBy("station_id").orderBy("second")
-    sums = (
-        F.sum("value_mm")
-        .over(station.rangeBetween(1 - hours * SECONDS_PER_HOUR, Window.currentRow))
-        .alias(f"sum_{hours}h_mm")
-        for hours in spans_h
-    )
-    timed = hourly.withColumn("second", F.unix_seconds("hour_ts"))
+
+    def until(hours_ago: int) -> Column:
+        frame = station.rangeBetween(Window.unboundedPreceding, -hours_ago * SECONDS_PER_HOUR)
+        return F.coalesce(F.sum("value_mm").over(frame), F.lit(0))
+
+    timed = hourly.withColumn("second", F.unix_seconds("hour_ts")).withColumn("so_far", until(0))
+    sums = ((F.col("so_far") - until(hours)).alias(f"sum_{hours}h_mm") for hours in spans_h)
     return timed.select("station_id", "hour_ts", *sums)
 
 

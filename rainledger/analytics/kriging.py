@@ -9,7 +9,6 @@ millimetre plus the local amount, and scaled back by the estimate at each point.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
@@ -17,7 +16,6 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +25,6 @@ from rainledger.operators.neighbours import SITE, placed_stations
 from rainledger.operators.rollups import daily_sums, without_fault_codes
 from rainledger.sources.workspace import materialize
 
-# Ships this module's code with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CELLS_PER_DEGREE = 10
 
 _CELL = ["cell_row", "cell_column"]

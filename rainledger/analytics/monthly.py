@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.analytics.gauge_health import sensor_fault_flags
+from rainledger.functions.days import Days
 from rainledger.functions.localtime import day_start, month_start, next_month_start
 from rainledger.operators.alerts import (
     ALERT_COLUMNS,
@@ -40,6 +42,32 @@ def status_board(
     )
 
 
+def alert_fault_check(readings: DataFrame, baseline: DataFrame, day: date) -> DataFrame:
+    """Whether faulty readings in the month of ``day`` change each affected station's alert.
+
+    Spikes and stuck counters can raise a ``false_alert``, and negative codes can cause a
+    ``missed_alert``. ``fault_mm`` is what the flagged readings add to the total.
+    """
+
+    def month_sum(rows: DataFrame, name: str) -> DataFrame:
+        in_month = rows.where(Days.month_of(day).hold_instant("reading_ts"))
+        return in_month.groupBy("station_id").agg(F.sum("value_mm").alias(name))
+
+    truly_exceeds = F.col("total_value") - F.col("fault_mm") > F.col("avg_value")
+    verdict = (
+        F.when(exceeds_average() & truly_exceeds, "sound_alert")
+        .when(exceeds_average(), "false_alert")
+        .when(truly_exceeds, "missed_alert")
+        .otherwise("no_alert")
+    )
+    return (
+        month_sum(readings, "total_value")
+        .join(month_sum(sensor_fault_flags(readings), "fault_mm"), "station_id")
+        .join(month_averages(baseline, day), "station_id")
+        .withColumn("verdict", verdict)
+    )
+
+
 def alert_history(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """The daily alert check replayed over all history, using only what was known on each day.
 

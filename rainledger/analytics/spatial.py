@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions.geo import EARTH_RADIUS_M, distance_m, inverse_square_weight
+from rainledger.functions.geo import EARTH_RADIUS_M, distance_m, inverse_square_weight, is_on_earth
 from rainledger.operators.keyed import never_broadcast
 from rainledger.operators.neighbours import (
     NEAR_SITE,
@@ -37,6 +37,27 @@ def placed_days(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     return daily_sums(without_fault_codes(hourly)).join(placed_stations(stations), "station_id")
 
 
+def position_audit(stations: DataFrame) -> DataFrame:
+    """The stations whose coordinates keep them out of, or distort, every spatial analysis.
+
+    The ``problem`` is ``swapped`` or ``off_earth`` for coordinates out of range, ``shared_spot``
+    for a station on top of another, and ``isolated`` for one without a neighbour.
+    """
+    latitude, longitude = map(F.col, SITE)
+    misplaced = F.when(is_on_earth(longitude, latitude), "swapped").otherwise("off_earth")
+    distance = F.col("distance_m")
+    problem = (
+        F.when(~is_on_earth(latitude, longitude), misplaced)
+        .when(distance == 0, "shared_spot")
+        .when(distance.isNull() | (distance > NEIGHBOURHOOD_M), "isolated")
+    )
+    return (
+        stations.join(nearest_stations(stations, 1), "station_id", "left")
+        .select("station_id", *SITE, problem.alias("problem"), "neighbour_id", "distance_m")
+        .dropna(subset="problem")
+    )
+
+
 def neighbour_check(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """The days on which a gauge stayed dry while its neighbours' median was soaked, or the reverse.
 
@@ -81,7 +102,7 @@ def _suspect_days(days: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def sums_around(days: DataFrame, pairs: DataFrame, sums: dict[str, Column]) -> DataFrame:
     """For each site and day, additive aggregates of the stations around it, its own included."""
-    # With a day's sites in one task, the pairs are summed where they arise and never shuffled.
+    # A day has one row per station. With it in one task, pairs are summed where they arise.
     by_day = days.repartition("local_day").groupBy(*_SITE_DAY)
     sites = by_day.agg(*(value.alias(name) for name, value in sums.items()))
     around = as_near(sites).join(pairs, NEAR_SITE).groupBy(*_SITE_DAY)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.localtime import as_bit, hour_of_day, local_day
 from rainledger.operators.deliveries import checked_stations, valid_rows
 from rainledger.operators.keyed import last_per_key
 from rainledger.operators.neighbours import SITE
@@ -46,34 +47,15 @@ def station_versions(delivered: DataFrame) -> DataFrame:
 
 
 def totals_by_site(readings: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each station's readings, credited to the position at which it was listed at the time.
-
-    Gauges rarely move. Readings are summed by the hour before the as-of join, and stay apart only
-    in the hours in which their gauge did move.
-    """
+    """Each station's readings, credited to the position at which it was listed at the time."""
     listed = last_per_key(_valid_listings(delivered), ["station_id", "received_at"], ["row_id"])
     moves = materialize(
         changes_only(listed, ["received_at"], SITE).select(
             "station_id", F.col("received_at").alias("first_ts"), F.struct(*SITE).alias("site")
         )
     )
-    moving_blocks = materialize(
-        in_blocks(moves, "first_ts").select(*BLOCK, F.lit(True).alias("has_move")).distinct()
-    )
-    stretches = (
-        in_blocks(readings, "reading_ts")
-        .join(moving_blocks, BLOCK, "left")
-        .groupBy(*BLOCK, F.when(F.col("has_move"), F.col("reading_ts")).alias("kept_apart"))
-        .agg(
-            F.min("reading_ts").alias("first_ts"),
-            F.max("reading_ts").alias("last_ts"),
-            F.count("*").alias("readings"),
-            F.sum("value_mm").alias("total_mm"),
-        )
-        .drop("block", "kept_apart")
-    )
     return (
-        as_of_join(materialize(stretches), moves, "first_ts", "site")
+        as_of_join(materialize(_stretches(readings, moves)), moves, "first_ts", "site")
         .groupBy("station_id", "site.latitude", "site.longitude")
         .agg(
             F.min("first_ts").alias("first_ts"),
@@ -83,3 +65,35 @@ def totals_by_site(readings: DataFrame, delivered: DataFrame) -> DataFrame:
         )
         .select("station_id", "first_ts", "last_ts", *SITE, "readings", "total_mm")
     )
+
+
+def _stretches(readings: DataFrame, moves: DataFrame) -> DataFrame:
+    """Readings summed over stretches of time that no move interrupts.
+
+    Gauges rarely move, so a stretch is nearly always a whole day. A day with a move is cut into
+    hours, and only the readings of the hour of the move stay apart.
+    """
+
+    def with_hour(rows: DataFrame, instant: str) -> DataFrame:
+        hour_bit = as_bit(hour_of_day(instant))
+        return rows.withColumns({"day": local_day(instant), "hour_bit": hour_bit})
+
+    moving_days = (
+        with_hour(moves, "first_ts")
+        .groupBy("station_id", "day")
+        .agg(F.bit_or("hour_bit").alias("moving_hours"))
+    )
+    has_move = F.col("moving_hours").bitwiseAND(F.col("hour_bit")) != 0
+    cuts = [F.when(~has_move, F.col("hour_bit")), F.when(has_move, F.col("reading_ts"))]
+    return (
+        with_hour(readings, "reading_ts")
+        .join(materialize(moving_days), ["station_id", "day"], "left")
+        .groupBy("station_id", "day", *cuts)
+        .agg(
+            F.min("reading_ts").alias("first_ts"),
+            F.max("reading_ts").alias("last_ts"),
+            F.count("*").alias("readings"),
+            F.sum("value_mm").alias("total_mm"),
+        )
+        .select("station_id", "first_ts", "last_ts", "readings", "total_mm")
+    )

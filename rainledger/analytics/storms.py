@@ -83,10 +83,13 @@ def _overlapping(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 def storm_tracks(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per rain cell and five-minute frame, with its track, motion, splits and merges.
 
-    A cell is a connected patch of neighbouring wet sites in one frame. It follows each cell of
-    the frame before that it touches, and a track is all cells joined by such steps. A cell moves
-    from the rain-weighted centre of the cells that it follows to its own. ``merged`` marks a cell
-    that follows several, and ``splits`` one that several follow. Spikes are not counted as rain.
+    A cell is a connected patch of neighbouring wet sites in one frame; spikes are not rain. It
+    follows each cell of the frame before that it touches, and a track is all cells joined by such
+    steps. ``merged`` marks a cell that follows several, and ``splits`` one that several follow.
+
+    Speed and heading are those of the cell's rain-weighted centre. They are null across a split or
+    a merge, where the centre jumps. Gauges are sparse, so single steps are coarse; the track's
+    mean velocity is the steadier figure.
     """
     placed = placed_stations(stations)
     wet_sites = (
@@ -113,47 +116,66 @@ def storm_tracks(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .select("from_cell", "to_cell")
         .distinct()
     )
-    cells = materialize(
+    rain = F.col("rain_mm")
+    centre = surface_position(*(F.sum(rain * F.col(axis)) / F.sum(rain) for axis in AXES))
+    cells = (
         members.withColumns(cartesian_m(*map(F.col, SITE)))
         .groupBy(F.col("component").alias("node"), "slot")
-        .agg(F.sum("gauges").alias("gauges"), F.sum("rain_mm").alias("rain_mm"), *_rain_centre())
+        .agg(
+            *(F.round(degrees, 6).alias(name) for name, degrees in zip(SITE, centre, strict=True)),
+            F.sum("gauges").alias("gauges"),
+            F.sum(rain).alias("rain_mm"),
+        )
     )
-    return _with_motion(with_components(cells, steps), cells, steps)
+    return _with_motion(materialize(_tracked(cells, steps)), steps)
 
 
-def _rain_centre(prefix: str = "") -> list[Column]:
-    rain = F.col("rain_mm")
-    return [(F.sum(rain * F.col(axis)) / F.sum(rain)).alias(prefix + axis) for axis in AXES]
+def _tracked(cells: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each cell with its track, and with how many cells come directly before and after it."""
 
+    def degree(end: str, name: str) -> DataFrame:
+        return steps.groupBy(F.col(end).alias("node")).agg(F.count("*").alias(name))
 
-def _with_motion(tracked: DataFrame, cells: DataFrame, steps: DataFrame) -> DataFrame:
-    origins = (
-        steps.join(cells.withColumnRenamed("node", "from_cell"), "from_cell")
-        .groupBy(F.col("to_cell").alias("node"))
-        .agg(F.count("*").alias("cells_before"), *_rain_centre("from_"))
-    )
-    onward = steps.groupBy(F.col("from_cell").alias("node")).agg(F.count("*").alias("cells_after"))
-    latitude, longitude = surface_position(*map(F.col, AXES))
-    origin = surface_position(*(F.col(f"from_{axis}") for axis in AXES))
-    moved_m = F.when(F.col("cells_before") > 0, distance_m(*origin, latitude, longitude))
-    heading = F.round(heading_deg(*origin, latitude, longitude), 1) % 360
     return (
-        tracked.join(origins, "node", "left")
-        .join(onward, "node", "left")
+        with_components(cells, steps)
+        .join(degree("to_cell", "cells_before"), "node", "left")
+        .join(degree("from_cell", "cells_after"), "node", "left")
         .fillna(0, ["cells_before", "cells_after"])
         .select(
-            F.col("component").alias("track_id"),
             F.col("node").alias("cell_id"),
+            F.col("component").alias("track_id"),
             F.timestamp_seconds(F.col("slot") * REPORTING_SECONDS).alias("frame_ts"),
-            F.round(latitude, 6).alias("latitude"),
-            F.round(longitude, 6).alias("longitude"),
+            *SITE,
             "gauges",
             "rain_mm",
-            (moved_m * (SECONDS_PER_HOUR // REPORTING_SECONDS) / 1000).alias("speed_kmh"),
-            F.when(moved_m > 0, heading).alias("heading_deg"),
             "cells_before",
             "cells_after",
             (F.col("cells_before") > 1).alias("merged"),
             (F.col("cells_after") > 1).alias("splits"),
         )
     )
+
+
+def _with_motion(cells: DataFrame, steps: DataFrame) -> DataFrame:
+    origins = cells.where(~F.col("splits")).select("cell_id", *SITE).toDF("from_cell", *NEAR_SITE)
+    ends = [F.col(name) for name in NEAR_SITE + SITE]
+    speed = distance_m(*ends) * (SECONDS_PER_HOUR // REPORTING_SECONDS) / 1000
+    moves = (
+        steps.withColumnRenamed("to_cell", "cell_id")
+        .join(origins, "from_cell")
+        .join(cells.where(~F.col("merged")), "cell_id")
+        .select("track_id", "cell_id", *_velocity(speed, heading_deg(*ends)))
+    )
+    course = F.radians(F.coalesce("heading_deg", F.lit(0)))
+    east, north = (F.avg(F.col("speed_kmh") * share(course)) for share in (F.sin, F.cos))
+    drift = moves.groupBy("track_id").agg(
+        *_velocity(F.hypot(east, north), F.degrees(F.atan2(east, north)), prefix="track_")
+    )
+    return cells.join(moves.drop("track_id"), "cell_id", "left").join(drift, "track_id", "left")
+
+
+def _velocity(speed: Column, heading: Column, prefix: str = "") -> list[Column]:
+    """A speed and a compass heading. What does not move has no heading."""
+    speed = F.round(speed, 3)
+    heading = F.when(speed > 0, F.round(F.pmod(heading, F.lit(360)), 1) % 360)
+    return [speed.alias(f"{prefix}speed_kmh"), heading.alias(f"{prefix}heading_deg")]

@@ -6,20 +6,15 @@ fastest when linked nodes have nearby ids.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.sources.workspace import materialize
 
-# Ships this module's code with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EDGES_PER_TASK = 250_000
 
 

@@ -7,6 +7,7 @@ BAD_PAGE = "bad_page"
 BROKEN_CHAIN = "broken_chain"
 BAD_READING = "bad_reading"
 BAD_STATION = "bad_station"
+REASONS = (BAD_PAGE, BROKEN_CHAIN, BAD_READING, BAD_STATION)
 
 _PULL = ("pull_id", "feed_id", "feed_date")
 _FLAGS = ("has_bad_page", "has_bad_reading", "has_bad_station")

@@ -69,3 +69,8 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed added, withdrew or revised between its first and last fetch of a date."""
     return feed_health.refetch_revisions(Dataset(spark, data_dir).feed_pages)
+
+
+def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feed's pulls can be loaded, and why they are rejected."""
+    return feed_health.feed_reliability(Dataset(spark, data_dir).feed_pages)

@@ -139,3 +139,25 @@ REFETCH_REVISIONS = f"""
         USING (feed_id, feed_date, station_id, reading_ts)
     WHERE first_mm IS DISTINCT FROM last_mm
 """
+
+PULL_VERDICTS = f"""
+    WITH {PULLS}
+    SELECT *, pull_id IN (SELECT pull_id FROM reading_pulls) AS loads_readings,
+           pull_id IN (SELECT pull_id FROM station_pulls) AS loads_stations,
+           CASE WHEN pull_id IN (SELECT pull_id FROM decoded WHERE problem NOTNULL) THEN 'bad_page'
+                WHEN NOT complete THEN 'broken_chain'
+                WHEN pull_id NOT IN (SELECT pull_id FROM reading_pulls) THEN 'bad_reading'
+                WHEN pull_id NOT IN (SELECT pull_id FROM station_pulls) THEN 'bad_station'
+           END AS reason
+    FROM pulls
+"""
+
+FEED_RELIABILITY = f"""
+    SELECT feed_id, count(DISTINCT feed_date) AS days_tried,
+           count(DISTINCT feed_date) FILTER (loads_readings) AS days_loaded, count(*) AS pulls,
+           count(*) FILTER (reason = 'bad_page') AS bad_page_pulls,
+           count(*) FILTER (reason = 'broken_chain') AS broken_chain_pulls,
+           count(*) FILTER (reason = 'bad_reading') AS bad_reading_pulls,
+           count(*) FILTER (reason = 'bad_station') AS bad_station_pulls
+    FROM ({PULL_VERDICTS}) GROUP BY feed_id
+"""

@@ -7,13 +7,12 @@ from rainledger.queries.common_sql import (
     LISTINGS,
     MANUAL_RUN_TIME,
     PAGES,
-    PULLS,
     day_of,
     hours_after,
     instant_of,
     monthly,
 )
-from rainledger.queries.feeds_sql import FETCH_OUTCOMES
+from rainledger.queries.feeds_sql import FETCH_OUTCOMES, PULL_VERDICTS
 from rainledger.queries.streams_sql import STREAMED_READINGS
 
 _ORIGIN = "feed_id, feed_date, pull_id, page_id"
@@ -78,17 +77,7 @@ PAGE_STATION_COUNT = f"""
     SELECT {_ORIGIN}, len(stations) AS station_count FROM decoded WHERE problem IS NULL
 """
 
-ROW_CONSTRAINTS = f"""
-    WITH {PULLS}
-    SELECT *, pull_id IN (SELECT pull_id FROM reading_pulls) AS loads_readings,
-           pull_id IN (SELECT pull_id FROM station_pulls) AS loads_stations,
-           CASE WHEN pull_id IN (SELECT pull_id FROM decoded WHERE problem NOTNULL) THEN 'bad_page'
-                WHEN NOT complete THEN 'broken_chain'
-                WHEN pull_id NOT IN (SELECT pull_id FROM reading_pulls) THEN 'bad_reading'
-                WHEN pull_id NOT IN (SELECT pull_id FROM station_pulls) THEN 'bad_station'
-           END AS reason
-    FROM pulls
-"""
+ROW_CONSTRAINTS = PULL_VERDICTS
 
 TIMESTAMP_PARSE = f"""
     SELECT row_id, time_text, {instant_of("time_text")} AS reading_ts FROM incoming_readings

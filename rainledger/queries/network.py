@@ -12,6 +12,11 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_stations(Dataset(spark, data_dir).stations, count=3)
 
 
+def station_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations with swapped or impossible coordinates, on a shared spot or far from all."""
+    return spatial.position_audit(Dataset(spark, data_dir).stations)
+
+
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a gauge stayed dry while its neighbours were soaked, or the reverse."""
     data = Dataset(spark, data_dir)

@@ -29,6 +29,20 @@ NEAREST_STATIONS = f"""
     FROM distances WHERE place <= 3
 """
 
+STATION_POSITION_AUDIT = f"""
+    WITH {_DISTANCES},
+    judged AS (
+        SELECT station_id, latitude, longitude,
+               CASE WHEN station_id NOT IN (SELECT station_id FROM placed)
+                    THEN if(abs(longitude) <= 90 AND abs(latitude) <= 180, 'swapped', 'off_earth')
+                    WHEN distance_m = 0 THEN 'shared_spot'
+                    WHEN distance_m IS NULL OR distance_m > 10000 THEN 'isolated' END AS problem,
+               neighbour_id, distance_m
+        FROM stations LEFT JOIN (FROM distances WHERE place = 1) USING (station_id)
+    )
+    FROM judged WHERE problem IS NOT NULL
+"""
+
 NEIGHBOUR_CHECK = f"""
     WITH {_NEARBY_DAYS}
     SELECT station_id, local_day, total_mm, count(*)::INT AS neighbours,

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.analytics import gauge_health, station_history, store_health
+from rainledger.analytics import gauge_health, monthly, station_history, store_health
 from rainledger.operators import deliveries
+from rainledger.operators.rollups import monthly_baseline
 from rainledger.plans import quarantine
-from rainledger.queries.scenario import trial_store
+from rainledger.queries.scenario import LAST_OF_MAY, trial_store
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.workspace import new_folder, write_table
 
@@ -82,3 +83,15 @@ def totals_by_station_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's rain, split by the position at which it was listed at the time."""
     data = Dataset(spark, data_dir)
     return station_history.totals_by_site(data.readings, data.incoming_stations)
+
+
+def duplicate_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station ids that repeat another's readings, and so count one gauge twice."""
+    return gauge_health.duplicate_gauges(Dataset(spark, data_dir).readings)
+
+
+def alert_fault_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sensor faults raise or suppress the May 2025 alert of each station that has any."""
+    data = Dataset(spark, data_dir)
+    baseline = monthly_baseline(data.hourly, LAST_OF_MAY)
+    return monthly.alert_fault_check(data.readings, baseline, LAST_OF_MAY)

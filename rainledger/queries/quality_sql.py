@@ -10,6 +10,8 @@ from rainledger.queries.common_sql import (
     daily,
     day_of,
     hour_of,
+    month_check,
+    month_of,
     wall_time,
 )
 
@@ -171,3 +173,32 @@ TOTALS_BY_STATION_SITE = f"""
     ASOF LEFT JOIN sites ON sites.station_id = r.station_id AND reading_ts >= received_at
     GROUP BY ALL
 """
+
+DUPLICATE_GAUGES = f"""
+    WITH days AS (
+        SELECT station_id, list((reading_ts, value_mm) ORDER BY reading_ts) AS rain
+        FROM gauge_readings WHERE value_mm > 0
+        GROUP BY station_id, {day_of("reading_ts")} HAVING count(*) >= 6
+    ),
+    matched AS (
+        SELECT station_id, min(station_id) OVER (PARTITION BY rain) AS twin_id,
+               count(*) OVER (PARTITION BY station_id) AS rainy_days
+        FROM days
+    )
+    SELECT *, count(*) AS identical_days FROM matched WHERE station_id <> twin_id GROUP BY ALL
+"""
+
+ALERT_FAULT_CHECK = f"""
+    WITH {month_check("2025-05-01")},
+    faults AS ({SENSOR_FAULT_FLAGS}),
+    sums AS (
+        SELECT station_id, sum(gauge_readings.value_mm)::BIGINT AS total_value,
+               sum(faults.value_mm)::BIGINT AS fault_mm
+        FROM gauge_readings LEFT JOIN faults USING (station_id, reading_ts)
+        WHERE {month_of("reading_ts")} = DATE '2025-05-01' GROUP BY ALL
+    )
+    SELECT *, if(total_value - fault_mm > avg_value,
+                 if(total_value > avg_value, 'sound_alert', 'missed_alert'),
+                 if(total_value > avg_value, 'false_alert', 'no_alert')) AS verdict
+    FROM sums JOIN averages USING (station_id) WHERE fault_mm IS NOT NULL
+"""

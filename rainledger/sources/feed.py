@@ -5,8 +5,6 @@ request carries the token of the page before. The same loop runs against live en
 against recorded responses.
 """
 
-import json
-import sys
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -20,15 +18,15 @@ from urllib.parse import quote, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from rainledger import schemas
-
-# Ships this module's code with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rainledger.functions.json_text import load_object
+from rainledger.operators.pages import HTTP_OK, distinct_pages
+from rainledger.sources.workspace import materialize
 
 DEFAULT_RETRIES = 3
 TIMEOUT_SECONDS = 60
@@ -106,20 +104,13 @@ class _RecordedAttempt:
         return next(self._pages, None) is None
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _payload(response: dict) -> dict | None:
     """The ``data`` object of a sound response, and ``None`` for a bad one."""
-    if response["http_status"] != 200:
-        return None
-    try:
-        data = json.loads(response["body"], parse_constant=_refuse_constant)["data"]
-        has_arrays = isinstance(data["readings"], list) and isinstance(data["stations"], list)
-    except (ValueError, TypeError, KeyError, RecursionError):
-        return None
-    return data if has_arrays else None
+    if response["http_status"] == HTTP_OK:
+        match load_object(response["body"]):
+            case {"data": {"readings": list(), "stations": list()} as data}:
+                return data
+    return None
 
 
 def _follow_tokens(attempt: _Attempt, endpoint: str, day: date) -> Iterator[dict]:
@@ -202,8 +193,15 @@ def fetch_recorded(pages: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFram
             attempts = (_RecordedAttempt(pull) for _, pull in pulls)
             yield from _fetch_day(feed_id, "", day, attempts, retries)
 
+    attempt_no = F.row_number().over(Window.partitionBy("feed_id", "feed_date").orderBy("pull_id"))
+    reachable = (
+        pages.select("feed_id", "feed_date", "pull_id")
+        .distinct()
+        .withColumn("attempt_no", attempt_no)
+        .where(F.col("attempt_no") <= 1 + retries)
+    )
     in_order = (
-        pages.dropDuplicates(["page_id"])
+        distinct_pages(pages.join(materialize(reachable), "pull_id", "left_semi"))
         .repartition("feed_id", "feed_date")
         .sortWithinPartitions("feed_id", "feed_date", "pull_id", "page_id")
     )

@@ -33,10 +33,6 @@ class Folder:
         file_system, path = self.hadoop()
         return file_system.exists(path)
 
-    def is_committed(self) -> bool:
-        """Whether a Spark write into this folder has finished."""
-        return (self / "_SUCCESS").exists()
-
     def make(self) -> Folder:
         """Create the folder and its parents if they are missing."""
         file_system, path = self.hadoop()

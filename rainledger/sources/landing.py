@@ -13,8 +13,8 @@ from rainledger.sources.folders import Folder
 # folder never learns to read folder names.
 _LANDED = schemas.extended(schemas.FEED_PAGES, date=DateType())
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-# A damaged line fails the read. It would otherwise turn into a row of nulls.
-_READ_OPTIONS = {**_FORMAT, "mode": "FAILFAST"}
+# A damaged line fails the read instead of becoming a row of nulls, and a body may have any length.
+_READ_OPTIONS = {**_FORMAT, "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from rainledger import schemas
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.folders import Folder
-from rainledger.sources.table import DatedTable, Table, TableSpec
+from rainledger.sources.table import DatedTable, Table, TableSpec, declare
 
 # Readings arrive and are rolled up by the day. Hourly totals are far fewer and are read by month.
 READINGS = TableSpec(
@@ -56,6 +56,8 @@ class Store:
         folder = Folder(spark, path)
         if folder.read_note(_SNAPSHOT_NOTE) is not None:
             raise FileExistsError(f"there is a store at {path} already")
+        for spec in (READINGS, HOURLY, STATIONS):
+            declare(folder, spec)
         snapshot = Folder(spark, snapshot_path).qualified() if snapshot_path else ""
         folder.write_note(_SNAPSHOT_NOTE, snapshot)
         return cls(spark, path)

@@ -6,6 +6,7 @@ are idempotent, so the remedy for any failure is to run the job again.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -22,6 +23,8 @@ from rainledger.schemas import extended
 from rainledger.sources.folders import Folder
 
 _SCHEMA_NOTE = "_schema"
+_COMPLETE_NOTE = "_complete"
+_EDITION = "edition"
 _PERIOD = "period_start"
 _EXTENT = "extent"
 _FULL = "full"
@@ -43,6 +46,17 @@ class TableSpec:
     period: Literal["day", "month"] = "month"
 
 
+def declare(parent: Folder, spec: TableSpec) -> Folder:
+    """Create an empty table that records its schema, or check the schema of an existing one."""
+    folder, declared = parent / spec.name, spec.schema.simpleString()
+    found = folder.read_note(_SCHEMA_NOTE)
+    if found is None:
+        folder.write_note(_SCHEMA_NOTE, declared)
+    elif found != declared:
+        raise ValueError(f"{folder.path} holds {found}, not {declared}")
+    return folder
+
+
 class Table:
     """A table in the folder ``parent / spec.name``, which is created if it is missing.
 
@@ -54,12 +68,11 @@ class Table:
 
     def __init__(self, parent: Folder, spec: TableSpec, snapshot: DataFrame | None = None):
         self.spec = spec
-        self.folder = parent / spec.name
+        self.folder = declare(parent, spec)
         self._snapshot = snapshot
         self._partition_types = {_EXTENT: StringType()}
         if spec.instant:
             self._partition_types[_PERIOD] = DateType()
-        self._declare()
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they stand now: all of them, or those of a time series on ``days``."""
@@ -115,14 +128,6 @@ class Table:
             contents = contents.unionByName(self.read(other_days))
         self._write(contents, F.lit(_FULL), "overwrite")
 
-    def _declare(self) -> None:
-        declared = self.spec.schema.simpleString()
-        found = self.folder.read_note(_SCHEMA_NOTE)
-        if found is None:
-            self.folder.write_note(_SCHEMA_NOTE, declared)
-        elif found != declared:
-            raise ValueError(f"{self.folder.path} holds {found}, not {declared}")
-
     def _whole_periods(self, days: Days) -> Days:
         return days.whole_months() if self.spec.period == "month" else days
 
@@ -153,6 +158,8 @@ class Table:
             .sortWithinPartitions(*self._partition_types, *self.spec.key)
             .write.partitionBy(*self._partition_types)
             .option("partitionOverwriteMode", "dynamic")
+            # A staging folder of its own keeps this job from committing a killed job's files too.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .parquet(self.folder.path, mode=mode)
         )
 
@@ -164,30 +171,35 @@ class DatedTable:
     edition that it found the first time.
     """
 
-    _EDITION = "edition"
-
     def __init__(self, parent: Folder, spec: TableSpec):
         self.spec = spec
         self.folder = parent / spec.name
 
     def replace(self, rows: DataFrame, run_time: datetime) -> None:
         """Publish ``rows`` as the edition of ``run_time``."""
-        edition = self._edition(self._stamp(run_time))
-        rows.select(*self.spec.schema.names).write.parquet(edition.path, mode="overwrite")
+        serial = len(self.folder.partition_values(_EDITION))
+        edition = self.folder / f"{_EDITION}={_sortable(run_time)}-{serial:06}"
+        rows.select(*self.spec.schema.names).write.parquet(edition.path)
+        edition.write_note(_COMPLETE_NOTE, "")
+
+    def exists(self) -> bool:
+        """Whether any edition has been published."""
+        return self._latest() is not None
 
     def read(self, before: datetime | None = None) -> DataFrame:
         """The latest edition, or the latest one dated ``before`` a time. Empty if there is none."""
-        spark = self.folder.spark
-        for stamp in sorted(self.folder.partition_values(self._EDITION), reverse=True):
-            edition = self._edition(stamp)
-            if (before is None or stamp < self._stamp(before)) and edition.is_committed():
-                return spark.read.schema(self.spec.schema).parquet(edition.path)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
-        return spark.range(0).select(*nulls)
-
-    def _edition(self, stamp: str) -> Folder:
-        return self.folder / f"{self._EDITION}={stamp}"
-
-    @staticmethod
-    def _stamp(run_time: datetime) -> str:
-        return run_time.astimezone(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
+        spark, schema = self.folder.spark, self.spec.schema
+        if edition := self._latest(before):
+            return spark.read.schema(schema).parquet(edition.path)
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+    def _latest(self, before: datetime | None = None) -> Folder | None:
+        for name in sorted(self.folder.partition_values(_EDITION), reverse=True):
+            edition = self.folder / f"{_EDITION}={name}"
+            if (before is None or name < _sortable(before)) and (edition / _COMPLETE_NOTE).exists():
+                return edition
+        return None
+
+
+def _sortable(instant: datetime) -> str:
+    return instant.astimezone(UTC).strftime("%Y%m%dT%H%M%S.%fZ")

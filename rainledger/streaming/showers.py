@@ -4,6 +4,8 @@ Spark's session windows need a watermark to emit changes, and that would drop la
 the table of showers is the state, and each micro-batch is merged into the showers that it touches.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from rainledger.functions.localtime import MICROS_PER_SECOND, slot_number
 from rainledger.operators.timeline import rows_before, with_run_start
 from rainledger.schemas import record
 from rainledger.sources.store import Store
-from rainledger.sources.table import TableSpec
+from rainledger.sources.table import DatedTable, TableSpec
 from rainledger.sources.workspace import staged
 from rainledger.streaming.sink import start_stream
 
@@ -47,11 +49,11 @@ def start_shower_tracking(
     table = store.table(SHOWERS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = store.folder / "shower_changes" / f"batch={batch_id}"
-        if not changes.is_committed():
+        changes = DatedTable(store.folder / "shower_changes" / f"batch={batch_id}", SHOWERS)
+        if not changes.exists():
             with staged(_pieces(batch), store.spark) as pieces:
-                _merged(pieces, showers(store)).write.parquet(changes.path, mode="overwrite")
-        table.upsert(store.spark.read.schema(SHOWERS.schema).parquet(changes.path))
+                changes.replace(_merged(pieces, showers(store)), datetime.now(UTC))
+        table.upsert(changes.read())
 
     return start_stream(store, SHOWERS.name, readings.where(F.col("value_mm") > 0), merge, every)
 

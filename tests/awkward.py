@@ -32,7 +32,7 @@ SITES = {
     "X": (103.8, 1.3),
     "W": (math.nan, 1.0),
 }
-REPORTING = [name for name in SITES if name not in "NPQ" or not name] + ["GHST"]
+REPORTING = [name for name in SITES if name not in {"N", "Q"}] + ["GHST"]
 
 BAD_TIMES = [
     None,
@@ -125,7 +125,8 @@ def _gauge_readings(rng: random.Random) -> list[tuple]:
                     rows.append((station, instant, value, instant + delay))
                     step = rng.choice(odd_steps) if rng.random() < 0.03 else usual_step
                     instant += timedelta(microseconds=step)
-    return rows
+    twin = [("TWIN", *row[1:]) for row in rows if row[0] == " A"]
+    return rows + twin[20:]
 
 
 def _time_text(rng: random.Random, day: date) -> str:

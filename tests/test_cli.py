@@ -61,7 +61,8 @@ def test_ready_made_queries_are_listed_and_run(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize(
-    "arguments", [["alerts", "store", "2025-02-30"], ["baseline", "store", "--run-time", "2025-05-01"]]
+    "arguments",
+    [["alerts", "store", "2025-02-30"], ["baseline", "store", "--run-time", "2025-05-01"]],
 )
 def test_impossible_dates_and_times_without_a_zone_are_refused(arguments):
     with pytest.raises(SystemExit):

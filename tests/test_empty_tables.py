@@ -9,6 +9,10 @@ from tests.rows import write_dataset
 def test_empty_tables_give_empty_results(spark, tmp_path):
     empty_dir = write_dataset(tmp_path)
     queries = all_queries()
+
+    def size(query) -> int:
+        return query(spark.newSession(), empty_dir).count()
+
     with ThreadPoolExecutor(4) as pool:
-        sizes = pool.map(lambda query: query(spark.newSession(), empty_dir).count(), queries.values())
-        assert dict(zip(queries, sizes, strict=True)) == dict.fromkeys(queries, 0)
+        sizes = dict(zip(queries, pool.map(size, queries.values()), strict=True))
+    assert sizes == dict.fromkeys(queries, 0)

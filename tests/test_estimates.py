@@ -43,7 +43,8 @@ def test_intensity_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
 
 def test_small_numbers_of_active_stations_are_exact(spark, data_dir):
     rows = table(data_dir, "hourly_totals", "hour_ts")
-    sets = [some.groupby("day").station_id.agg(set).to_dict() for some in (rows, rows[rows.value_mm > 0])]
+    wet = rows[rows.value_mm > 0]
+    sets = [some.groupby("day").station_id.agg(set).to_dict() for some in (rows, wet)]
 
     def trailing(by_day: dict, day: date) -> int:
         return len(set().union(*(by_day.get(day - timedelta(age), ()) for age in range(30))))
@@ -55,8 +56,8 @@ def test_small_numbers_of_active_stations_are_exact(spark, data_dir):
 
 
 def test_sketches_hold_their_bounds_on_a_network_too_large_to_count_exactly(spark):
-    number = F.col("id")
-    hot = F.when(number % 3 == 0, "HOT").when(number % 100 < 8, "WARM").when(number % 100 < 13, "MILD")
+    number, percent = F.col("id"), F.col("id") % 100
+    hot = F.when(number % 3 == 0, "HOT").when(percent < 8, "WARM").when(percent < 13, "MILD")
     rows = spark.range(0, 90_000, 1, 6).select(
         hot.otherwise(F.conv(number.cast("string"), 10, 36)).alias("station_id"),
         F.lit(local("2025-05-01 00:00")).alias("hour_ts"),
@@ -116,13 +117,15 @@ def test_regimes_are_settled_and_beat_grouping_by_quarter_of_the_day(spark, data
     rain = wet.pivot_table("value_mm", "station_id", wet.wall.dt.hour, "sum")
     rain = rain.reindex(columns=range(24)).fillna(0)
     profiles = rain.div(rain.sum(axis=1), axis=0)
-    found = estimates.station_regimes(spark, data_dir).toPandas().set_index("station_id").sort_index()
+    regimes = estimates.station_regimes(spark, data_dir)
+    found = regimes.toPandas().set_index("station_id").sort_index()
 
     assert found.rain_mm.to_dict() == rain.sum(axis=1).to_dict()
     assert set(found.regime) == {0, 1, 2, 3}
     means = profiles.groupby(found.regime).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means, axis=2)
-    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.regime], atol=1e-12)
+    to_own_mean = distances[range(len(found)), found.regime]
+    np.testing.assert_allclose(found.distance, to_own_mean, atol=1e-12)
     assert (distances.argmin(axis=1) == found.regime).mean() >= 0.95
     quarters = rain.to_numpy().reshape(-1, 4, 6).sum(axis=2).argmax(axis=1)
     simple = ((profiles - profiles.groupby(quarters).transform("mean")) ** 2).to_numpy().sum()
@@ -139,7 +142,8 @@ def test_as_many_regimes_are_used_as_profiles_differ(spark, different):
 
 def test_the_nowcast_beats_persistence_on_held_out_hours(spark, sample_dir):
     rows = table(sample_dir, "gauge_readings", "reading_ts")
-    wet = (rows.value_mm > 0).groupby([rows.station_id, rows.reading_ts.dt.floor("h")]).any().to_dict()
+    station_hour = [rows.station_id, rows.reading_ts.dt.floor("h")]
+    wet = (rows.value_mm > 0).groupby(station_hour).any().to_dict()
     hour, cutoff = timedelta(hours=1), local(str(NOWCAST_FROM))
     outcome = {(key, at): wet[key, at + hour] for key, at in wet if (key, at + hour) in wet}
     training = [example for example in outcome if example[1] + hour < cutoff]
@@ -149,7 +153,8 @@ def test_the_nowcast_beats_persistence_on_held_out_hours(spark, sample_dir):
     }
 
     found = collected(estimates.rain_nowcast(spark, sample_dir))
-    assert {row[:2]: row[2] for row in found} == {at: outcome[at] for at in outcome if at[1] >= cutoff}
+    held_out = {at: rained for at, rained in outcome.items() if at[1] >= cutoff}
+    assert {row[:2]: row[2] for row in found} == held_out
     error = fmean((chance - rained) ** 2 for _, _, rained, chance in found)
     assert error < fmean((persistence[wet[key, at]] - rained) ** 2 for key, at, rained, _ in found)
 
@@ -157,11 +162,13 @@ def test_the_nowcast_beats_persistence_on_held_out_hours(spark, sample_dir):
 def test_the_nowcast_does_not_look_ahead(spark, sample_dir):
     stored, turn = Dataset(spark, sample_dir).readings, local("2025-05-26 15:00")
     flooded = F.when(F.col("reading_ts") >= turn, 9).otherwise(F.col("value_mm"))
-    before, after = (
-        collected(forecasts.rain_nowcast(rows, NOWCAST_FROM).where(F.col("hour_ts") < turn).drop("rained_next"))
-        for rows in (stored, stored.withColumn("value_mm", flooded).repartition(5))
-    )
-    assert before == after != []
+
+    def early_predictions(rows) -> list[tuple]:
+        predictions = forecasts.rain_nowcast(rows, NOWCAST_FROM).drop("rained_next")
+        return collected(predictions.where(F.col("hour_ts") < turn))
+
+    changed = stored.withColumn("value_mm", flooded).repartition(5)
+    assert early_predictions(stored) == early_predictions(changed) != []
 
 
 def test_the_mid_month_forecast_beats_the_base_rate_and_does_not_look_ahead(spark, sample_dir):
@@ -184,7 +191,8 @@ def test_the_mid_month_forecast_beats_the_base_rate_and_does_not_look_ahead(spar
     flooded = F.when(F.col("hour_ts") >= local("2024-06-16"), 99).otherwise(F.col("value_mm"))
     hourly = Dataset(spark, sample_dir).hourly.withColumn("value_mm", flooded)
     changed = collected(forecasts.exceedance_forecast(hourly, FORECAST_FROM, REPORT_DAY))
-    before, after = ([row[3] for row in run if row[1] <= date(2024, 6, 1)] for run in (found, changed))
+    june = date(2024, 6, 1)
+    before, after = ([row[3] for row in run if row[1] <= june] for run in (found, changed))
     assert before == after
 
 
@@ -251,7 +259,8 @@ def test_kriging_recovers_a_known_field_where_no_gauge_stands(spark):
     truth = pd.Series([true_rain(*point) for point in points])
     error = (found.rain_mm - truth).abs()
     assert not found.duplicated(["local_day", "lat_index", "lon_index"]).any()
-    assert error.mean() < 0.3 * (truth - truth.groupby(found.local_day).transform("mean")).abs().mean()
+    flat_map_error = (truth - truth.groupby(found.local_day).transform("mean")).abs()
+    assert error.mean() < 0.3 * flat_map_error.mean()
     assert 0.85 < (error <= 2 * found.std_mm).mean() and (error <= found.std_mm / 4).mean() < 0.6
     relative_std = found.std_mm / np.sqrt(1 + found.rain_mm)
     assert relative_std[found.cells <= 3].mean() > 1.2 * relative_std[found.cells >= 10].mean()

@@ -50,7 +50,7 @@ def test_dates_are_paged_retried_and_fail_on_their_own(spark, landing):
 
     outcomes = [row[1:] for row in collected(report, "feed_date", "attempts", "pages", "readings")]
     assert outcomes == [(3, 3, 3), (4, 0, 0), (4, 0, 0), (1, 1, 0)]
-    assert sorted(landing.folder.partition_values("feed_date")) == ["2025-05-01", "2025-05-04"]
+    assert sorted(landing.folder.partition_values("date")) == ["2025-05-01", "2025-05-04"]
     tokens = [token for _, token in collected(landing.read(), "page_id", "request_token")]
     assert tokens == [None, "a+b=", "", None]
     loadable = pull_verdicts(checked_pages(landing.read())).where("loads_stations")
@@ -69,11 +69,18 @@ def test_a_later_fetch_gets_higher_ids(spark, landing):
 
 def test_recorded_pages_land_unchanged_and_only_from_the_first_good_pull(spark, landing):
     good = page(3, body(listing=[{"name": 'two\nlines, "quoted" 🌧'}]) + "\n", pull_id=2)
-    recorded = [page(1, body(token="t")), page(2, None, 1, "t", 500), good, good, page(4, body(), 3)]
+    failed = [page(1, body(token="t")), page(2, None, request_token="t", status=500)]
+    recorded = [*failed, good, good, page(4, body(), pull_id=3)]
     extract_recorded(pages(spark, recorded), landing)
     assert collected(landing.read()) == [good]
 
 
+def test_a_very_long_body_survives_landing(spark, landing):
+    text = body() + " " * 21_000_000
+    landing.append(pages(spark, [page(1, text)]))
+    assert landing.read().selectExpr("length(body)").first() == (len(text),)
+
+
 @pytest.mark.parametrize(
     ("outcome", "expected"),
     [

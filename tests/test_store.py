@@ -20,7 +20,11 @@ from tests import rows
 from tests.failures import interrupted
 from tests.rows import LONG_AGO, MAY_DAY, RUN_TIME, collected, deliveries, local, stamped
 
-READINGS = [("A", "2025-05-01 00:00", 1), ("A", "2025-05-01 00:05", 2), ("A", "2025-04-09 07:00", 3)]
+READINGS = [
+    ("A", "2025-05-01 00:00", 1),
+    ("A", "2025-05-01 00:05", 2),
+    ("A", "2025-04-09 07:00", 3),
+]
 HOURS = [
     ("A", "2025-04-09 07:00", 30),
     ("A", "2025-05-01 00:00", 99),
@@ -75,6 +79,14 @@ def test_appends_and_rewrites_of_one_day_can_alternate(spark, filled):
     ]
 
 
+def test_an_append_does_not_commit_what_a_killed_job_left_behind(spark, store):
+    # Made-up remains of a job that was killed after one of its tasks had finished.
+    remains = store.readings.folder / "_temporary/0/task_1/extent=full/period_start=2025-05-01"
+    rows.readings(spark, READINGS[:1]).write.parquet(remains.path)
+    store.readings.insert_new(rows.readings(spark, READINGS[:1]))
+    assert collected(store.readings.read()) == stamped(READINGS[:1])
+
+
 def test_a_retry_between_the_two_writes_still_corrects_the_hours(spark, filled):
     late = deliveries(spark, [(1, 1, "A", 2.5, "2025-04-09T07:10:00")])
     with interrupted(Table, "upsert", "hourly_totals", after_write=False):

@@ -3,8 +3,6 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-import pytest
-
 from rainledger.analytics.storms import storm_tracks
 from rainledger.queries import network
 from rainledger.sources.dataset import Dataset
@@ -63,7 +61,8 @@ def test_cells_and_tracks_match_brute_force(spark, data_dir):
         groups = linked_groups(wet, neighbours, steps)
         return sorted((min(group)[0], len(group), sum(wet[at] for at in group)) for group in groups)
 
-    cells = collected(network.storm_tracks(spark, data_dir), "frame_ts", "gauges", "rain_mm", "track_id")
+    found = network.storm_tracks(spark, data_dir)
+    cells = collected(found, "frame_ts", "gauges", "rain_mm", "track_id")
     assert [cell[:3] for cell in cells] == summaries([0 * FRAME])
     tracks = defaultdict(list)
     for *cell, track_id in cells:
@@ -84,7 +83,8 @@ def test_a_cell_moves_east_over_the_date_line_splits_and_merges(spark):
 
     assert {cell.track_id for cell in (moved, splitting, east, west, merged)} == {born.cell_id}
     assert (born.speed_kmh, born.heading_deg, born.longitude) == (None, None, 179.9)
-    assert [cell.heading_deg for cell in (moved, splitting, east, west)] == [90, 90, 90, 270]
-    assert moved.speed_kmh == splitting.speed_kmh == pytest.approx(6.672 * 12)
+    assert moved.heading_deg == splitting.heading_deg == born.track_heading_deg == 90
+    assert moved.speed_kmh == splitting.speed_kmh == born.track_speed_kmh == 80.064
     assert [cell.splits for cell in (moved, splitting, east)] == [False, True, False]
-    assert (merged.merged, merged.cells_after, merged.speed_kmh) == (True, 0, 0)
+    assert (merged.merged, merged.cells_after) == (True, 0)
+    assert {cell.speed_kmh for cell in (east, west, merged)} == {None}

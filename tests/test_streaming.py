@@ -59,7 +59,7 @@ def test_a_late_reading_completes_a_cloudburst(store, deliver):
     job = totals.start_cloudburst_warnings
     deliver(job, [("A", "2025-05-01 10:00", 12), ("A", "2025-06-01 10:00", 1)])
     assert store.table(totals.CLOUDBURSTS).read().isEmpty()
-    late = [("A", "2025-05-01 10:59", 8), ("A", "2025-05-01 11:00", 7), ("A", "2025-05-01 10:30", -9)]
+    late = [("A", f"2025-05-01 {at}", mm) for at, mm in [("10:59", 8), ("11:00", 7), ("10:30", -9)]]
     deliver(job, late, totals.CLOUDBURSTS)
     warnings = store.table(totals.CLOUDBURSTS).read()
     assert collected(warnings) == [("A", local("2025-05-01 10:00"), 20, 12)]
