@@ -10,7 +10,7 @@ from rainledger.functions.localtime import local_day
 from rainledger.operators.neighbours import SITE, placed_stations, sites_within
 from rainledger.operators.numbering import number_rows
 from rainledger.operators.rollups import daily_sums, without_fault_codes
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 _STATION_DAY = ["station_id", "local_day"]
 # A gauge without history is taken to vary by this much, in square roots of mm. That belief weighs

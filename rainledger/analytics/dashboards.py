@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions.localtime import as_bit, hour_of_day, local_day, month_start
+from rainledger.functions.localtime import (
+    HOURS_PER_DAY,
+    as_bit,
+    hour_of_day,
+    local_day,
+    month_start,
+)
 from rainledger.operators.rollups import daily_sums
-from rainledger.sources.workspace import materialize
-
-HOURS_PER_DAY = 24
+from rainledger.workspace import materialize
 
 
 def daily_totals(hourly: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rainledger.functions.json_text import field_paths
 from rainledger.operators.pages import HTTP_OK, READING_POSITION, checked_pages, flatten_readings
 from rainledger.operators.pulls import REASONS, pull_verdicts
 from rainledger.operators.requests import requested_ranges
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 _FEED_DAY = ["feed_id", "feed_date"]
 

@@ -19,7 +19,7 @@ from rainledger.functions.localtime import (
     slot_of_hour,
 )
 from rainledger.operators.rollups import completed_months, earlier_years, with_earlier_years_mean
-from rainledger.sources.workspace import materialize, staged
+from rainledger.workspace import materialize, staged
 
 MID_MONTH = 15
 

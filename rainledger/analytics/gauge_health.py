@@ -15,7 +15,7 @@ from rainledger.functions.localtime import (
     whole_seconds_between,
 )
 from rainledger.operators.timeline import BLOCK, in_blocks, with_run_start, within_block
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 SLOTS_PER_HOUR = SECONDS_PER_HOUR // REPORTING_SECONDS
 SLOTS_PER_DAY = SECONDS_PER_DAY // REPORTING_SECONDS

@@ -23,7 +23,7 @@ from rainledger.functions.geo import AXES, cartesian_m
 from rainledger.operators.keyed import never_broadcast
 from rainledger.operators.neighbours import SITE, placed_stations
 from rainledger.operators.rollups import daily_sums, without_fault_codes
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 CELLS_PER_DEGREE = 10
 

@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.analytics.dashboards import HOURS_PER_DAY, rain_by_hour_of_day
-from rainledger.sources.workspace import materialize
+from rainledger.analytics.dashboards import rain_by_hour_of_day
+from rainledger.functions.localtime import HOURS_PER_DAY
+from rainledger.workspace import materialize
 
 REGIMES = 4
 

@@ -21,7 +21,7 @@ from rainledger.operators.neighbours import (
     sites_within,
 )
 from rainledger.operators.rollups import daily_sums, monthly_sums, without_fault_codes
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 SOAKED_MM = 10
 MIN_NEIGHBOURS = 3
@@ -73,7 +73,7 @@ def neighbour_check(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     others = F.col("count") - is_own.cast("int")
     medians = (
         cases.join(pairs, SITE)
-        .join(as_near(gauges), _NEAR_SITE_DAY)
+        .join(never_broadcast(as_near(gauges)), _NEAR_SITE_DAY)
         .groupBy(*_SITE_DAY, "total_mm")
         .agg(F.percentile("near_mm", 0.5, others).alias("median_mm"))
     )
@@ -132,7 +132,7 @@ def missing_day_fill(hourly: DataFrame, stations: DataFrame) -> DataFrame:
         missing.select(*_SITE_DAY)
         .distinct()
         .join(materialize(sites_within(placed_stations(stations))), SITE)
-        .join(as_near(sites), _NEAR_SITE_DAY)
+        .join(never_broadcast(as_near(sites)), _NEAR_SITE_DAY)
         .groupBy(*_SITE_DAY)
         .agg(F.sum("gauges").cast("int").alias("donors"), _weighted_mean().alias("estimate_mm"))
     )

@@ -8,7 +8,6 @@ from rainledger.operators.deliveries import checked_stations, valid_rows
 from rainledger.operators.keyed import last_per_key
 from rainledger.operators.neighbours import SITE
 from rainledger.operators.timeline import (
-    BLOCK,
     as_of_join,
     changes_only,
     in_blocks,
@@ -17,7 +16,7 @@ from rainledger.operators.timeline import (
     with_carries,
     within_block,
 )
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 _DETAILS = ["station_name", *SITE]
 _LISTING_ORDER = ["received_at", "row_id"]

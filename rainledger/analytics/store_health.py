@@ -12,7 +12,7 @@ from rainledger.operators.deliveries import ARRIVAL_ORDER, checked_readings, val
 from rainledger.operators.keyed import Footprint, first_per_key, never_broadcast
 from rainledger.operators.quantiles import exact_percentiles
 from rainledger.operators.rollups import hourly_sums
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 _READING_KEY = ["station_id", "reading_ts"]
 

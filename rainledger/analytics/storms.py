@@ -7,9 +7,10 @@ from rainledger.analytics.gauge_health import SPIKE_MM
 from rainledger.functions.geo import AXES, cartesian_m, distance_m, heading_deg, surface_position
 from rainledger.functions.localtime import REPORTING_SECONDS, SECONDS_PER_HOUR, slot_number
 from rainledger.operators.components import with_components
+from rainledger.operators.keyed import never_broadcast
 from rainledger.operators.neighbours import NEAR_SITE, SITE, placed_stations, sites_within
 from rainledger.operators.numbering import number_rows
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 HEAVY_HOUR_MM = 5
 
@@ -31,7 +32,7 @@ def storm_clusters(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*SITE).orderBy("slot"))
     spells = heavy.select(*SITE, "slot").distinct().withColumn("spell", F.col("slot") - position)
     station_spells = materialize(
-        heavy.join(spells, [*SITE, "slot"])
+        heavy.join(never_broadcast(spells), [*SITE, "slot"])
         .groupBy(*SITE, "spell", "station_id")
         .agg(
             F.min("hour_ts").alias("first_hour_ts"),
@@ -53,7 +54,7 @@ def storm_clusters(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     first_station = F.min_by("station_id", F.struct("first_hour_ts", "station_id"))
     station_count = F.count("*").alias("station_count")
     return (
-        station_spells.join(storms, [*SITE, "spell"])
+        station_spells.join(never_broadcast(storms), [*SITE, "spell"])
         .groupBy("component", "station_id")
         .agg(start, end, *sums)
         .groupBy("component")
@@ -75,7 +76,7 @@ def _overlapping(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     starts = nodes.select(*SITE, first, "node", "first_slot").toDF(
         *NEAR_SITE, "bucket", "later_node", "later_start"
     )
-    met = bucketed.join(pairs, SITE).join(starts, [*NEAR_SITE, "bucket"])
+    met = bucketed.join(pairs, SITE).join(never_broadcast(starts), [*NEAR_SITE, "bucket"])
     overlaps = (F.col("node") < F.col("later_node")) & (F.col("later_start") <= F.col("last_slot"))
     return met.where(overlaps).select("node", "later_node")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger import schemas
+from rainledger.folders import Folder
 from rainledger.functions.days import Days
 from rainledger.functions.localtime import today_at, yesterday_at
 from rainledger.operators.alerts import ranked_alerts
@@ -21,7 +22,6 @@ from rainledger.queries.catalog import all_queries
 from rainledger.session import build_session
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.feed import FeedClient
-from rainledger.sources.folders import Folder
 from rainledger.sources.landing import Landing
 from rainledger.sources.store import Store
 from rainledger.streaming.ingest import start_page_ingest

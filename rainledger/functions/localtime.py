@@ -15,8 +15,9 @@ LOCAL_ZONE = "Asia/Singapore"
 # The zone has kept one offset since then, and adding it is cheaper than looking it up per row.
 _STEADY_SINCE = datetime(1982, 1, 1, tzinfo=ZoneInfo(LOCAL_ZONE))
 
+HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3_600
-SECONDS_PER_DAY = 86_400
+SECONDS_PER_DAY = HOURS_PER_DAY * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 EDGES_PER_TASK = 250_000
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.days import Days
 from rainledger.functions.localtime import local_day
-from rainledger.sources.workspace import staged
+from rainledger.workspace import staged
 
 # A station id has at most four characters, so this many station-days take a few tens of MB.
 MAX_BROADCAST_STATION_DAYS = 500_000

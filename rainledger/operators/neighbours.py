@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.geo import AXES, cartesian_m, distance_m, is_on_earth
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 # Gauges this close to each other usually see the same rain.
 NEIGHBOURHOOD_M = 10_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rainledger.operators.keyed import first_per_key
 from rainledger.operators.pages import decode_pages
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 MAX_PAGES_IN_ONE_ROW = 512
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 _BUCKET_BITS = 12
 

@@ -23,7 +23,7 @@ from rainledger.plans.ingest import add_readings, add_stations
 from rainledger.plans.rollup import upsert_hours
 from rainledger.sources.store import HOURLY, READINGS, REJECTED_BATCHES, STATIONS, Store
 from rainledger.sources.table import TableSpec
-from rainledger.sources.workspace import materialize, staged
+from rainledger.workspace import materialize, staged
 
 
 @contextmanager

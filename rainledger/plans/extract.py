@@ -10,7 +10,7 @@ from rainledger.operators.pages import page_stats
 from rainledger.operators.requests import each_day
 from rainledger.sources.feed import DEFAULT_RETRIES, FeedClient, fetch_recorded
 from rainledger.sources.landing import Landing
-from rainledger.sources.workspace import materialize, staged
+from rainledger.workspace import materialize, staged
 
 _FEED_DAY = ["feed_id", "feed_date"]
 _ATTEMPT = [*_FEED_DAY, "attempt_no"]

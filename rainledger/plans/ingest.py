@@ -20,7 +20,7 @@ from rainledger.operators.pages import (
 from rainledger.operators.pulls import pull_verdicts
 from rainledger.plans.together import run_together
 from rainledger.sources.store import REJECTED_PULLS, Store
-from rainledger.sources.workspace import staged
+from rainledger.workspace import staged
 
 PAGE_ORDER = ("feed_date", "page_id")
 

@@ -10,7 +10,7 @@ from rainledger.functions.localtime import today_at
 from rainledger.operators.keyed import incoming
 from rainledger.operators.rollups import hourly_values, monthly_baseline
 from rainledger.sources.store import Store
-from rainledger.sources.workspace import staged
+from rainledger.workspace import staged
 
 
 def upsert_hours(

@@ -12,7 +12,7 @@ from rainledger.operators.alerts import alert_digest, exceedance_alerts
 from rainledger.plans.ingest import ingest_range
 from rainledger.plans.rollup import rebuild_baseline, refresh_baseline, roll_up, roll_up_everything
 from rainledger.sources.store import OUTBOX, Store
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 

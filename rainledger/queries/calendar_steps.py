@@ -1,7 +1,6 @@
 """Each calendar rule of the jobs on its own, to see which day, hour or month it picks."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainledger.functions import localtime
 from rainledger.functions.days import Days

@@ -8,7 +8,7 @@ from rainledger.plans import extract, quarantine
 from rainledger.queries.scenario import trial_store
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.landing import Landing
-from rainledger.sources.workspace import new_folder
+from rainledger.workspace import new_folder
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:

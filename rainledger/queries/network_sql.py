@@ -34,7 +34,8 @@ STATION_POSITION_AUDIT = f"""
     judged AS (
         SELECT station_id, latitude, longitude,
                CASE WHEN station_id NOT IN (SELECT station_id FROM placed)
-                    THEN if(abs(longitude) <= 90 AND abs(latitude) <= 180, 'swapped', 'off_earth')
+                    THEN if(isfinite(latitude + longitude) AND abs(longitude) <= 90
+                            AND abs(latitude) <= 180, 'swapped', 'off_earth')
                     WHEN distance_m = 0 THEN 'shared_spot'
                     WHEN distance_m IS NULL OR distance_m > 10000 THEN 'isolated' END AS problem,
                neighbour_id, distance_m

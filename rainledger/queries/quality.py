@@ -8,7 +8,7 @@ from rainledger.operators.rollups import monthly_baseline
 from rainledger.plans import quarantine
 from rainledger.queries.scenario import LAST_OF_MAY, trial_store
 from rainledger.sources.dataset import Dataset
-from rainledger.sources.workspace import new_folder, write_table
+from rainledger.workspace import new_folder, write_table
 
 
 def reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:

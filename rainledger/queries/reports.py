@@ -14,7 +14,7 @@ from rainledger.queries.scenario import (
 )
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.store import OUTBOX
-from rainledger.sources.workspace import new_folder, write_table
+from rainledger.workspace import new_folder, write_table
 
 
 def exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rainledger.operators.alerts import exceedance_alerts
 from rainledger.operators.rollups import monthly_baseline
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.store import Store
-from rainledger.sources.workspace import new_folder
+from rainledger.workspace import new_folder
 
 # The time of every job that is started by hand.
 MANUAL_RUN_TIME = datetime(2025, 6, 6, tzinfo=UTC)

@@ -11,9 +11,9 @@ from rainledger.queries.scenario import trial_store
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.landing import Inbox, Landing
 from rainledger.sources.store import READINGS, Store
-from rainledger.sources.workspace import new_folder
 from rainledger.streaming import alerts, ingest, liveness, showers, totals
 from rainledger.streaming.replay import replay
+from rainledger.workspace import new_folder
 
 
 def _after_streaming_readings(

@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 from rainledger import schemas
 from rainledger.functions.json_text import load_object
 from rainledger.operators.pages import HTTP_OK, distinct_pages
-from rainledger.sources.workspace import materialize
+from rainledger.workspace import materialize
 
 DEFAULT_RETRIES = 3
 TIMEOUT_SECONDS = 60

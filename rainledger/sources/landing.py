@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from rainledger import schemas
-from rainledger.sources.folders import Folder
+from rainledger.folders import Folder
 
 # Each line states its date as well as its folder does, because a stream that starts on an empty
 # folder never learns to read folder names.

@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from rainledger import schemas
+from rainledger.folders import Folder
 from rainledger.sources.dataset import Dataset
-from rainledger.sources.folders import Folder
 from rainledger.sources.table import DatedTable, Table, TableSpec, declare
 
 # Readings arrive and are rolled up by the day. Hourly totals are far fewer and are read by month.

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
+from rainledger.folders import Folder
 from rainledger.functions.days import Days
 from rainledger.functions.localtime import local_day, local_month
 from rainledger.operators.keyed import Footprint, first_per_key, incoming, new_keys, upserted
 from rainledger.schemas import extended
-from rainledger.sources.folders import Folder
 
 _SCHEMA_NOTE = "_schema"
 _COMPLETE_NOTE = "_complete"
@@ -118,7 +118,11 @@ class Table:
         ``on_match`` gives the new values of a stored row; by default the incoming row replaces
         it. A caller who knows ``days`` that hold all of ``rows`` saves a pass over them.
         """
-        if self.spec.instant and days is None:
+        if days is not None:
+            # A stray row would replace the whole period that it falls in.
+            stray = F.raise_error(f"a row for {self.spec.name} lies outside the days given")
+            rows = rows.where(F.when(days.hold_instant(self.spec.instant), True).otherwise(stray))
+        elif self.spec.instant:
             days = Days.touched_by(rows, self.spec.instant)
         if on_match is None:
             on_match = {name: incoming(name) for name in self.spec.schema.names}

@@ -11,8 +11,8 @@ from rainledger.operators.rollups import monthly_sums, with_earlier_years_mean
 from rainledger.schemas import record
 from rainledger.sources.store import Store
 from rainledger.sources.table import TableSpec
-from rainledger.sources.workspace import materialize
 from rainledger.streaming.sink import start_upserts
+from rainledger.workspace import materialize
 
 LIVE_ALERTS = TableSpec(
     "live_alerts",

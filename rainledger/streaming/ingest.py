@@ -28,8 +28,8 @@ from rainledger.plans.rollup import roll_up
 from rainledger.plans.together import run_together
 from rainledger.sources.store import QUARANTINED_READINGS, SKIPPED_PAGES, Store
 from rainledger.sources.table import TableSpec
-from rainledger.sources.workspace import staged
 from rainledger.streaming.sink import start_stream
+from rainledger.workspace import staged
 
 CLEAN_READINGS = TableSpec(
     "clean_readings",

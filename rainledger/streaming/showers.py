@@ -16,8 +16,8 @@ from rainledger.operators.timeline import rows_before, with_run_start
 from rainledger.schemas import record
 from rainledger.sources.store import Store
 from rainledger.sources.table import DatedTable, TableSpec
-from rainledger.sources.workspace import staged
 from rainledger.streaming.sink import start_stream
+from rainledger.workspace import staged
 
 PAUSE_SECONDS = 30 * 60
 

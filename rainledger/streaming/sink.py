@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.sources.store import Store
 from rainledger.sources.table import TableSpec
-from rainledger.sources.workspace import staged
+from rainledger.workspace import staged
 
 
 def start_stream(

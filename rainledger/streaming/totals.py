@@ -10,8 +10,8 @@ from rainledger.operators.rollups import hourly_sums
 from rainledger.schemas import record
 from rainledger.sources.store import Store
 from rainledger.sources.table import TableSpec
-from rainledger.sources.workspace import staged
 from rainledger.streaming.sink import start_stream, start_upserts
+from rainledger.workspace import staged
 
 CLOUDBURST_MM = 20
 

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.sources.folders import Folder
+from rainledger.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> Folder:

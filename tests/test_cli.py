@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 
 from rainledger.cli import main
+from rainledger.folders import Folder
 from rainledger.queries.catalog import all_queries
-from rainledger.sources.folders import Folder
 from rainledger.sources.landing import Landing
 from rainledger.sources.store import Store
 from tests.rows import body, collected, listed, page, pages

@@ -151,6 +151,24 @@ def test_a_backfill_neither_alerts_nor_builds_a_baseline(spark, store):
     assert check_alerts(store, MAY_DAY).isEmpty()
 
 
+def test_a_backfill_stores_the_same_as_its_daily_runs(spark, tmp_path):
+    eve = MAY_DAY - timedelta(days=1)
+    # This page was fetched last but is of the earlier date, and it reaches into the next day.
+    evening = {"2025-04-30T23:55:00": {"S001": 2}, "2025-05-01T00:00:00": {"S001": 6}}
+    landed = pages(spark, [*PAGES, page(3, body(evening), pull_id=2, day=eve)])
+    at_once, day_by_day = (Store.create(spark, str(tmp_path / name)) for name in ("one", "two"))
+
+    backfill(at_once, landed, eve, MAY_DAY, RUN_TIME)
+    for days_ago in (1, 0):
+        daily_run(day_by_day, landed, RUN_TIME - timedelta(days=days_ago))
+
+    def unstamped(store: Store) -> list:
+        tables = (store.readings, store.stations, store.hourly)
+        return [collected(table.read().drop("extraction_ts", "updated_at")) for table in tables]
+
+    assert unstamped(at_once) == unstamped(day_by_day)
+
+
 def test_rejected_pulls_are_reported_and_leave_the_others_alone(spark, store):
     noon, midnight = "2025-05-01T12:00:00", "2025-05-02T00:00:00"
     landed = [

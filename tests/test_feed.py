@@ -8,13 +8,13 @@ from urllib.response import addinfourl
 import pytest
 
 from rainledger import schemas
+from rainledger.folders import Folder
 from rainledger.operators.pages import checked_pages
 from rainledger.operators.pagination import follow_chains
 from rainledger.operators.pulls import pull_verdicts
 from rainledger.plans.extract import extract_range, extract_recorded
 from rainledger.sources import feed
 from rainledger.sources.dataset import Dataset
-from rainledger.sources.folders import Folder
 from rainledger.sources.landing import Landing
 from tests.rows import MAY_DAY, RUN_TIME, body, collected, frame, page, pages
 

@@ -134,6 +134,18 @@ def test_a_sum_beyond_32_bits_fails_before_anything_is_written(spark, filled):
     assert collected(filled.hourly.read()) == stamped(HOURS)
 
 
+def test_an_upsert_refuses_rows_outside_the_days_that_it_was_given(spark, filled):
+    stray = rows.hours(spark, [("B", "2025-04-10", 1)])
+    with pytest.raises(Exception, match="outside the days given"):
+        filled.hourly.upsert(stray, days=FIRST_OF_MAY)
+    assert collected(filled.hourly.read()) == stamped(HOURS)
+
+
+def test_a_reversed_range_changes_nothing(filled):
+    roll_up(filled, Days.between(MAY_DAY, date(2025, 4, 1)), RUN_TIME)
+    assert collected(filled.hourly.read()) == stamped(HOURS)
+
+
 def test_a_failed_refresh_leaves_the_old_baseline_in_force(filled):
     rebuild_baseline(filled, date(2025, 6, 1), RUN_TIME)
     before = collected(filled.baseline.read())

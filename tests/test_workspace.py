@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from rainledger.plans.together import run_together
-from rainledger.sources.workspace import materialize, shared_folder, staged
+from rainledger.workspace import materialize, shared_folder, staged
 
 
 def folder_of(rows) -> Path:
