@@ -14,6 +14,11 @@ from rainledger.functions.localtime import day_end, day_start, local_day
 _EPOCH = date(1970, 1, 1)
 
 
+def day_number(text: str) -> int:
+    """A year-month-day date of any year, counted from the epoch."""
+    return np.datetime64(text, "D").astype(int).item()
+
+
 @dataclass(frozen=True)
 class Days:
     """The local days that a job works on. Its size follows the calendar, never the row count.
@@ -52,27 +57,14 @@ class Days:
         spans = (np.arange(month, month + 1, dtype="datetime64[D]") for month in months)
         return Days(frozenset(number for span in spans for number in span.astype(int).tolist()))
 
-    def hold_date(self, day: Column) -> Column:
-        """Whether a date is one of these days."""
-        if not self.numbers:
-            return F.lit(False)
-        return day.between(*self._bounds()) & self._outside_holes(day)
-
     def hold_instant(self, instant: str) -> Column:
         """Whether an instant falls on one of these days. The outer bounds reach the scan."""
         if not self.numbers:
             return F.lit(False)
-        first, last = self._bounds()
-        return (
-            (F.col(instant) >= day_start(first))
-            & (F.col(instant) < day_end(last))
-            & self._outside_holes(local_day(instant))
-        )
-
-    def _bounds(self) -> tuple[Column, Column]:
         first, last = min(self.numbers), max(self.numbers)
-        return F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))
-
-    def _outside_holes(self, day: Column) -> Column:
-        unbroken = len(self) == max(self.numbers) - min(self.numbers) + 1
-        return F.lit(True) if unbroken else F.unix_date(day).isin(sorted(self.numbers))
+        start = day_start(F.date_from_unix_date(F.lit(first)))
+        end = day_end(F.date_from_unix_date(F.lit(last)))
+        in_bounds = (F.col(instant) >= start) & (F.col(instant) < end)
+        if len(self) == last - first + 1:
+            return in_bounds
+        return in_bounds & F.unix_date(local_day(instant)).isin(sorted(self.numbers))

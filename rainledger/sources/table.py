@@ -7,20 +7,19 @@ are idempotent, so the remedy for any failure is to run the job again.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from rainledger.folders import Folder
-from rainledger.functions.days import Days
-from rainledger.functions.localtime import local_day, local_month
+from rainledger.functions.days import Days, day_number
+from rainledger.functions.localtime import local_day, month_start
 from rainledger.operators.keyed import Footprint, first_per_key, incoming, new_keys, upserted
-from rainledger.schemas import extended
 
 _SCHEMA_NOTE = "_schema"
 _COMPLETE_NOTE = "_complete"
@@ -70,27 +69,25 @@ class Table:
         self.spec = spec
         self.folder = declare(parent, spec)
         self._snapshot = snapshot
-        self._partition_types = {_EXTENT: StringType()}
-        if spec.instant:
-            self._partition_types[_PERIOD] = DateType()
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The rows as they stand now: all of them, or those of a time series on ``days``."""
-        schema = extended(self.spec.schema, **self._partition_types)
-        rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        """The rows as they stand now: all of them, or those of a time series on ``days``.
+
+        Only the folders of the periods asked for are listed.
+        """
+        current = self._periods(_ADDED) | self._periods(_FULL)
         if days is not None:
-            rows = rows.where(self._whole_periods(days).hold_date(F.col(_PERIOD)))
+            wanted = self._whole_periods(days).numbers
+            current = {start: folder for start, folder in current.items() if start in wanted}
+        rows = _read(self.folder.spark, self.spec.schema, current.values())
         if self._snapshot is not None:
-            inherited = self._with_period(self._snapshot).withColumn(_EXTENT, F.lit(_ADDED))
-            current = (F.col(_EXTENT) == _FULL) | ~self._in_full_period()
-            rows = rows.unionByName(inherited).where(current)
-        if days is not None:
-            rows = rows.where(days.hold_instant(self.spec.instant))
-        return rows.select(*self.spec.schema.names)
+            inherited = self._snapshot.where(self._is_in_snapshot_period(days))
+            rows = rows.unionByName(inherited)
+        return rows if days is None else rows.where(days.hold_instant(self.spec.instant))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(rows, F.when(self._in_full_period(), _FULL).otherwise(_ADDED), "append")
+        self._write(rows, F.when(self._is_in_snapshot_period(), _ADDED).otherwise(_FULL), "append")
 
     def insert_new(self, rows: DataFrame, order: Sequence[str] = ()) -> Days | None:
         """Add the first row in ``order`` of every key that is not stored. Stored rows win.
@@ -135,32 +132,38 @@ class Table:
     def _whole_periods(self, days: Days) -> Days:
         return days.whole_months() if self.spec.period == "month" else days
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
+    def _periods(self, extent: str) -> dict[int | None, Folder]:
+        """An extent's folders by the day on which their period starts. Other tables have one."""
+        parent = self.folder / f"{_EXTENT}={extent}"
         if not self.spec.instant:
-            return rows
-        period_of = local_month if self.spec.period == "month" else local_day
-        return rows.withColumn(_PERIOD, period_of(self.spec.instant))
+            return {None: parent} if parent.exists() else {}
+        starts = parent.partition_values(_PERIOD)
+        return {day_number(start): parent / f"{_PERIOD}={start}" for start in starts}
 
-    def _in_full_period(self) -> Column:
+    def _is_in_snapshot_period(self, among: Days | None = None) -> Column:
+        """Whether the snapshot still counts for a row's period, given that it is ``among`` days."""
         if self._snapshot is None:
-            return F.lit(True)
-        full = self.folder / f"{_EXTENT}={_FULL}"
+            return F.lit(False)
+        full = self._periods(_FULL)
         if not self.spec.instant:
-            return F.lit(full.exists())
-        starts = [F.lit(text).cast("date") for text in full.partition_values(_PERIOD)]
-        return F.col(_PERIOD).isin(starts) if starts else F.lit(False)
+            return F.lit(not full)
+        rewritten = self._whole_periods(Days(frozenset(full)))
+        if among is None:
+            return ~rewritten.hold_instant(self.spec.instant)
+        return (among - rewritten).hold_instant(self.spec.instant)
 
     def _write(self, rows: DataFrame, extent: Column, mode: str) -> None:
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.spec.schema))
+        partitions = {_EXTENT: extent}
         if self.spec.instant:
+            day = local_day(self.spec.instant)
+            partitions[_PERIOD] = month_start(day) if self.spec.period == "month" else day
             # Rebalancing gives a small day one file and splits a large one over many tasks.
-            by_day = typed.withColumn("_day", local_day(self.spec.instant))
-            typed = by_day.hint("rebalance", "_day").drop("_day")
+            typed = typed.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
         (
-            self._with_period(typed)
-            .withColumn(_EXTENT, extent)
-            .sortWithinPartitions(*self._partition_types, *self.spec.key)
-            .write.partitionBy(*self._partition_types)
+            typed.withColumns(partitions)
+            .sortWithinPartitions(*partitions, *self.spec.key)
+            .write.partitionBy(*partitions)
             .option("partitionOverwriteMode", "dynamic")
             # A staging folder of its own keeps this job from committing a killed job's files too.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -192,10 +195,8 @@ class DatedTable:
 
     def read(self, before: datetime | None = None) -> DataFrame:
         """The latest edition, or the latest one dated ``before`` a time. Empty if there is none."""
-        spark, schema = self.folder.spark, self.spec.schema
-        if edition := self._latest(before):
-            return spark.read.schema(schema).parquet(edition.path)
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        edition = self._latest(before)
+        return _read(self.folder.spark, self.spec.schema, [edition] if edition else [])
 
     def _latest(self, before: datetime | None = None) -> Folder | None:
         for name in sorted(self.folder.partition_values(_EDITION), reverse=True):
@@ -205,5 +206,12 @@ class DatedTable:
         return None
 
 
+def _read(spark: SparkSession, schema: StructType, folders: Collection[Folder]) -> DataFrame:
+    if folders:
+        return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).where(F.lit(False))
+
+
 def _sortable(instant: datetime) -> str:
     return instant.astimezone(UTC).strftime("%Y%m%dT%H%M%S.%fZ")

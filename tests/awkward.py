@@ -32,7 +32,7 @@ SITES = {
     "X": (103.8, 1.3),
     "W": (math.nan, 1.0),
 }
-REPORTING = [name for name in SITES if name not in {"N", "Q"}] + ["GHST"]
+REPORTING = [name for name in SITES if name not in {"N", "P", "Q"}] + ["GHST"]
 
 BAD_TIMES = [
     None,
@@ -101,7 +101,8 @@ def _hourly_totals(rng: random.Random) -> list[tuple]:
         for month in range(1, 13 if year < 2025 else 7)
         for shift in (-3, -2, -1, 0, 1, 14, 15)
     ]
-    rows = []
+    # One month is enough for a polar station, which is near some 100,000 points of a map grid.
+    rows = [("P", local("2024-04-01"), 7, LONG_AGO)]
     for station in REPORTING:
         amounts = [0] if station == "Y" else [0, 0, 0, 0, 1, 2, 5, 12, 25, -9]
         for day in rng.sample(days, k=rng.choice([30, 450, 500, 530])):

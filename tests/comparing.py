@@ -20,6 +20,11 @@ def sql_of(query: Query) -> str | None:
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
+def is_single_step(query: Query) -> bool:
+    """Whether a query shows one step of a job, which the whole job's tests cover as well."""
+    return query.__module__.endswith("_steps")
+
+
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a folder."""
     database = duckdb.connect()

@@ -3,12 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from rainledger.queries.catalog import all_queries
+from tests.comparing import is_single_step
 from tests.rows import write_dataset
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     empty_dir = write_dataset(tmp_path)
-    queries = all_queries()
+    queries = {name: query for name, query in all_queries().items() if not is_single_step(query)}
 
     def size(query) -> int:
         return query(spark.newSession(), empty_dir).count()

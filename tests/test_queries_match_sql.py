@@ -5,9 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rainledger.queries.catalog import all_queries
-from tests.comparing import assert_matches_sql, sql_of
+from tests.comparing import assert_matches_sql, is_single_step, sql_of
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
+CASES = [("awkward", name) for name in QUERIES]
+CASES += [("sample", name) for name, query in QUERIES.items() if not is_single_step(query)]
 
 # Results must not depend on the session, so the awkward data also gets an awkward session.
 SESSION_SETTINGS = {
@@ -37,7 +39,6 @@ def comparisons(request, spark, sample_dir, awkward_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("data", SESSION_SETTINGS)
+@pytest.mark.parametrize(("data", "name"), CASES)
 def test_query_matches_its_sql(request, comparisons, data, name):
     comparisons[request.node.nodeid].result()
