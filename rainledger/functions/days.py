@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.localtime import day_end, day_start, local_day
+from rainledger.functions.localtime import SECONDS_PER_DAY, instant_at, local_day
 
 _EPOCH = date(1970, 1, 1)
 
@@ -62,8 +62,7 @@ class Days:
         if not self.numbers:
             return F.lit(False)
         first, last = min(self.numbers), max(self.numbers)
-        start = day_start(F.date_from_unix_date(F.lit(first)))
-        end = day_end(F.date_from_unix_date(F.lit(last)))
+        start, end = (instant_at(F.lit(day * SECONDS_PER_DAY)) for day in (first, last + 1))
         in_bounds = (F.col(instant) >= start) & (F.col(instant) < end)
         if len(self) == last - first + 1:
             return in_bounds

@@ -58,10 +58,14 @@ def hour_start(instant: str) -> Column:
     return F.timestamp_seconds(F.unix_seconds(instant) - _second_of_hour(instant))
 
 
+def instant_at(wall_seconds: Column) -> Column:
+    """The instant at which the local clock shows a time, given in seconds from 1970."""
+    return F.to_utc_timestamp(F.timestamp_seconds(wall_seconds), LOCAL_ZONE)
+
+
 def day_start(day: Column | str) -> Column:
     """The instant of local midnight. For a literal date it folds, so filters reach the scan."""
-    midnight = F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
-    return F.to_utc_timestamp(midnight, LOCAL_ZONE)
+    return instant_at(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
 def day_end(day: Column | str) -> Column:

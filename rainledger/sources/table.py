@@ -153,7 +153,7 @@ class Table:
         return (among - rewritten).hold_instant(self.spec.instant)
 
     def _write(self, rows: DataFrame, extent: Column, mode: str) -> None:
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.spec.schema))
+        typed = rows.select(*self.spec.schema.names).to(self.spec.schema)
         partitions = {_EXTENT: extent}
         if self.spec.instant:
             day = local_day(self.spec.instant)
@@ -209,8 +209,7 @@ class DatedTable:
 def _read(spark: SparkSession, schema: StructType, folders: Collection[Folder]) -> DataFrame:
     if folders:
         return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def _sortable(instant: datetime) -> str:
