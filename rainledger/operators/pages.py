@@ -1,4 +1,4 @@
-"""From feed responses to rows: decode each body once, judge it and unnest it."""
+"""From feed responses to rows: decode each body once, check it and unnest it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

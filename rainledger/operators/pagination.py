@@ -1,19 +1,24 @@
 """Following continuation tokens through recorded pages, to see how far each pull got.
 
 Each page leads to at most one next page, so the pages reached from the first form a path that
-either stops or runs into itself. Ordinary pulls are walked inside one row. Longer ones are walked
-by pointer doubling, which needs a number of joins logarithmic in the length of the path.
+either stops or runs into itself. Ordinary pulls are walked inside one row. In longer ones, pages
+that follow in id order are merged into legs, and those are walked by pointer doubling, which needs
+a number of joins logarithmic in the number of legs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.operators.keyed import first_per_key
 from rainledger.operators.pages import decode_pages
+from rainledger.operators.pulls import in_stretches
+from rainledger.operators.timeline import with_run_start
 from rainledger.workspace import materialize
 
 MAX_PAGES_IN_ONE_ROW = 512
 
+_PAGE = ("page_id", "next_token", "is_bad")
+
 
 def follow_chains(pages: DataFrame, max_pages_in_one_row: int = MAX_PAGES_IN_ONE_ROW) -> DataFrame:
     """For each pull: the pages that its tokens reach, the last of them and how the chain ends.
@@ -36,7 +41,7 @@ def follow_chains(pages: DataFrame, max_pages_in_one_row: int = MAX_PAGES_IN_ONE
         ends = _walk_in_one_row(answers)
     else:
         ends = _walk_in_one_row(answers.join(long_pulls, "pull_id", "left_anti")).unionByName(
-            _walk_by_doubling(answers.join(long_pulls, "pull_id", "left_semi"))
+            _walk_by_doubling(_legs(answers.join(long_pulls, "pull_id", "left_semi")))
         )
     reached = F.coalesce("pages_reached", F.lit(0)).cast("long")
     return pulls.join(ends, "pull_id", "left").select(
@@ -59,7 +64,7 @@ def _outcome(is_bad: Column, next_token: Column, has_next: Column) -> Column:
 
 
 def _walk_in_one_row(answers: DataFrame) -> DataFrame:
-    page = F.struct("page_id", "next_token", "is_bad")
+    page = F.struct(*_PAGE)
     is_first = F.col("request_token").isNull()
     by_token = F.collect_list(F.when(~is_first, F.struct("request_token", page)))
     pulls = answers.groupBy("pull_id").agg(
@@ -89,14 +94,34 @@ def _walk_in_one_row(answers: DataFrame) -> DataFrame:
     )
 
 
-def _walk_by_doubling(answers: DataFrame) -> DataFrame:
-    targets = answers.select(
+def _legs(answers: DataFrame) -> DataFrame:
+    """Merge each page into the one before it by id, if that page and no other leads to it.
+
+    A leg can be entered only at its start. It stands for its ``pages`` and has the last one's id.
+    """
+    ways_in = answers.groupBy("pull_id", F.col("next_token").alias("request_token")).count()
+    counted = in_stretches(answers.join(ways_in, ["pull_id", "request_token"], "left"))
+    in_order = Window.partitionBy("pull_id", "stretch").orderBy("page_id")
+    follows = F.col("request_token") == F.lag("next_token").over(in_order)
+    return materialize(
+        with_run_start(counted, in_order, "page_id", follows & (F.col("count") == 1), "leg")
+        .groupBy("pull_id", "stretch", "leg")
+        .agg(
+            F.count("*").alias("pages"),
+            F.min_by("request_token", "page_id").alias("request_token"),
+            *(F.max_by(name, "page_id").alias(name) for name in _PAGE),
+        )
+    )
+
+
+def _walk_by_doubling(legs: DataFrame) -> DataFrame:
+    targets = legs.select(
         "pull_id", F.col("request_token").alias("next_token"), F.col("page_id").alias("target")
     )
-    linked = materialize(answers.join(targets, ["pull_id", "next_token"], "left"))
+    linked = materialize(legs.join(targets, ["pull_id", "next_token"], "left"))
 
-    # ``reached`` holds the pages fewer than ``stride`` steps from a start, and ``jumps`` leads
-    # from each page to the one exactly ``stride`` steps on.
+    # ``reached`` holds the legs fewer than ``stride`` steps from a start, and ``jumps`` leads
+    # from each leg to the one exactly ``stride`` steps on.
     starts = linked.where(F.col("request_token").isNull())
     reached = starts.select("page_id", F.lit(0).cast("long").alias("step"))
     jumps = linked.select("page_id", "target").dropna()
@@ -118,7 +143,7 @@ def _walk_by_doubling(answers: DataFrame) -> DataFrame:
         .groupBy("pull_id")
         .agg(
             F.max_by(outcome, "step").alias("outcome"),
-            F.count("*").alias("pages_reached"),
+            F.sum("pages").alias("pages_reached"),
             F.max_by("page_id", "step").alias("last_page_id"),
         )
     )

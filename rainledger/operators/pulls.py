@@ -14,6 +14,11 @@ _FLAGS = ("has_bad_page", "has_bad_reading", "has_bad_station")
 _PAGE_IDS_PER_STRETCH = 16_384
 
 
+def in_stretches(pages: DataFrame) -> DataFrame:
+    """Add the ``stretch`` of page ids that a page is in, which bounds a window over a pull."""
+    return pages.withColumn("stretch", F.floor(F.col("page_id") / _PAGE_IDS_PER_STRETCH))
+
+
 def pull_verdicts(checked: DataFrame) -> DataFrame:
     """One row per pull of the checked pages, saying what may be loaded from it.
 
@@ -31,8 +36,7 @@ def pull_verdicts(checked: DataFrame) -> DataFrame:
         "has_bad_reading",
         "has_bad_station",
     ).distinct()
-    stretch = F.floor(F.col("page_id") / _PAGE_IDS_PER_STRETCH)
-    links = pages.withColumns({"stretch": stretch, "unbroken": F.lit(True)})
+    links = in_stretches(pages).withColumn("unbroken", F.lit(True))
     pulls = _join_links(_join_links(links, *_PULL, "stretch"), *_PULL)
 
     end_to_end = F.col("unbroken") & F.col("request_token").isNull() & F.col("next_token").isNull()

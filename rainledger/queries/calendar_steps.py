@@ -1,6 +1,7 @@
 """Each calendar rule of the jobs on its own, to see which day, hour or month it picks."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainledger.functions import localtime
 from rainledger.functions.days import Days
@@ -80,6 +81,13 @@ def hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return _readings(spark, data_dir, localtime.hour_start("reading_ts").alias("hour_ts"))
 
 
+def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local year, month and day for which each hourly total counts."""
+    day = localtime.local_day("hour_ts")
+    parts = {"year_no": F.year(day), "month_no": F.month(day), "day_no": F.dayofmonth(day)}
+    return Dataset(spark, data_dir).hourly.select("station_id", "hour_ts").withColumns(parts)
+
+
 def filter_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that a roll-up of May 2025 sums."""
     return trial_store(spark, data_dir).readings.read(Days.between(FIRST_OF_MAY, LAST_OF_MAY))

@@ -33,6 +33,12 @@ HOUR_BUCKET = f"""
     SELECT station_id, reading_ts, {hour_of("reading_ts")} AS hour_ts FROM gauge_readings
 """
 
+DATE_PARTS = f"""
+    SELECT station_id, hour_ts, year(wall)::INT AS year_no, month(wall)::INT AS month_no,
+           day(wall)::INT AS day_no
+    FROM (SELECT *, {wall_time("hour_ts")} AS wall FROM hourly_totals)
+"""
+
 FILTER_DAY_RANGE = f"""
     SELECT station_id, reading_ts, value_mm, extraction_ts
     FROM gauge_readings WHERE {day_of("reading_ts")} BETWEEN DATE '2025-05-01' AND DATE '2025-05-31'

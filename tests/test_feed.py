@@ -106,8 +106,10 @@ def test_doubling_and_walking_in_one_row_agree(spark, awkward_dir):
     assert collected(follow_chains(recorded, max_pages_in_one_row=1)) == in_one_row
 
 
-def test_a_chain_too_long_for_one_row_is_followed_to_its_end(spark):
+@pytest.mark.parametrize("id_step", [100, -1], ids=["in id order", "against id order"])
+def test_a_chain_too_long_for_one_row_is_followed_to_its_end(spark, id_step):
     tokens = [None, *map(str, range(699)), "123"]
-    chain = [page(-n, body(token=tokens[n + 1]), request_token=tokens[n]) for n in range(700)]
-    stray = page(1, body(), request_token="never sent")
-    assert collected(follow_chains(pages(spark, [*chain, stray]))) == [(1, "loop", 700, -699, 1)]
+    chain = [page(n * id_step, body(token=tokens[n + 1]), 1, tokens[n]) for n in range(700)]
+    stray = page(1, body(token="400"), request_token="never sent")
+    found = follow_chains(pages(spark, [*chain, stray]))
+    assert collected(found) == [(1, "loop", 700, 699 * id_step, 1)]
