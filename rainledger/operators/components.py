@@ -38,7 +38,7 @@ def _component_labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
     while True:
         edges = materialize(edges.distinct())
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        shares = edges.repartitionByRange(tasks, "node", "root")
+        shares = edges.repartitionByRange(tasks, "node", "root") if tasks > 1 else edges.coalesce(1)
         roots = materialize(shares.mapInArrow(_contract, "node long, root long"))
         if tasks == 1:
             labels = roots.toDF("node", "label")
@@ -59,12 +59,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not edges:
         return
     nodes, ends = np.unique(np.concatenate(edges), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    parent = np.arange(len(nodes))
+    roots = smallest_reachable(ends.reshape(-1, 2), len(nodes))
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
+def smallest_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+    """For the nodes 0 up to ``count``, the smallest node that the pairs in ``ends`` lead to."""
+    parent = np.arange(count)
     while len(ends):
         np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
         ends = parent[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+    return parent
