@@ -30,8 +30,8 @@ HASH_BITS = 22
 FEATURES = 1 << HASH_BITS
 # Words are paired with the next word (bigrams) and with the two after it (skip-grams).
 PAIR_DISTANCES = (1, 2, 3)
-# A word also counts by its stem, so that what is learned of it carries over to its inflections.
-STEM_BYTES = 4
+# A word also counts by its first bytes, so that what is learned carries over to its inflections.
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 _SEPARATES = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
@@ -135,9 +135,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flatten(plain)
     words = find_words(data, bounds, _SEPARATES.take(data))
     number = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    long = words.stops - words.starts >= STEM_BYTES
-    stems = mix(eight_byte_keys(data)[words.starts[long]] << (64 - 8 * STEM_BYTES))
-    numbers, hashes = [number, number[long]], [words.hashes, stems]
+    numbers, hashes = [number], [words.hashes]
+    heads, lengths = eight_byte_keys(data)[words.starts], words.stops - words.starts
+    for size in STEM_BYTES:
+        numbers.append(number[lengths >= size])
+        hashes.append(mix(heads[lengths >= size] << (64 - 8 * size)))
     for distance in PAIR_DISTANCES:
         pairs = (words.hashes[:-distance] * (2 * distance + 1) + words.hashes[distance:]) * GOLDEN
         together = number[:-distance] == number[distance:]
