@@ -12,7 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.llm.rows import KEY, boxed, key_columns, keyed_texts, or_empty, unboxed
+from rainledger.llm.rows import (
+    KEY,
+    boxed,
+    key_columns,
+    keyed_texts,
+    or_empty,
+    texts_among,
+    unboxed,
+)
 from rainledger.llm.skew import broadcast_if_small, join_summary, salt, salts_seen
 from rainledger.workspace import materialize
 
@@ -151,10 +159,10 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
 def _verify(candidates: DataFrame, docs: DataFrame, windows: DataFrame) -> DataFrame:
     """The candidates whose words hold enough of the window's shingles, with its ``item_ids``."""
     place = F.struct("window_id", "start", "length")
-    places = candidates.groupBy(*KEY).agg(F.collect_set(place).alias("places"))
+    places = materialize(candidates.groupBy(*KEY).agg(F.collect_set(place).alias("places")))
     stretch = F.slice("words", F.col("start") + 1, F.col("length"))
     stretches = (
-        keyed_texts(docs)
+        texts_among(docs, places)
         .join(places, KEY)
         .select(*KEY, "places", words_of("text").alias("words"))
         .select(*KEY, "words", F.inline("places"))

@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.llm.skew import broadcast_if_small
+
 KEY = ["key_id", "key_content"]
 KEY_SCHEMA = "key_id long, key_content long"
 
@@ -36,6 +38,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), or_empty("text").alias("text"))
 
 
+def texts_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The keyed texts of the documents whose key is in the written table ``wanted``.
+
+    If that is small, no text is shuffled to find them.
+    """
+    keys = broadcast_if_small(wanted.select(*KEY), wanted.count())
+    return keyed_texts(docs).join(keys, KEY, "left_semi")
+
+
 def boxed(rows: DataFrame, *working: Column) -> DataFrame:
     """All columns inside the struct ``row``, beside the ``working`` columns."""
     return rows.select(F.struct("*").alias("row"), *working)
