@@ -23,7 +23,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rainledger.llm.arrays import distinct, partial_batch, pieces
 from rainledger.llm.jaccard_cells import Similarity, assign_tiles, fingerprint
 from rainledger.llm.ranking import with_draw
-from rainledger.llm.rows import KEY, boxed, key_columns, keyed_texts, or_empty, unboxed
+from rainledger.llm.rows import (
+    KEY,
+    boxed,
+    key_columns,
+    keyed_texts,
+    or_empty,
+    texts_among,
+    unboxed,
+)
 from rainledger.llm.set_trie import SetTrie
 from rainledger.llm.shingle_sets import CommonShingles, locate, shingle_sets
 from rainledger.llm.skew import join_summary, salt, salts_seen
@@ -97,9 +105,8 @@ def _group(docs: DataFrame, width: int, threshold: float, sets_per_chunk: int) -
         .agg(F.min(own).alias("first"), F.count("*").alias("copies"), salts_seen())
         .select("*", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    texts = keyed_texts(docs)
-    members = materialize(assign_tiles(texts, sets, common, similarity, sets_per_chunk))
-    links = materialize(_link_tiles(texts, members, common, similarity))
+    members = materialize(assign_tiles(keyed_texts(docs), sets, common, similarity, sets_per_chunk))
+    links = materialize(_link_tiles(docs, members, common, similarity))
 
     judged = join_summary(profiles, _merge_links(sets, links), _SET, "left")
     first = F.coalesce("first", own)
@@ -121,10 +128,10 @@ def _common_shingles(census: DataFrame) -> CommonShingles:
 
 
 def _link_tiles(
-    texts: DataFrame, members: DataFrame, common: Broadcast, similarity: Similarity
+    docs: DataFrame, members: DataFrame, common: Broadcast, similarity: Similarity
 ) -> DataFrame:
     """For each linked ``node`` of each tile, its number of ``links`` and its ``root`` there."""
-    needed = texts.join(members, KEY, "left_semi").dropDuplicates(KEY)
+    needed = texts_among(docs, members).dropDuplicates(KEY)
     partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     dealt = needed.join(members, KEY).withColumn("partner", partner)
     tiles = dealt.select(
