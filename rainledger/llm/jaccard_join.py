@@ -34,7 +34,7 @@ from rainledger.llm.rows import (
 )
 from rainledger.llm.set_trie import SetTrie
 from rainledger.llm.shingle_sets import CommonShingles, locate, shingle_sets
-from rainledger.llm.skew import join_summary, salt, salts_seen
+from rainledger.llm.skew import join_summary, salt, salts_seen, shuffle_partitions
 from rainledger.operators.components import smallest_reachable, with_components
 from rainledger.workspace import materialize
 
@@ -134,17 +134,21 @@ def _link_tiles(
     needed = texts_among(docs, members).dropDuplicates(KEY)
     partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     dealt = needed.join(members, KEY).withColumn("partner", partner)
+    stored, probing = F.least("chunk", "partner"), F.greatest("chunk", "partner")
+    # A cell's tiles go to the tasks in turn. By hash, several full ones would meet in one task.
+    tasks = shuffle_partitions(docs)
+    turn = F.hash("cell") + F.shiftright(probing * (probing + 1), 1) + stored
     tiles = dealt.select(
-        "cell",
-        F.least("chunk", "partner").alias("stored_chunk"),
-        F.greatest("chunk", "partner").alias("probing_chunk"),
-        *("chunk", "node", "copies", "earlier", "text"),
-    )
+        F.pmod(turn, F.lit(tasks)).cast("int").alias("task"),
+        stored.alias("stored_chunk"),
+        probing.alias("probing_chunk"),
+        *("cell", "chunk", "node", "copies", "earlier", "text"),
+    ).repartitionById(tasks, "task")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, common.value, similarity)
 
-    by_tile = tiles.groupBy("cell", "stored_chunk", "probing_chunk")
+    by_tile = tiles.groupBy("task", "cell", "stored_chunk", "probing_chunk")
     return by_tile.applyInArrow(join_tile, "node long, root long, links long")
 
 
