@@ -37,8 +37,7 @@ def held_out() -> Column:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model fitted on the documents that have a label and are not held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity_model(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_toxicity_model(docs, labels.where(~held_out()))
 
 
 def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

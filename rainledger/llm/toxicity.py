@@ -24,7 +24,8 @@ from rainledger.llm.arrays import (
     pieces,
 )
 from rainledger.llm.ranking import uniform
-from rainledger.llm.rows import boxed, or_empty, unboxed
+from rainledger.llm.rows import KEY, boxed, key_columns, keyed_texts, or_empty, unboxed
+from rainledger.workspace import materialize
 
 HASH_BITS = 22
 FEATURES = 1 << HASH_BITS
@@ -80,27 +81,21 @@ class Ftrl:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     max_documents: int = 30_000,
     max_bytes: int = 48 << 20,
     optimizer: Ftrl | None = None,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Train on the rows whose ``toxic`` is 0 or 1, by their ``text``.
+    """Train on the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     The model sees a seeded sample of whole, distinct texts: at most ``max_documents`` of them and
     about ``max_bytes``. Each label has half of both, so the rarer one is thinned last. Only that
     sample is collected. A null text counts as empty. Without labelled rows, every score is 0.5.
     """
-    rows = labelled.select(or_empty("text").alias("text"), F.col("toxic").cast("int"))
-    rows = rows.where(F.col("toxic").isin(0, 1))
-    totals = rows.groupBy("toxic").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
-    rates = [1.0, 1.0]
-    for label, count, size in totals:
-        rates[label] = min(max_documents / 2 / count, max_bytes / 2 / max(size, 1))
-    draw = uniform(seed, "text") / F.get(F.lit(rates), F.col("toxic"))
-    sample = rows.where(draw < 1).distinct().orderBy(draw, "toxic").limit(max_documents).toArrow()
-
+    sample = _sample(docs, labels, max_documents, max_bytes, seed).toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
     examples = []
     for texts in (chunk[piece] for chunk in sample["text"].chunks for piece in pieces(chunk)):
         numbers, features = _distinct_features(*_features(texts))
@@ -129,6 +124,30 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return unboxed(scored, score=score, predicted=(score >= threshold).cast("int"))
 
 
+def _sample(
+    docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, seed: int
+) -> DataFrame:
+    """The ``text``, ``toxic`` and ``draw`` of each example. Texts are fetched after the choice."""
+    size, draw = F.octet_length(or_empty("text")), uniform(seed, or_empty("text"))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
+    outlines = docs.select("doc_id", *key_columns(), size.alias("size"), draw.alias("draw"))
+    labelled = materialize(outlines.join(known, "doc_id"))
+
+    rates = [1.0, 1.0]
+    for label, count, total in labelled.groupBy("toxic").agg(F.count("*"), F.sum("size")).collect():
+        rates[label] = min(max_documents / 2 / count, max_bytes / 2 / max(total, 1))
+    chosen = (
+        labelled.withColumn("draw", F.col("draw") / F.get(F.lit(rates), F.col("toxic")))
+        .where(F.col("draw") < 1)
+        .groupBy("key_content", "toxic", "draw")
+        .agg(F.min("key_id").alias("key_id"))
+        .orderBy("draw", "toxic")
+        .limit(max_documents)
+    )
+    fetched = keyed_texts(docs).join(F.broadcast(chosen), KEY)
+    return fetched.select("text", "toxic", "draw").distinct()
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text's number and the feature, for every word, stem and pair of words in the texts."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")

@@ -8,7 +8,11 @@ from rainledger.llm import queries
 from rainledger.llm.toxicity import Ftrl, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import assert_extras_survive, documents, odd_documents, prose
 
-LABELLED = "text string, toxic int"
+
+def fitted_on(spark, examples):
+    rows = [(number, *example) for number, example in enumerate(examples)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return fit_toxicity_model(table.drop("toxic"), table.drop("text"))
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +24,7 @@ def model(spark):
         for n in range(60)
         for kind, (phrase, toxic) in enumerate(phrases.items())
     ]
-    return fit_toxicity_model(spark.createDataFrame([*rows, (None, 0), ("x", None)], LABELLED))
+    return fitted_on(spark, [*rows, (None, 0), ("x", None)])
 
 
 def test_one_step_follows_the_published_update():
@@ -63,5 +67,5 @@ def test_odd_rows(spark, model):
 
 
 def test_without_labels_the_model_is_undecided(spark):
-    untrained = fit_toxicity_model(spark.createDataFrame([], LABELLED))
+    untrained = fitted_on(spark, [])
     assert score_toxicity(documents(spark, ["words"]), untrained).first().score == 0.5
