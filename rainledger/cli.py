@@ -23,11 +23,13 @@ from rainledger.session import build_session
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.feed import FeedClient
 from rainledger.sources.landing import Landing
-from rainledger.sources.store import Store
+from rainledger.sources.store import FETCH_FAILURES, Store
 from rainledger.streaming.ingest import start_page_ingest
 
 Options = argparse.Namespace
 
+_FAILURES_SHOWN = 20
+
 
 class FetchError(RuntimeError):
     """Some dates could not be fetched. Everything else has been loaded."""
@@ -46,34 +48,41 @@ def _init(spark: SparkSession, options: Options) -> DataFrame | None:
 def _daily(spark: SparkSession, options: Options) -> DataFrame:
     """Load yesterday, roll it up, put any alerts in the outbox, and refresh the baseline if due."""
     store, day = Store(spark, options.store), yesterday_at(options.run_time)
-    landing, failures = _fetch(spark, options, day, day)
-    alerts = runs.daily_run(store, landing.read(), options.run_time, options.escape_html)
-    _raise_for(failures)
+    landing, _ = _fetch(store, options, day, day)
+    required = _listed_feeds(spark, options)
+    alerts = runs.daily_run(store, landing.read(), options.run_time, options.escape_html, required)
     return ranked_alerts(alerts)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load and roll up a range of past days."""
     store = Store(spark, options.store)
-    landing, failures = _fetch(spark, options, options.first_day, options.last_day)
+    landing, failures = _fetch(store, options, options.first_day, options.last_day)
     runs.backfill(store, landing.read(), options.first_day, options.last_day, options.run_time)
-    _raise_for(failures)
+    if failures:
+        raise FetchError(f"{failures} feed date(s) could not be fetched; all others were loaded")
 
 
-def _fetch(spark: SparkSession, options: Options, first: date, last: date) -> tuple[Landing, int]:
-    """The landing folder after fetching any listed feeds into it, and how many dates failed."""
-    landing = Landing(Folder(spark, options.landing))
+def _listed_feeds(spark: SparkSession, options: Options) -> DataFrame | None:
     if not options.feeds:
-        return landing, 0
-    feeds = spark.read.csv(options.feeds, schemas.FEEDS, header=True, mode="FAILFAST")
-    client = FeedClient(connections=options.connections, pause_seconds=options.retry_pause)
-    report = extract_range(client, feeds, landing, first, last, datetime.now(UTC))
-    return landing, report.where(F.col("pull_id").isNull()).count()
+        return None
+    return spark.read.csv(options.feeds, schemas.FEEDS, header=True, mode="FAILFAST")
 
 
-def _raise_for(failures: int) -> None:
-    if failures:
-        raise FetchError(f"{failures} feed date(s) could not be fetched; all others were loaded")
+def _fetch(store: Store, options: Options, first: date, last: date) -> tuple[Landing, int]:
+    """The landing folder after fetching any listed feeds into it, and how many dates failed."""
+    landing = Landing(Folder(store.spark, options.landing))
+    feeds = _listed_feeds(store.spark, options)
+    if feeds is None:
+        return landing, 0
+    client = FeedClient(connections=options.connections, pause_seconds=options.retry_pause)
+    failure_log = store.table(FETCH_FAILURES)
+    report = extract_range(client, feeds, landing, first, last, datetime.now(UTC), failure_log)
+    failed = report.where(F.col("pull_id").isNull())
+    for row in failed.orderBy("feed_date", "feed_id").take(_FAILURES_SHOWN):
+        failure = f"feed {row.feed_id} failed for {row.feed_date} ({row.outcome})"
+        print(f"rainledger: {failure}; see {failure_log.folder.path}", file=sys.stderr)
+    return landing, failed.count()
 
 
 def _follow(spark: SparkSession, options: Options) -> None:
@@ -175,7 +184,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rainledger").setLevel(logging.INFO)
     try:
         rows = options.run(build_session(), options)
-    except FetchError as error:
+    except (FetchError, runs.IngestIncomplete) as error:
         print(f"rainledger: {error}", file=sys.stderr)
         return 1
     if rows is not None and options.output:

@@ -1,5 +1,7 @@
 """From feed responses to rows: decode each body once, check it and unnest it."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType
@@ -7,6 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType
 from rainledger import schemas
 from rainledger.functions.constraints import bad_reading, bad_station
 from rainledger.functions.parsing import parse_instant
+from rainledger.workspace import materialize
 
 HTTP_OK = 200
 
@@ -15,13 +18,19 @@ PAGE_ORIGIN = ("feed_id", "feed_date", "pull_id", "page_id")
 READING_POSITION = ("group_no", "entry_no")
 STATION_POSITION = ("entry_no",)
 
+# from_json ignores whatever follows the first value. So a body is parsed as the first of two
+# array elements, the second being a seal. No body can guess the name that both array and seal go
+# by, so the seal is found only after exactly one whole value.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _ENVELOPE = schemas.record(
-    documents=ArrayType(schemas.FEED_BODY), closed=BooleanType(), malformed=StringType()
+    **{_SEAL: ArrayType(schemas.extended(schemas.FEED_BODY, **{_SEAL: BooleanType()}))},
+    malformed=StringType(),
 )
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
 
@@ -30,23 +39,29 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
+def without_copies(pages: DataFrame) -> DataFrame:
+    """:func:`distinct_pages` for rows with bodies. Only the pages that have a copy are compared."""
+    copied = materialize(pages.groupBy("page_id").count().where(F.col("count") > 1))
+    single, repeated = (pages.join(copied, "page_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(distinct_pages(repeated))
+
+
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Add each body's ``readings``, ``stations`` and ``next_token``, and the page's ``problem``.
 
     ``problem`` is null for a sound page, and otherwise the first that applies of ``status``,
     ``json``, ``no_readings`` and ``no_stations``.
     """
-    # from_json ignores whatever follows the first value; inside an envelope that is an error.
-    enveloped = F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}'))
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
     # Behind a generator, Catalyst cannot copy the parse into every filter that uses its result.
     envelope = F.explode(F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)))
-    document = F.get("envelope.documents", 0)
+    elements = F.col("envelope")[_SEAL]
+    document = F.get(elements, 0)
     data = document["data"]
     is_one_object = (
         F.col("envelope.malformed").isNull()
-        & F.col("envelope.closed").isNotNull()
+        & F.get(elements, 1)[_SEAL].isNotNull()
         & document.isNotNull()
-        & (F.size("envelope.documents") == 1)
     )
     problem = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "status")
@@ -134,13 +149,18 @@ def flatten_stations(decoded: DataFrame) -> DataFrame:
 
 def page_stats(pages: DataFrame) -> DataFrame:
     """How many readings and stations each sound page holds, and the time that it spans."""
+    return decoded_page_stats(sound_pages(pages))
+
+
+def decoded_page_stats(sound: DataFrame) -> DataFrame:
+    """:func:`page_stats` of pages that have been decoded already."""
     count = F.aggregate(
         "readings", F.lit(0).cast("long"), lambda total, group: total + F.size(group["entries"])
     )
     instants = F.transform(
         "readings", lambda group: F.when(F.size(group["entries"]) > 0, group["reading_ts"])
     )
-    figures = sound_pages(pages).select(
+    figures = sound.select(
         *PAGE_ORIGIN,
         count.alias("reading_count"),
         F.size("stations").cast("long").alias("station_count"),

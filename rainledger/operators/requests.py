@@ -53,6 +53,21 @@ def first_page_url(day: str) -> Column:
     return F.concat("endpoint", F.lit("?date="), localtime.iso_text(day))
 
 
+def page_query(day: str, token: Column) -> Column:
+    """What follows the endpoint in a page's address: the date, and the token if there is one."""
+    encoded = F.url_encode(token)
+    # Where the encoding of forms differs from that of addresses.
+    for in_form, in_address in {"+": "%20", "*": "%2A", "%7E": "~"}.items():
+        encoded = F.replace(encoded, F.lit(in_form), F.lit(in_address))
+    dated = F.concat(F.lit("?date="), localtime.iso_text(day))
+    return F.concat_ws("&paginationToken=", dated, encoded)
+
+
+def latest_endpoints(requests: DataFrame) -> DataFrame:
+    """The ``endpoint`` that each feed's latest request names."""
+    return requests.groupBy("feed_id").agg(F.max_by("endpoint", "request_id").alias("endpoint"))
+
+
 def date_spine(requests: DataFrame) -> DataFrame:
     """One fetch per backfill request and day, with the address of its first page."""
     backfills = requested_ranges(requests.where(F.col("run_kind") == BACKFILL))

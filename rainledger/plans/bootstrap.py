@@ -44,7 +44,12 @@ def import_tables(
             raise ConstraintError(f"{table.spec.name}: the table is not empty")
     checks = (partial(check_constraints, table.spec, rows) for table, rows in loads)
     run_together(store.spark, *checks)
-    run_together(store.spark, *(partial(table.append, rows) for table, rows in loads))
+    run_together(
+        store.spark,
+        partial(store.readings.append, readings),
+        partial(store.hourly.import_history, hourly),
+        partial(store.stations.append, stations),
+    )
 
 
 def store_inventory(store: Store) -> DataFrame:

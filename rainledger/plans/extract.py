@@ -1,20 +1,19 @@
-"""Fetching feeds and landing the pages of the attempts that succeed."""
+"""Fetching feeds, landing the pages of the attempts that succeed, and logging the others."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.operators.attempts import DEFAULT_RETRIES, FEED_DAY, attempts_made, fetch_failures
 from rainledger.operators.numbering import number_rows
-from rainledger.operators.pages import page_stats
+from rainledger.operators.pages import page_stats, without_copies
 from rainledger.operators.requests import each_day
-from rainledger.sources.feed import DEFAULT_RETRIES, FeedClient, fetch_recorded
+from rainledger.sources.feed import FeedClient
 from rainledger.sources.landing import Landing
+from rainledger.sources.table import Table
 from rainledger.workspace import materialize, staged
 
-_FEED_DAY = ["feed_id", "feed_date"]
-_ATTEMPT = [*_FEED_DAY, "attempt_no"]
-
 
 def extract_range(
     client: FeedClient,
@@ -23,40 +22,49 @@ def extract_range(
     first_day: date,
     last_day: date,
     started_at: datetime,
+    failure_log: Table | None = None,
 ) -> DataFrame:
     """Fetch a range of dates from each ``feed_id`` and ``endpoint``, and report on each date.
 
-    Nothing of a failed attempt lands, and a date that keeps failing does not stop the others: it
-    is reported without a ``pull_id``. Page ids count up from ``started_at`` in microseconds, so
-    they rise from run to run. A pull takes the id of its first page.
+    Nothing of a failed attempt lands, but ``failure_log`` keeps its address, status and answer. A
+    date that keeps failing does not stop the others: it is reported without a ``pull_id``, and
+    with the ``outcome`` of its last attempt. Page ids count up from ``started_at`` in microseconds,
+    so they rise from run to run. A pull takes the id of its first page.
     """
     ranges = feeds.withColumns({"first_day": F.lit(first_day), "last_day": F.lit(last_day)})
-    responses = client.fetch(each_day(ranges, "feed_date"))
-    page = [*_ATTEMPT, "page_no"]
-    with staged(responses.drop("page_id", "pull_id")) as fetched:
+    page = [*FEED_DAY, "attempt_no", "page_no"]
+    with staged(client.fetch(each_day(ranges, "feed_date"))) as fetched:
         serials = number_rows(fetched.select(*page), page, "serial_no")
         page_id = F.unix_micros(F.lit(started_at)) + F.col("serial_no")
         ids = {"page_id": page_id, "pull_id": page_id - F.col("page_no")}
-        return _land_successes(fetched.join(serials, page).withColumns(ids), landing)
+        pages = fetched.join(serials, page).withColumns(ids)
+        attempts = attempts_made(pages, client.retries)
+        if failure_log is not None:
+            failure_log.insert_new(fetch_failures(attempts, pages, feeds))
+        return _land_successes(attempts, pages, landing)
 
 
 def extract_recorded(
     pages: DataFrame, landing: Landing, retries: int = DEFAULT_RETRIES
 ) -> DataFrame:
-    """:func:`extract_range` with recorded pages in place of the feeds. They keep their ids."""
-    with staged(fetch_recorded(pages, retries)) as responses:
-        return _land_successes(responses, landing)
+    """:func:`extract_range` with recorded pages in place of the feeds. They keep their ids.
+
+    A date's pulls answer its successive attempts, and a page counts only if it was asked for with
+    that date and the token of the page before.
+    """
+    return _land_successes(attempts_made(pages, retries), without_copies(pages), landing)
 
 
-def _land_successes(responses: DataFrame, landing: Landing) -> DataFrame:
-    successes = responses.where("completes_pull").select(*_ATTEMPT)
-    landed = responses.join(successes, _ATTEMPT, "left_semi")
+def _land_successes(attempts: DataFrame, pages: DataFrame, landing: Landing) -> DataFrame:
+    landed = pages.join(attempts.where(F.col("reason").isNull()), "pull_id", "left_semi")
     landing.append(landed)
 
-    tried = responses.groupBy(*_FEED_DAY).agg(F.max("attempt_no").alias("attempts"))
+    last = attempts.where(F.col("attempt") == F.col("last_attempt"))
+    outcome = F.coalesce("reason", F.lit("complete")).alias("outcome")
+    tried = last.select(*FEED_DAY, F.col("attempt").alias("attempts"), outcome)
     pulls = (
         page_stats(landed)
-        .groupBy(*_FEED_DAY, "pull_id")
+        .groupBy(*FEED_DAY, "pull_id")
         .agg(F.count("*").alias("pages"), F.sum("reading_count").alias("readings"))
     )
-    return materialize(tried.join(pulls, _FEED_DAY, "left").fillna(0, ["pages", "readings"]))
+    return materialize(tried.join(pulls, FEED_DAY, "left").fillna(0, ["pages", "readings"]))

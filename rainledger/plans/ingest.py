@@ -14,13 +14,14 @@ from rainledger.operators.pages import (
     READING_POSITION,
     STATION_POSITION,
     checked_pages,
+    decoded_page_stats,
     flatten_readings,
     flatten_stations,
 )
 from rainledger.operators.pulls import pull_verdicts
 from rainledger.plans.together import run_together
 from rainledger.sources.store import REJECTED_PULLS, Store
-from rainledger.workspace import staged
+from rainledger.workspace import materialize, staged
 
 PAGE_ORDER = ("feed_date", "page_id")
 
@@ -32,8 +33,12 @@ def add_readings(
 
     Returns the days on which any of the readings falls, new or not.
     """
+    return store.readings.insert_new(_as_stored(readings, run_time), order)
+
+
+def _as_stored(readings: DataFrame, run_time: datetime) -> DataFrame:
     stamped = {"value_mm": whole_mm(F.col("value_mm")), "extraction_ts": F.lit(run_time)}
-    return store.readings.insert_new(readings.withColumns(stamped), order)
+    return readings.withColumns(stamped)
 
 
 def add_stations(
@@ -52,7 +57,7 @@ def ingest_range(
     rejects it, and one bad station rejects its stations. Other pulls are unaffected, and every
     rejection is recorded in ``rejected_pulls``. Bodies are parsed once and never shuffled.
     """
-    with _prepared_load(store, pages, first_day, last_day, run_time) as load:
+    with prepared_load(store, pages, first_day, last_day, run_time) as load:
         run_together(store.spark, load.write_readings, load.write_stations, load.write_rejections)
 
 
@@ -60,12 +65,12 @@ def ingest_stations(
     store: Store, pages: DataFrame, first_day: date, last_day: date, run_time: datetime
 ) -> None:
     """:func:`ingest_range` without the readings, for completing the stations table alone."""
-    with _prepared_load(store, pages, first_day, last_day, run_time) as load:
+    with prepared_load(store, pages, first_day, last_day, run_time) as load:
         run_together(store.spark, load.write_stations, load.write_rejections)
 
 
 @dataclass(frozen=True)
-class _Load:
+class Load:
     """Checked pages, the pulls rejected among them, and the three writes that follow."""
 
     store: Store
@@ -74,25 +79,70 @@ class _Load:
     run_time: datetime
 
     def write_readings(self) -> None:
-        unloadable = self.rejected.where(~F.col("loads_readings"))
-        readings = flatten_readings(self.checked.join(unloadable, "pull_id", "left_anti"))
+        """Add the new readings of the pulls that may be loaded."""
+        readings = flatten_readings(self._loadable_pages())
         add_readings(self.store, readings, PAGE_ORDER + READING_POSITION, self.run_time)
 
     def write_stations(self) -> None:
-        stations = flatten_stations(self.checked.join(self.rejected, "pull_id", "left_anti"))
+        """Add the new stations of the flawless pulls."""
+        stations = flatten_stations(self._flawless_pages())
         add_stations(self.store, stations, PAGE_ORDER + STATION_POSITION, self.run_time)
 
     def write_rejections(self) -> None:
+        """Record the pulls that were refused in whole or in part."""
         self.store.table(REJECTED_PULLS).insert_new(self.rejected)
 
+    def write_and_count(self) -> DataFrame:
+        """Make all three writes, and return the figures of each ``feed_date`` that has pages."""
+        writes = (self._write_counted_readings, self.write_stations, self.write_rejections)
+        offered, added, *_ = run_together(self.store.spark, self._count_offered, *writes)
+        return offered.join(added, "feed_date", "left")
+
+    def unsettled(self, feeds: DataFrame) -> DataFrame:
+        """Each ``feed_id`` of ``feeds`` that has no flawless pull in this load."""
+        settled = self._flawless_pages().select("feed_id").distinct()
+        return feeds.select("feed_id").distinct().join(settled, "feed_id", "left_anti")
+
+    def _unloadable(self) -> DataFrame:
+        return self.rejected.where(~F.col("loads_readings"))
+
+    def _loadable_pages(self) -> DataFrame:
+        return self.checked.join(self._unloadable(), "pull_id", "left_anti")
+
+    def _flawless_pages(self) -> DataFrame:
+        return self.checked.join(self.rejected, "pull_id", "left_anti")
+
+    def _write_counted_readings(self) -> DataFrame:
+        table = self.store.readings
+        readings = _as_stored(flatten_readings(self._loadable_pages()), self.run_time)
+        with (
+            table.new_rows(readings, PAGE_ORDER + READING_POSITION) as (fresh, _),
+            staged(fresh.select(*table.spec.schema.names, "feed_date")) as added,
+        ):
+            counts = added.groupBy("feed_date").agg(F.count("*").alias("new_readings"))
+            actions = (lambda: materialize(counts), lambda: table.append(added))
+            return run_together(self.store.spark, *actions)[0]
+
+    def _count_offered(self) -> DataFrame:
+        by_date = decoded_page_stats(self._loadable_pages()).groupBy("feed_date")
+        loaded = by_date.agg(
+            F.sum("reading_count").alias("readings"),
+            F.sum("station_count").alias("stations"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+        refused = self._unloadable().groupBy("feed_date").agg(F.count("*").alias("rejected_pulls"))
+        return materialize(loaded.join(refused, "feed_date", "full_outer"))
+
 
 @contextmanager
-def _prepared_load(
+def prepared_load(
     store: Store, pages: DataFrame, first_day: date, last_day: date, run_time: datetime
-) -> Iterator[_Load]:
+) -> Iterator[Load]:
+    """The pages of a range of feed dates, parsed and judged, until the block ends."""
     in_range = pages.where(F.col("feed_date").between(first_day, last_day))
     with (
         staged(checked_pages(in_range)) as checked,
         staged(pull_verdicts(checked).where(F.col("reason").isNotNull())) as rejected,
     ):
-        yield _Load(store, checked, rejected, run_time)
+        yield Load(store, checked, rejected, run_time)

@@ -39,7 +39,7 @@ def roll_up_everything(store: Store, run_time: datetime) -> None:
 def rebuild_baseline(store: Store, today: date, run_time: datetime) -> None:
     """Replace the baseline with one over all months before that of ``today``."""
     baseline = monthly_baseline(store.hourly.read(), today)
-    store.baseline.replace(baseline.withColumn("updated_at", F.lit(run_time)), run_time)
+    store.baseline.replace(baseline.withColumn("updated_at", F.lit(run_time)), run_time, today)
 
 
 def refresh_baseline(store: Store, processed_day: date, run_time: datetime) -> bool:

@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 from rainledger.functions.days import Days
 from rainledger.functions.localtime import yesterday_at
 from rainledger.operators.alerts import alert_digest, exceedance_alerts
-from rainledger.plans.ingest import ingest_range
+from rainledger.plans.ingest import prepared_load
 from rainledger.plans.rollup import rebuild_baseline, refresh_baseline, roll_up, roll_up_everything
-from rainledger.sources.store import OUTBOX, Store
+from rainledger.plans.together import run_together
+from rainledger.sources.store import OUTBOX, RUN_LOG, Store
 from rainledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
+class IngestIncomplete(RuntimeError):
+    """Some feeds are not in yet. ``pending_feeds`` has the ``feed_id`` of each."""
+
+    def __init__(self, day: date, pending_feeds: DataFrame):
+        some = ", ".join(str(feed_id) for (feed_id,) in pending_feeds.orderBy("feed_id").take(20))
+        super().__init__(f"{day} waits for {pending_feeds.count()} feed(s), among them {some}")
+        self.pending_feeds = pending_feeds
+
+
 def backfill(
     store: Store, pages: DataFrame, first_day: date, last_day: date, run_time: datetime
 ) -> None:
@@ -25,41 +35,64 @@ def backfill(
     The roll-up starts from the stored readings rather than from those just added, so a retry
     also sums the days that an interrupted attempt had loaded.
     """
-    log.info("ingesting %s to %s", first_day, last_day)
-    ingest_range(store, pages, first_day, last_day, run_time)
-    log.info("rolling up %s to %s", first_day, last_day)
-    roll_up(store, Days.between(first_day, last_day), run_time)
+    figures = _ingest_and_roll_up(store, pages, first_day, last_day, run_time)
+    _record_run(store, "backfill", run_time, figures, n_alerts=None)
 
 
 def check_alerts(store: Store, day: date, baseline_before: datetime | None = None) -> DataFrame:
-    """The alerts for the month of ``day``, from one month of hours and the stored baseline."""
+    """The alerts for the month of ``day``, from one month of hours and the stored baseline.
+
+    The baseline is the latest edition that does not cover that month itself, if possible one dated
+    ``baseline_before``. If no edition fits, a warning is logged and nothing alerts.
+    """
+    if not store.baseline.exists(baseline_before, without=day):
+        baseline_before = None
+        if not store.baseline.exists(without=day):
+            log.warning("no baseline ends before %s, so no station can alert", f"{day:%B %Y}")
     return exceedance_alerts(
         store.hourly.read(Days.month_of(day)),
-        store.baseline.read(baseline_before),
+        store.baseline.read(baseline_before, without=day),
         store.stations.read(),
         day,
     )
 
 
 def post_digest(store: Store, alerts: DataFrame, day: date, escape_html: bool = False) -> None:
-    """Put the message for ``day`` in the outbox, unless there are no alerts or it is there."""
-    digest = alert_digest(alerts, day, escape_html)
-    store.table(OUTBOX).insert_new(digest.withColumn("checked_day", F.lit(day)))
+    """Make ``alerts`` the outbox's message for ``day``. Without alerts it is withdrawn."""
+    outbox = store.table(OUTBOX)
+    message = alert_digest(alerts, day, escape_html).withColumn("checked_day", F.lit(day))
+    is_of_day = F.col("checked_day") == day
+    if outbox.read().where(is_of_day).isEmpty():
+        outbox.append(message)
+    else:
+        outbox.replace(outbox.read().where(~is_of_day).unionByName(message))
 
 
 def daily_run(
-    store: Store, pages: DataFrame, run_time: datetime, escape_html: bool = False
+    store: Store,
+    pages: DataFrame,
+    run_time: datetime,
+    escape_html: bool = False,
+    required_feeds: DataFrame | None = None,
 ) -> DataFrame:
     """Process local yesterday: ingest, roll up, check, post the message, and refresh on a 1st.
 
     Returns the alerts. They are checked against the baseline as it stood before ``run_time``, so
     a retry gives the same answer even if the first attempt got as far as the refresh.
+
+    If any ``feed_id`` of ``required_feeds`` has no flawless pull for the day, the run keeps what it
+    could ingest, does nothing further and raises :class:`IngestIncomplete`.
     """
     day = yesterday_at(run_time)
-    backfill(store, pages, day, day, run_time)
-    log.info("checking the month of %s", day)
+    figures = _ingest_and_roll_up(store, pages, day, day, run_time, required_feeds)
     alerts = materialize(check_alerts(store, day, baseline_before=run_time))
-    post_digest(store, alerts, day, escape_html)
+    n_alerts = alerts.count()
+    log.info("%d station(s) are above their average in the month of %s", n_alerts, day)
+    run_together(
+        store.spark,
+        lambda: post_digest(store, alerts, day, escape_html),
+        lambda: _record_run(store, "daily", run_time, figures, n_alerts),
+    )
     if refresh_baseline(store, day, run_time):
         log.info("rebuilt the baseline")
     return alerts
@@ -70,3 +103,37 @@ def catch_up(store: Store, day: date, run_time: datetime) -> DataFrame:
     roll_up_everything(store, run_time)
     rebuild_baseline(store, day, run_time)
     return check_alerts(store, day)
+
+
+def _ingest_and_roll_up(
+    store: Store,
+    pages: DataFrame,
+    first_day: date,
+    last_day: date,
+    run_time: datetime,
+    required_feeds: DataFrame | None = None,
+) -> DataFrame:
+    """Load and sum a range of days, and return the figures of each, with pages or not."""
+    log.info("ingesting %s to %s", first_day, last_day)
+    with prepared_load(store, pages, first_day, last_day, run_time) as load:
+        figures = load.write_and_count()
+        if required_feeds is not None:
+            pending = materialize(load.unsettled(required_feeds))
+            if not pending.isEmpty():
+                raise IngestIncomplete(last_day, pending)
+    log.info("rolling up %s to %s", first_day, last_day)
+    days = Days.between(first_day, last_day)
+    roll_up(store, days, run_time)
+
+    feed_date = F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("feed_date")
+    dates = store.spark.range(len(days), numPartitions=1).select(feed_date)
+    return dates.join(figures, "feed_date", "left").fillna(0)
+
+
+def _record_run(
+    store: Store, kind: str, run_time: datetime, figures: DataFrame, n_alerts: int | None
+) -> None:
+    """Write a run's figures to the run log. Only a rerun with the same run time replaces them."""
+    alerts = F.lit(n_alerts).cast("long")
+    run = {"run_kind": F.lit(kind), "run_time": F.lit(run_time), "n_alerts": alerts}
+    store.table(RUN_LOG).upsert(figures.withColumns(run))

@@ -7,10 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run Spark actions side by side, wait for all of them and raise the first failure."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run Spark actions side by side to their end. Return their results or raise a failure."""
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
         outcomes = [pool.submit(in_callers_job_group(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

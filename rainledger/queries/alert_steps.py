@@ -92,7 +92,8 @@ def alert_log_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of alerts, or no row if no message would be sent."""
-    return _digest(spark, data_dir).select("n_alerts")
+    counted = april_alerts(spark, data_dir).agg(F.count("*").alias("n_alerts"))
+    return counted.where(F.col("n_alerts") > 0)
 
 
 def alert_string_agg(spark: SparkSession, data_dir: str) -> DataFrame:

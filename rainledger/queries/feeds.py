@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.analytics import feed_health
-from rainledger.operators import pages, pagination, requests
+from rainledger.operators import attempts, pages, pagination, requests
 from rainledger.plans import extract, quarantine
 from rainledger.queries.scenario import trial_store
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.landing import Landing
+from rainledger.sources.store import FETCH_FAILURES
 from rainledger.workspace import new_folder
 
 
@@ -32,7 +33,16 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every recorded feed and date with retries, land the successes and report on each."""
     landing = Landing(new_folder(spark, "landing"))
-    return extract.extract_recorded(Dataset(spark, data_dir).feed_pages, landing)
+    return extract.extract_recorded(Dataset(spark, data_dir).feed_pages, landing).drop("outcome")
+
+
+def fetch_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record each failed attempt to fetch a feed's date, with its address, reason and answer."""
+    data, log = Dataset(spark, data_dir), trial_store(spark, data_dir).table(FETCH_FAILURES)
+    outcomes = attempts.pull_outcomes(data.feed_pages)
+    feeds = requests.latest_endpoints(data.run_requests)
+    log.insert_new(attempts.fetch_failures(outcomes, data.feed_pages, feeds))
+    return log.read()
 
 
 def feed_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +54,7 @@ def landed_pages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pages as JSON, read them back and unnest the sound ones into raw readings."""
     landing = Landing(new_folder(spark, "landing"))
     landing.append(Dataset(spark, data_dir).feed_pages)
-    readings = pages.flatten_readings(pages.sound_pages(pages.distinct_pages(landing.read())))
+    readings = pages.flatten_readings(pages.sound_pages(pages.without_copies(landing.read())))
     return readings.drop("feed_id", "feed_date", "pull_id")
 
 

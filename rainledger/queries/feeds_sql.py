@@ -58,6 +58,35 @@ FEED_EXTRACT = f"""
     FROM outcomes
 """
 
+FETCH_FAILURE_LOG = f"""
+    WITH {PULLS},
+    judged AS (
+        SELECT *, if(row_number() OVER pull = 1, request_token IS NULL,
+                     coalesce(request_token = lag(next_token) OVER pull, false)) AS chains
+        FROM decoded WINDOW pull AS (PARTITION BY pull_id ORDER BY page_id)
+    ),
+    good AS (
+        FROM judged
+        QUALIFY bool_and(chains AND problem IS NULL) OVER (PARTITION BY pull_id ORDER BY page_id)
+    ),
+    progress AS (
+        SELECT pull_id, count(*) AS good_pages, last(next_token ORDER BY page_id) AS next_token
+        FROM good GROUP BY pull_id
+    ),
+    stops AS (
+        SELECT pull_id, problem, http_status, body FROM judged ANTI JOIN good USING (page_id)
+        QUALIFY page_id = min(page_id) OVER (PARTITION BY pull_id) AND chains
+    ),
+    feeds AS (SELECT feed_id, max_by(endpoint, request_id) AS endpoint FROM run_requests GROUP BY 1)
+    SELECT pull_id, feed_id, feed_date,
+           (row_number() OVER (PARTITION BY feed_id, feed_date ORDER BY pull_id))::INT AS attempt,
+           coalesce(good_pages, 0) AS good_pages, endpoint || '?date=' || feed_date AS date_url,
+           next_token, coalesce(problem, 'chain') AS reason, http_status, body AS error_body
+    FROM pulls LEFT JOIN progress USING (pull_id) LEFT JOIN stops USING (pull_id)
+         LEFT JOIN feeds USING (feed_id)
+    QUALIFY NOT complete
+"""
+
 FEED_PAGINATION = f"""
     WITH RECURSIVE {PAGES},
     answers AS (

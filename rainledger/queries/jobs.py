@@ -1,18 +1,24 @@
 """The batch jobs, each run on a store of its own, and the tables that they leave."""
 
+import math
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainledger.analytics.store_health import daily_balance
 from rainledger.functions.days import Days
-from rainledger.plans import bootstrap, deliveries, ingest, rollup, runs
+from rainledger.functions.localtime import local_day
+from rainledger.operators.attempts import DEFAULT_RETRIES
+from rainledger.operators.rollups import daily_sums
+from rainledger.plans import bootstrap, deliveries, ingest, rollup, runs, upkeep
 from rainledger.plans.sql import run_sql
 from rainledger.queries import scenario
 from rainledger.queries.scenario import MANUAL_RUN_TIME, empty_store, scheduled_time, trial_store
 from rainledger.sources.dataset import Dataset
-from rainledger.sources.store import Store
+from rainledger.sources.store import ARCHIVE, OUTBOX, RUN_LOG, Store
+from rainledger.workspace import materialize
 
 HEAVY_HOURS_REPORT = """
     SELECT station_id, station_name, heavy_hours, heavy_mm, :label AS report_label
@@ -54,6 +60,56 @@ def daily_run_month_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_baseline(store)
 
 
+def daily_run_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the daily job for 30 April 2025 until every feed is in, and report on each attempt."""
+    store, day = _store_in_april(spark, data_dir), scenario.LAST_OF_APRIL
+    run_time = scheduled_time(day)
+    pages = Dataset(spark, data_dir).feed_pages.where(F.col("feed_date") == day)
+    in_turn = Window.partitionBy("feed_id").orderBy("pull_id")
+    pulls = materialize(
+        pages.groupBy("feed_id", "pull_id")
+        .agg(F.min("fetched_at").alias("started_at"))
+        .where(F.col("started_at") >= run_time)
+        .withColumn("attempt", F.row_number().over(in_turn))
+    )
+    pending, reports = pulls.select("feed_id"), []
+    for attempt in range(1, DEFAULT_RETRIES + 2):
+        due = pulls.where(F.col("attempt") == attempt).join(pending, "feed_id", "left_semi")
+        fetched = pages.join(due, "pull_id", "left_semi")
+        try:
+            runs.daily_run(store, fetched, run_time, required_feeds=pending)
+        except runs.IngestIncomplete as failure:
+            pending = failure.pending_feeds
+            reports.append(_attempt_report(store, day, attempt, pending.count()))
+        else:
+            reports.append(_attempt_report(store, day, attempt, pending_feeds=0))
+            break
+    return reduce(DataFrame.union, reports)
+
+
+def _attempt_report(store: Store, day: date, attempt: int, pending_feeds: int) -> DataFrame:
+    """One row with the day's rain and message, as the store holds them just now."""
+    message = store.table(OUTBOX).read().where(F.col("checked_day") == day)
+    return materialize(
+        store.hourly.read(Days.between(day, day))
+        .agg(F.coalesce(F.sum("value_mm"), F.lit(0)).alias("hourly_mm"))
+        .select(
+            F.lit(attempt).alias("attempt"),
+            F.lit(pending_feeds).cast("long").alias("pending_feeds"),
+            "hourly_mm",
+            message.select("n_alerts").scalar().alias("n_alerts"),
+        )
+    )
+
+
+def run_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job for 30 April 2025 and then the backfill, and return their run log."""
+    store, pages = _store_in_april(spark, data_dir), Dataset(spark, data_dir).feed_pages
+    runs.daily_run(store, pages, scheduled_time(scenario.LAST_OF_APRIL))
+    runs.backfill(store, pages, *scenario.BACKFILL_RANGE, MANUAL_RUN_TIME)
+    return store.table(RUN_LOG).read().drop("run_time")
+
+
 def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill April and May 2023 and return the hourly table."""
     store, pages = trial_store(spark, data_dir), Dataset(spark, data_dir).feed_pages
@@ -141,6 +197,57 @@ def readings_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.correct_readings(trial_store(spark, data_dir), delivered, MANUAL_RUN_TIME)
 
 
+def readings_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the readings older than 30 days, and account for each station-day's rows and rain."""
+    store = trial_store(spark, data_dir)
+    upkeep.archive_expired(store, MANUAL_RUN_TIME, days_kept=30)
+    kept = store.readings.read().withColumn("is_kept", F.lit(True))
+    archived = store.table(ARCHIVE).read().withColumn("is_kept", F.lit(False))
+    hours = daily_sums(store.hourly.read()).withColumnRenamed("total_mm", "hourly_mm")
+    return (
+        kept.unionByName(archived)
+        .groupBy("station_id", local_day("reading_ts").alias("local_day"))
+        .agg(
+            F.count_if("is_kept").alias("kept"),
+            F.count_if(~F.col("is_kept")).alias("archived"),
+            F.sum("value_mm").alias("reading_mm"),
+        )
+        .join(hours, ["station_id", "local_day"], "left")
+    )
+
+
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings load by load, merge the small files, and take stock of each day."""
+    table = empty_store(spark).readings
+    table.append(_load_by_load(Dataset(spark, data_dir).readings), rebalance=False)
+
+    def file_counts(name: str) -> DataFrame:
+        return table.file_counts().select("local_day", F.col("files").alias(name))
+
+    before = materialize(file_counts("files_before"))
+    upkeep.compact(table)
+    by_day = table.read().groupBy(local_day("reading_ts").alias("local_day"))
+    days = by_day.agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("station_id").alias("station_count"),
+        F.count_distinct(local_day("extraction_ts")).alias("loads"),
+        F.sum("value_mm").alias("total_mm"),
+    )
+    return days.join(before, "local_day").join(file_counts("files_after"), "local_day")
+
+
+def _load_by_load(readings: DataFrame) -> DataFrame:
+    """The same rows, dealt so that those stored on different days share no task."""
+    load = F.unix_date(local_day("extraction_ts"))
+    sizes = dict(readings.groupBy(load).count().collect())
+    if not sizes:
+        return readings
+    tasks = math.ceil(max(sizes.values()) / upkeep.ROWS_PER_FILE)
+    first_task = (F.array_position(F.lit(list(sizes)), load) - 1) * tasks
+    task = first_task + F.pmod(F.xxhash64("station_id", "reading_ts"), F.lit(tasks))
+    return readings.repartitionById(len(sizes) * tasks, task.cast("int"))
+
+
 def parameterized_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's heavy hours in 2024, from SQL text with separately bound values."""
     values = {

@@ -45,6 +45,88 @@ DAILY_RUN_MONTH_TURN = f"""
     {_BASELINE_OF_MAY}
 """
 
+_RETRIED = "FROM page_{0}s JOIN taken USING (pull_id) SEMI JOIN {0}_pulls USING (pull_id)"
+
+DAILY_RUN_RETRY = f"""
+    WITH {PULLS},
+    due AS (
+        SELECT feed_id, pull_id, row_number() OVER (PARTITION BY feed_id ORDER BY pull_id) AS turn
+        FROM feed_pages WHERE feed_date = DATE '2025-04-30' GROUP BY feed_id, pull_id
+        HAVING min(fetched_at) >= TIMESTAMPTZ '2025-05-01 00:15:00+00'
+    ),
+    settled AS (
+        SELECT feed_id,
+               least(min(turn) FILTER (pull_id IN (SELECT pull_id FROM station_pulls)), 5) AS in_at
+        FROM due GROUP BY feed_id
+    ),
+    taken AS (SELECT pull_id, turn FROM due JOIN settled USING (feed_id) WHERE turn <= in_at),
+    {readings_after(_RETRIED.format("reading"), "turn, page_id, group_no, entry_no")},
+    {stations_after(_RETRIED.format("station"), "turn, page_id, entry_no")},
+    {hours_after("all_readings", "= DATE '2025-04-30'")},
+    {month_check("2025-04-01", "all_hours", "all_stations")},
+    attempts AS (
+        SELECT n::INT AS attempt, (SELECT count(*) FROM settled WHERE in_at > n) AS pending_feeds
+        FROM range(1, 5) turns(n) WHERE n <= (SELECT coalesce(max(in_at), 1) FROM settled)
+    )
+    SELECT *,
+           coalesce(if(pending_feeds = 0,
+               (SELECT sum(value_mm) FROM all_hours WHERE {day_of("hour_ts")} = '2025-04-30'),
+               (SELECT sum(value_mm) FROM hourly_totals WHERE {day_of("hour_ts")} = '2025-04-30')
+           ), 0)::BIGINT AS hourly_mm,
+           if(pending_feeds = 0, (SELECT nullif(count(*), 0) FROM alerts), NULL) AS n_alerts
+    FROM attempts
+"""
+
+
+def _figures(kind: str, first_day: str, last_day: str, n_alerts: str) -> str:
+    """A run's rows in the run log, given the tables ``loaded`` and ``inserted``."""
+    of_day = "WHERE feed_date = day"
+    return f"""
+    SELECT '{kind}' AS run_kind, day::DATE AS feed_date,
+           (SELECT count(*) FROM loaded {of_day}) AS readings,
+           (SELECT count(*) FROM page_stations SEMI JOIN reading_pulls USING (pull_id) {of_day})
+               AS stations,
+           (SELECT min(reading_ts) FROM loaded {of_day}) AS first_ts,
+           (SELECT max(reading_ts) FROM loaded {of_day}) AS last_ts,
+           (SELECT count(*) FROM inserted {of_day}) AS new_readings,
+           (SELECT count(*) FROM pulls ANTI JOIN reading_pulls USING (pull_id) {of_day})
+               AS rejected_pulls,
+           ({n_alerts})::BIGINT AS n_alerts
+    FROM generate_series(DATE '{first_day}', DATE '{last_day}', INTERVAL 1 DAY) days(day)"""
+
+
+RUN_FIGURES = f"""
+    WITH {_ingested("2025-04-30", "2025-04-30")},
+    {month_check("2025-04-01", "all_hours", "all_stations")},
+    loaded AS (
+        FROM page_readings SEMI JOIN reading_pulls USING (pull_id)
+        WHERE feed_date = '2025-04-30' OR feed_date BETWEEN '2023-04-01' AND '2023-05-31'
+    ),
+    inserted AS (
+        FROM loaded ANTI JOIN gauge_readings USING (station_id, reading_ts)
+        QUALIFY 1 = row_number() OVER (PARTITION BY station_id, reading_ts
+            ORDER BY feed_date <> '2025-04-30', feed_date, page_id, group_no, entry_no)
+    )
+    {_figures("daily", "2025-04-30", "2025-04-30", "SELECT count(*) FROM alerts")}
+    UNION ALL {_figures("backfill", "2023-04-01", "2023-05-31", "NULL")}
+"""
+
+READINGS_RETENTION = f"""
+    WITH {hours_after("gauge_readings", "< DATE '2025-05-07'")},
+    days AS (
+        SELECT station_id, {day_of("reading_ts")} AS local_day, count(*) AS readings,
+               sum(value_mm)::BIGINT AS reading_mm
+        FROM gauge_readings GROUP BY ALL
+    ),
+    summed AS (
+        SELECT station_id, {day_of("hour_ts")} AS local_day, sum(value_mm)::BIGINT AS hourly_mm
+        FROM all_hours GROUP BY ALL
+    )
+    SELECT station_id, local_day, if(local_day < DATE '2025-05-07', 0, readings) AS kept,
+           readings - kept AS archived, reading_mm, hourly_mm
+    FROM days LEFT JOIN summed USING (station_id, local_day)
+"""
+
 BACKFILL_RUN = f"WITH {_ingested('2023-04-01', '2023-05-31')} FROM all_hours"
 
 BACKFILL_RESTART = f"""

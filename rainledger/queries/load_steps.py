@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.amounts import whole_mm
 from rainledger.operators import pages
+from rainledger.operators.attempts import attempts_made, with_response
 from rainledger.operators.deliveries import ARRIVAL_ORDER, checked_readings, valid_rows
 from rainledger.operators.keyed import first_per_key, new_keys
 from rainledger.operators.numbering import number_rows
 from rainledger.operators.pulls import pull_verdicts
+from rainledger.operators.requests import page_query
 from rainledger.plans import deliveries, rollup
 from rainledger.plans.ingest import PAGE_ORDER
 from rainledger.plans.sql import run_sql
@@ -21,7 +23,6 @@ from rainledger.queries.scenario import (
 )
 from rainledger.schemas import FEED_PAGES
 from rainledger.sources.dataset import Dataset
-from rainledger.sources.feed import fetch_recorded
 from rainledger.sources.store import READINGS
 from rainledger.streaming.ingest import start_page_ingest
 
@@ -34,7 +35,7 @@ WET_READINGS_PER_DAY = """
 
 
 def _sound_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.sound_pages(pages.distinct_pages(Dataset(spark, data_dir).feed_pages))
+    return pages.sound_pages(pages.without_copies(Dataset(spark, data_dir).feed_pages))
 
 
 def _valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +45,28 @@ def _valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first request of every attempt to fetch a feed's date, and the answer that it got."""
-    first = fetch_recorded(Dataset(spark, data_dir).feed_pages).where(F.col("page_no") == 0)
-    return first.select("feed_id", "feed_date", "attempt_no", "request_url", "http_status", "body")
+    recorded = Dataset(spark, data_dir).feed_pages
+    answer = F.when(F.col("opening.request_token").isNull(), F.col("opening.page_id"))
+    return with_response(attempts_made(recorded).withColumn("page_id", answer), recorded).select(
+        "feed_id",
+        "feed_date",
+        F.col("attempt").alias("attempt_no"),
+        page_query("feed_date", F.lit(None)).alias("request_url"),
+        "http_status",
+        "body",
+    )
 
 
 def feed_paginate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request, token included, with which each successful fetch reached its last page."""
-    last = fetch_recorded(Dataset(spark, data_dir).feed_pages).where("completes_pull")
-    return last.select("feed_id", "feed_date", "page_id", "page_no", "request_url")
+    attempts = attempts_made(Dataset(spark, data_dir).feed_pages)
+    return attempts.where(F.col("reason").isNull()).select(
+        "feed_id",
+        "feed_date",
+        "last_good.page_id",
+        (F.col("good_pages") - 1).alias("page_no"),
+        page_query("feed_date", F.col("last_good.request_token")).alias("request_url"),
+    )
 
 
 def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,3 +131,29 @@ REJECTED_PULLS = record(
 )
 
 REJECTED_BATCHES = record(table_name=StringType(), batch_id=LongType(), bad_rows=LongType())
+
+FETCH_FAILURES = record(
+    pull_id=LongType(),
+    feed_id=LongType(),
+    feed_date=DateType(),
+    attempt=IntegerType(),
+    good_pages=LongType(),
+    date_url=StringType(),
+    next_token=StringType(),
+    reason=StringType(),
+    http_status=IntegerType(),
+    error_body=StringType(),
+)
+
+RUN_LOG = record(
+    run_kind=StringType(),
+    run_time=TimestampType(),
+    feed_date=DateType(),
+    readings=LongType(),
+    stations=LongType(),
+    first_ts=TimestampType(),
+    last_ts=TimestampType(),
+    new_readings=LongType(),
+    rejected_pulls=LongType(),
+    n_alerts=LongType(),
+)

@@ -1,43 +1,36 @@
 """Fetching paginated feeds on the executors.
 
 Spark deals out the (feed, date) pairs. The pages of one pair are fetched in turn, because each
-request carries the token of the page before. The same loop runs against live endpoints and
-against recorded responses.
+request carries the token of the page before.
 """
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http.client import HTTPException
-from itertools import batched, chain, count, groupby, islice
-from operator import itemgetter
-from typing import Protocol
+from itertools import batched
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from rainledger import schemas
 from rainledger.functions.json_text import load_object
-from rainledger.operators.pages import HTTP_OK, distinct_pages
-from rainledger.workspace import materialize
+from rainledger.operators.attempts import DEFAULT_RETRIES, FEED_DAY
+from rainledger.operators.pages import HTTP_OK
 
-DEFAULT_RETRIES = 3
 TIMEOUT_SECONDS = 60
 
-# Every response of every attempt. ``completes_pull`` marks the last page of a successful one.
+# Every response of every attempt, as yet without ids.
 RESPONSES = schemas.extended(
-    schemas.FEED_PAGES,
+    StructType([field for field in schemas.FEED_PAGES if field.name not in ("page_id", "pull_id")]),
     attempt_no=IntegerType(),
     page_no=LongType(),
-    request_url=StringType(),
-    completes_pull=BooleanType(),
 )
 
 _PAGES_PER_BATCH = 128
@@ -64,94 +57,15 @@ def page_url(endpoint: str, day: date, token: str | None) -> str:
     return f"{endpoint}?{urlencode(query, quote_via=quote)}"
 
 
-class _Attempt(Protocol):
-    """The feed's side of one attempt to fetch a date."""
-
-    def answer(self, url: str) -> dict | None:
-        """The response to a request, or ``None`` if the attempt cannot go on."""
-
-    def is_exhausted(self) -> bool:
-        """Whether the feed has nothing more to send."""
-
-
-class _LiveAttempt:
-    def __init__(self, get: HttpGet):
-        self._get = get
-        self._asked: set[str] = set()
-
-    def answer(self, url: str) -> dict | None:
-        # A token that comes back would have a live feed page forever.
-        if url in self._asked:
-            return None
-        self._asked.add(url)
-        status, body = self._get(url)
-        return {"http_status": status, "body": body, "fetched_at": datetime.now(UTC)}
-
-    def is_exhausted(self) -> bool:
-        return True
-
-
-class _RecordedAttempt:
-    def __init__(self, pages: Iterator[dict]):
-        self._pages = pages
-
-    def answer(self, url: str) -> dict | None:
-        page = next(self._pages, None)
-        was_asked_for = page and page_url("", page["feed_date"], page["request_token"]) == url
-        return page if was_asked_for else None
-
-    def is_exhausted(self) -> bool:
-        return next(self._pages, None) is None
-
-
-def _payload(response: dict) -> dict | None:
+def sound_payload(status: int | None, body: str | None) -> dict | None:
     """The ``data`` object of a sound response, and ``None`` for a bad one."""
-    if response["http_status"] == HTTP_OK:
-        match load_object(response["body"]):
+    if status == HTTP_OK:
+        match load_object(body):
             case {"data": {"readings": list(), "stations": list()} as data}:
                 return data
     return None
 
 
-def _follow_tokens(attempt: _Attempt, endpoint: str, day: date) -> Iterator[dict]:
-    """One row per request of an attempt, until a last page or the first failure."""
-    token = None
-    for page_no in count():
-        url = page_url(endpoint, day, token)
-        response = attempt.answer(url) or {"http_status": None}
-        data = _payload(response)
-        next_token = data and data.get("paginationToken")
-        done = data is not None and next_token is None and attempt.is_exhausted()
-        request = {"page_no": page_no, "request_url": url, "request_token": token}
-        yield response | request | {"completes_pull": done}
-        if next_token is None:
-            return
-        token = str(next_token)
-
-
-def _fetch_day(
-    feed_id: int, endpoint: str, day: date, attempts: Iterable[_Attempt], retries: int
-) -> Iterator[dict]:
-    """The rows of successive attempts, up to the first that succeeds."""
-    for attempt_no, attempt in enumerate(islice(attempts, 1 + retries), start=1):
-        for row in _follow_tokens(attempt, endpoint, day):
-            yield row | {"feed_id": feed_id, "feed_date": day, "attempt_no": attempt_no}
-            if row["completes_pull"]:
-                return
-
-
-def _map_rows(rows: DataFrame, fetch: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
-    """Stream each partition through ``fetch``, holding only a few pages at a time."""
-    schema = to_arrow_schema(RESPONSES)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        responses = fetch(chain.from_iterable(batch.to_pylist() for batch in batches))
-        for some in batched(responses, _PAGES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), schema)
-
-    return rows.mapInArrow(run, RESPONSES)
-
-
 @dataclass(frozen=True)
 class FeedClient:
     """Calls live feeds with at most ``connections`` open requests, pausing before each retry."""
@@ -166,43 +80,35 @@ class FeedClient:
 
         The feeds are called whenever the result is computed, so write it out once before use.
         """
-        days = fetches.dropDuplicates(["feed_id", "feed_date"])
-        dealt_out = days.select("feed_id", "endpoint", "feed_date").repartition(self.connections)
-        return _map_rows(dealt_out, self._fetch_days)
-
-    def _fetch_days(self, rows: Iterator[dict]) -> Iterator[dict]:
-        for feed_id, endpoint, day in map(dict.values, rows):
-            yield from _fetch_day(feed_id, endpoint, day, self._attempts(), self.retries)
-
-    def _attempts(self) -> Iterator[_Attempt]:
-        while True:
-            yield _LiveAttempt(self.get)
-            time.sleep(self.pause_seconds)
-
-
-def fetch_recorded(pages: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
-    """Fetch every feed and date of recorded ``pages``, with no network.
-
-    A date's pulls, in ``pull_id`` order, answer its successive attempts. A pull answers only the
-    requests that were recorded, in the recorded order.
-    """
-
-    def fetch(rows: Iterator[dict]) -> Iterator[dict]:
-        for (feed_id, day), recorded in groupby(rows, itemgetter("feed_id", "feed_date")):
-            pulls = groupby(recorded, itemgetter("pull_id"))
-            attempts = (_RecordedAttempt(pull) for _, pull in pulls)
-            yield from _fetch_day(feed_id, "", day, attempts, retries)
-
-    attempt_no = F.row_number().over(Window.partitionBy("feed_id", "feed_date").orderBy("pull_id"))
-    reachable = (
-        pages.select("feed_id", "feed_date", "pull_id")
-        .distinct()
-        .withColumn("attempt_no", attempt_no)
-        .where(F.col("attempt_no") <= 1 + retries)
-    )
-    in_order = (
-        distinct_pages(pages.join(materialize(reachable), "pull_id", "left_semi"))
-        .repartition("feed_id", "feed_date")
-        .sortWithinPartitions("feed_id", "feed_date", "pull_id", "page_id")
-    )
-    return _map_rows(in_order, fetch)
+        days = fetches.dropDuplicates(FEED_DAY).select(*FEED_DAY, "endpoint")
+        return days.repartition(self.connections).mapInArrow(self._fetch_days, RESPONSES)
+
+    def _fetch_days(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        days = (day for batch in batches for day in batch.to_pylist())
+        responses = (response for day in days for response in self._fetch_day(day))
+        for some in batched(responses, _PAGES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), to_arrow_schema(RESPONSES))
+
+    def _fetch_day(self, day: dict) -> Iterator[dict]:
+        """The responses of successive attempts, up to the first that succeeds."""
+        for attempt_no in range(1, self.retries + 2):
+            if attempt_no > 1:
+                time.sleep(self.pause_seconds)
+            if (yield from self._follow_tokens(day | {"attempt_no": attempt_no})):
+                return
+
+    def _follow_tokens(self, attempt: dict) -> Generator[dict, None, bool]:
+        """Yield the responses of one attempt, and return whether they reached a last page."""
+        token, sent = None, set()
+        # A token that comes back would have a feed page forever.
+        while token not in sent:
+            status, body = self.get(page_url(attempt["endpoint"], attempt["feed_date"], token))
+            request = {"page_no": len(sent), "request_token": token}
+            answer = {"http_status": status, "body": body, "fetched_at": datetime.now(UTC)}
+            yield attempt | request | answer
+            sent.add(token)
+            data = sound_payload(status, body)
+            if data is None or data.get("paginationToken") is None:
+                return data is not None
+            token = str(data["paginationToken"])
+        return False

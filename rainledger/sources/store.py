@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -11,18 +12,21 @@ from rainledger.folders import Folder
 from rainledger.sources.dataset import Dataset
 from rainledger.sources.table import DatedTable, Table, TableSpec, declare
 
-# Readings arrive and are rolled up by the day. Hourly totals are far fewer and are read by month.
+# Readings arrive and are rolled up by the day, so that is what a job reads and rewrites.
 READINGS = TableSpec(
     "gauge_readings", schemas.GAUGE_READINGS, ("station_id", "reading_ts"), "reading_ts", "day"
 )
+ARCHIVE = replace(READINGS, name="readings_archive")
 HOURLY = TableSpec(
-    "hourly_totals", schemas.HOURLY_TOTALS, ("station_id", "hour_ts"), "hour_ts", "month"
+    "hourly_totals", schemas.HOURLY_TOTALS, ("station_id", "hour_ts"), "hour_ts", "day"
 )
 STATIONS = TableSpec("stations", schemas.STATIONS, ("station_id",))
 BASELINE = TableSpec("monthly_baseline", schemas.BASELINE, ("station_id", "month_no"))
 OUTBOX = TableSpec("outbox", schemas.OUTBOX, ("checked_day",))
+RUN_LOG = TableSpec("run_log", schemas.RUN_LOG, ("run_kind", "run_time", "feed_date"))
 
 # Whatever a job refuses is recorded in one of these, so that no input vanishes silently.
+FETCH_FAILURES = TableSpec("fetch_failures", schemas.FETCH_FAILURES, ("pull_id",))
 REJECTED_PULLS = TableSpec("rejected_pulls", schemas.REJECTED_PULLS, ("pull_id",))
 REJECTED_BATCHES = TableSpec(
     "rejected_batches", schemas.REJECTED_BATCHES, ("table_name", "batch_id")

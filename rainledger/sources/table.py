@@ -7,9 +7,10 @@ are idempotent, so the remedy for any failure is to run the job again.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from rainledger.folders import Folder
 from rainledger.functions.days import Days, day_number
-from rainledger.functions.localtime import local_day, month_start
+from rainledger.functions.localtime import local_day, month_start, today_at
 from rainledger.operators.keyed import Footprint, first_per_key, incoming, new_keys, upserted
 
 _SCHEMA_NOTE = "_schema"
@@ -28,6 +29,7 @@ _PERIOD = "period_start"
 _EXTENT = "extent"
 _FULL = "full"
 _ADDED = "added"
+_HISTORY = "history"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,8 @@ class TableSpec:
 def declare(parent: Folder, spec: TableSpec) -> Folder:
     """Create an empty table that records its schema, or check the schema of an existing one."""
     folder, declared = parent / spec.name, spec.schema.simpleString()
+    if spec.instant:
+        declared += f" by {spec.period}"
     found = folder.read_note(_SCHEMA_NOTE)
     if found is None:
         folder.write_note(_SCHEMA_NOTE, declared)
@@ -62,7 +66,8 @@ class Table:
     A table can start from a ``snapshot``: existing rows that are read in place, never copied in
     full and never changed. Rows appended on top of it lie under ``extent=added``. Once an upsert
     has rewritten a period, all of that period's rows lie under ``extent=full``. A table without a
-    snapshot has only full periods.
+    snapshot has only full periods. Imported history lies by month under ``extent=history`` and is
+    treated like a snapshot, so that years of it do not make a file for every day.
     """
 
     def __init__(self, parent: Folder, spec: TableSpec, snapshot: DataFrame | None = None):
@@ -79,15 +84,45 @@ class Table:
         if days is not None:
             wanted = self._whole_periods(days).numbers
             current = {start: folder for start, folder in current.items() if start in wanted}
-        rows = _read(self.folder.spark, self.spec.schema, current.values())
-        if self._snapshot is not None:
-            inherited = self._snapshot.where(self._is_in_snapshot_period(days))
-            rows = rows.unionByName(inherited)
+        rows = self._stored_rows(current.values())
+        if (inherited := self._inherited(days)) is not None:
+            rows = rows.unionByName(inherited.where(self._is_in_snapshot_period(days)))
         return rows if days is None else rows.where(days.hold_instant(self.spec.instant))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
-        self._write(rows, F.when(self._is_in_snapshot_period(), _ADDED).otherwise(_FULL), "append")
+    def file_counts(self) -> DataFrame:
+        """The ``rows`` that jobs have written for each ``local_day``, and in how many ``files``."""
+        rows = self._stored_rows((self._periods(_ADDED) | self._periods(_FULL)).values())
+        day = local_day(self.spec.instant).alias("local_day")
+        by_day = rows.select(day, F.input_file_name().alias("file")).groupBy("local_day")
+        return by_day.agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+
+    def import_history(self, rows: DataFrame) -> None:
+        """Add the new keys of a time series in bulk: by month, unless a job has written to it."""
+        if self._periods(_ADDED) or self._periods(_FULL):
+            self.insert_new(rows)
+            return
+        month = month_start(local_day(self.spec.instant))
+        placed = self._placed(new_keys(rows, self.read(), self.spec.key), F.lit(_HISTORY))
+        self._save(placed.withColumn(_PERIOD, month).hint("rebalance", _PERIOD), "append")
+
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows whose keys are known to be new, by default in as few files as suit each day."""
+        extent = F.when(self._is_in_snapshot_period(), _ADDED).otherwise(_FULL)
+        self._save(self._placed(self._rebalanced(rows) if rebalance else rows, extent), "append")
+
+    @contextmanager
+    def new_rows(
+        self, rows: DataFrame, order: Sequence[str] = ()
+    ) -> Iterator[tuple[DataFrame, Days | None]]:
+        """What :meth:`insert_new` would append and return, for use until the block ends."""
+        key = self.spec.key
+        winners = first_per_key(rows, key, order) if order else rows.dropDuplicates(list(key))
+        if not self.spec.instant:
+            yield new_keys(winners, self.read(), key), None
+            return
+        with Footprint.of(rows, self.spec.instant) as footprint:
+            stored_rows = footprint.narrow(self.read(footprint.days))
+            yield new_keys(winners, stored_rows, key), footprint.days
 
     def insert_new(self, rows: DataFrame, order: Sequence[str] = ()) -> Days | None:
         """Add the first row in ``order`` of every key that is not stored. Stored rows win.
@@ -95,14 +130,35 @@ class Table:
         Without an order, rows that share a key must be copies. A time series returns the days on
         which any of ``rows`` falls, new or not.
         """
-        key = self.spec.key
-        winners = first_per_key(rows, key, order) if order else rows.dropDuplicates(list(key))
+        with self.new_rows(rows, order) as (fresh, days):
+            self.append(fresh)
+            return days
+
+    def replace(self, rows: DataFrame, days: Days | None = None) -> None:
+        """Make ``rows`` the whole table, or all that one partitioned by day has on ``days``.
+
+        Each partition of ``rows`` writes its own files. Spark overwrites only the folders that get
+        a row, so one that is to be empty gets a row of nulls, which readers skip.
+        """
+        blank = _row_of_nulls(self.folder.spark, self.spec.schema)
+        contents = self._placed(rows, F.lit(_FULL))
         if not self.spec.instant:
-            self.append(new_keys(winners, self.read(), key))
-            return None
-        with Footprint.of(rows, self.spec.instant) as footprint:
-            self.append(new_keys(winners, footprint.narrow(self.read(footprint.days)), key))
-            return footprint.days
+            self._save(contents.unionByName(blank.withColumn(_EXTENT, F.lit(_FULL))), "overwrite")
+            return
+        filled = Days.touched_by(rows, self.spec.instant)
+        if self.spec.period != "day" or days is None or filled - days:
+            raise ValueError(f"{self.spec.name} can only be replaced in whole, stated days")
+        superseded = days.numbers & set(self._periods(_ADDED))
+        emptied = {_FULL: (days - filled).numbers, _ADDED: superseded}
+
+        def blanks(extent: str) -> DataFrame:
+            numbers = F.lit(sorted(emptied[extent])).cast("array<int>")
+            periods = F.explode(F.transform(numbers, F.date_from_unix_date))
+            return blank.withColumn(_EXTENT, F.lit(extent)).withColumn(_PERIOD, periods)
+
+        self._save(contents.unionByName(blanks(_FULL)), "overwrite")
+        if superseded:
+            self._save(blanks(_ADDED), "overwrite")
 
     def upsert(
         self,
@@ -127,7 +183,22 @@ class Table:
         # The other days of a rewritten month are carried over without entering the join.
         if days and (other_days := self._whole_periods(days) - days):
             contents = contents.unionByName(self.read(other_days))
-        self._write(contents, F.lit(_FULL), "overwrite")
+        self._save(self._placed(self._rebalanced(contents), F.lit(_FULL)), "overwrite")
+
+    def _stored_rows(self, folders: Collection[Folder]) -> DataFrame:
+        rows = _read(self.folder.spark, self.spec.schema, folders)
+        return rows.where(F.col(self.spec.key[0]).isNotNull())
+
+    def _inherited(self, days: Days | None) -> DataFrame | None:
+        """The snapshot and the imported history of the months of ``days``, if there is either."""
+        months = self._periods(_HISTORY)
+        if days is not None:
+            wanted = days.whole_months().numbers
+            months = {start: folder for start, folder in months.items() if start in wanted}
+        if not months:
+            return self._snapshot
+        history = self._stored_rows(months.values())
+        return history if self._snapshot is None else history.unionByName(self._snapshot)
 
     def _whole_periods(self, days: Days) -> Days:
         return days.whole_months() if self.spec.period == "month" else days
@@ -142,7 +213,7 @@ class Table:
 
     def _is_in_snapshot_period(self, among: Days | None = None) -> Column:
         """Whether the snapshot still counts for a row's period, given that it is ``among`` days."""
-        if self._snapshot is None:
+        if self._snapshot is None and not self._periods(_HISTORY):
             return F.lit(False)
         full = self._periods(_FULL)
         if not self.spec.instant:
@@ -152,17 +223,25 @@ class Table:
             return ~rewritten.hold_instant(self.spec.instant)
         return (among - rewritten).hold_instant(self.spec.instant)
 
-    def _write(self, rows: DataFrame, extent: Column, mode: str) -> None:
-        typed = rows.select(*self.spec.schema.names).to(self.spec.schema)
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small day one file and splits a large one over many tasks."""
+        if not self.spec.instant:
+            return rows
+        dated = rows.select(*self.spec.schema.names, local_day(self.spec.instant).alias("_day"))
+        return dated.hint("rebalance", "_day")
+
+    def _placed(self, rows: DataFrame, extent: Column) -> DataFrame:
+        """The table's columns, and those that name each row's folder."""
         partitions = {_EXTENT: extent}
         if self.spec.instant:
             day = local_day(self.spec.instant)
             partitions[_PERIOD] = month_start(day) if self.spec.period == "month" else day
-            # Rebalancing gives a small day one file and splits a large one over many tasks.
-            typed = typed.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
+        return rows.select(*self.spec.schema.names).to(self.spec.schema).withColumns(partitions)
+
+    def _save(self, placed: DataFrame, mode: str) -> None:
+        partitions = [_EXTENT, _PERIOD] if self.spec.instant else [_EXTENT]
         (
-            typed.withColumns(partitions)
-            .sortWithinPartitions(*partitions, *self.spec.key)
+            placed.sortWithinPartitions(*partitions, *self.spec.key)
             .write.partitionBy(*partitions)
             .option("partitionOverwriteMode", "dynamic")
             # A staging folder of its own keeps this job from committing a killed job's files too.
@@ -182,26 +261,35 @@ class DatedTable:
         self.spec = spec
         self.folder = parent / spec.name
 
-    def replace(self, rows: DataFrame, run_time: datetime) -> None:
-        """Publish ``rows`` as the edition of ``run_time``."""
+    def replace(self, rows: DataFrame, run_time: datetime, as_of: date | None = None) -> None:
+        """Publish ``rows`` as the edition of ``run_time``.
+
+        It is recorded to cover the months before that of ``as_of``, by default the day of the run.
+        """
         serial = len(self.folder.partition_values(_EDITION))
         edition = self.folder / f"{_EDITION}={_sortable(run_time)}-{serial:06}"
         rows.select(*self.spec.schema.names).write.parquet(edition.path)
-        edition.write_note(_COMPLETE_NOTE, "")
+        edition.write_note(_COMPLETE_NOTE, (as_of or today_at(run_time)).replace(day=1).isoformat())
+
+    def exists(self, before: datetime | None = None, without: date | None = None) -> bool:
+        """Whether :meth:`read` finds an edition."""
+        return self._latest(before, without) is not None
 
-    def exists(self) -> bool:
-        """Whether any edition has been published."""
-        return self._latest() is not None
+    def read(self, before: datetime | None = None, without: date | None = None) -> DataFrame:
+        """The latest edition, or no rows if there is none.
 
-    def read(self, before: datetime | None = None) -> DataFrame:
-        """The latest edition, or the latest one dated ``before`` a time. Empty if there is none."""
-        edition = self._latest(before)
+        It can be required to be dated ``before`` a time, and to end ``without`` covering a day.
+        """
+        edition = self._latest(before, without)
         return _read(self.folder.spark, self.spec.schema, [edition] if edition else [])
 
-    def _latest(self, before: datetime | None = None) -> Folder | None:
+    def _latest(self, before: datetime | None, without: date | None) -> Folder | None:
         for name in sorted(self.folder.partition_values(_EDITION), reverse=True):
             edition = self.folder / f"{_EDITION}={name}"
-            if (before is None or name < _sortable(before)) and (edition / _COMPLETE_NOTE).exists():
+            end = edition.read_note(_COMPLETE_NOTE)
+            if end is None or (before is not None and name >= _sortable(before)):
+                continue
+            if without is None or end <= without.isoformat():
                 return edition
         return None
 
@@ -209,7 +297,12 @@ class DatedTable:
 def _read(spark: SparkSession, schema: StructType, folders: Collection[Folder]) -> DataFrame:
     if folders:
         return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return _row_of_nulls(spark, schema).limit(0)
+
+
+def _row_of_nulls(spark: SparkSession, schema: StructType) -> DataFrame:
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def _sortable(instant: datetime) -> str:

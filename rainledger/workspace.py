@@ -47,6 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new path in the shared folder. What is written there is removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, path = folder.hadoop()
+        file_system.delete(path, True)
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them until the block ends.
@@ -54,9 +65,5 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     A streaming job passes its own ``spark`` to read them back, because the session of a
     micro-batch may have adaptive execution turned off.
     """
-    folder = new_folder(spark or rows.sparkSession, "scratch")
-    try:
+    with scratch_folder(spark or rows.sparkSession) as folder:
         yield write_table(rows, folder)
-    finally:
-        file_system, path = folder.hadoop()
-        file_system.delete(path, True)

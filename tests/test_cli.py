@@ -2,14 +2,16 @@
 
 from datetime import date
 from decimal import Decimal
+from urllib.response import addinfourl
 
 import pytest
 
 from rainledger.cli import main
 from rainledger.folders import Folder
 from rainledger.queries.catalog import all_queries
+from rainledger.sources import feed
 from rainledger.sources.landing import Landing
-from rainledger.sources.store import Store
+from rainledger.sources.store import FETCH_FAILURES, OUTBOX, Store
 from tests.rows import body, collected, listed, page, pages
 
 
@@ -53,6 +55,35 @@ def test_a_feed_that_cannot_be_fetched_fails_the_command_last(spark, folders, tm
     assert Store(spark, folders[0]).hourly.read().count() == 1
 
 
+def test_a_daily_run_waits_for_its_feeds_and_completes_on_a_retry(
+    spark, folders, tmp_path, capsys, monkeypatch
+):
+    # A local file stands in for a made-up feed, which is down until the file exists.
+    answer, feeds = tmp_path / "answer.json", tmp_path / "feeds.csv"
+    monkeypatch.setattr(
+        feed, "urlopen", lambda url, timeout: addinfourl(answer.open("rb"), {}, url, 200)
+    )
+    feeds.write_text("feed_id,endpoint\n9,https://feed.invalid\n")
+    main(["backfill", *folders, "2024-5-1", "2024-5-31"])
+    main(["baseline", folders[0], "--run-time", "2025-04-02T00:15Z"])
+    daily = ["daily", *folders, "--run-time", "2025-05-02T00:15Z", "--feeds", str(feeds)]
+    store = Store(spark, folders[0])
+
+    assert main([*daily, "--retry-pause", "0"]) == 1
+    assert "feed 9 failed for 2025-05-01 (status)" in capsys.readouterr().err
+    failures = collected(store.table(FETCH_FAILURES).read(), "attempt", "date_url")
+    assert failures == [(n, "https://feed.invalid?date=2025-05-01") for n in (1, 2, 3, 4)]
+    assert (store.readings.read().count(), store.hourly.read().count()) == (2, 1)
+    assert store.table(OUTBOX).read().isEmpty()
+    assert collected(store.baseline.read(), "updated_at")[0][0].month == 4
+
+    answer.write_text(body({"2025-05-01T11:00:00": {"A": 2}}))
+    assert main(daily) == 0
+    (message,) = store.table(OUTBOX).read().collect()
+    assert "Cumulative Rainfall: 7mm" in message.body_text
+    assert collected(store.baseline.read(), "updated_at")[0][0].month == 5
+
+
 def test_ready_made_queries_are_listed_and_run(spark, sample_dir, capsys):
     main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

@@ -10,7 +10,7 @@ from rainledger.functions.days import Days
 from rainledger.operators.alerts import alert_digest, ranked_alerts
 from rainledger.plans.rollup import rebuild_baseline, refresh_baseline
 from rainledger.plans.runs import backfill, check_alerts, daily_run
-from rainledger.sources.store import OUTBOX, REJECTED_PULLS, Store
+from rainledger.sources.store import OUTBOX, REJECTED_PULLS, RUN_LOG, Store
 from rainledger.sources.table import DatedTable, Table
 from tests.failures import interrupted
 from tests.rows import MAY_DAY, body, collected, frame, hours, in_order, listed, local, page, pages
@@ -132,9 +132,9 @@ def test_the_message_reaches_the_outbox(finished):
 def test_a_run_that_fails_after_every_step_ends_like_an_undisturbed_one(spark, tmp_path, finished):
     store, landed = store_with_history(spark, tmp_path), pages(spark, PAGES)
     for step in [
-        (Table, "insert_new", "gauge_readings"),
+        (Table, "append", "gauge_readings"),
         (Table, "upsert", "hourly_totals"),
-        (Table, "insert_new", "outbox"),
+        (Table, "append", "outbox"),
         (DatedTable, "replace", "monthly_baseline"),
     ]:
         with interrupted(*step, after_write=True):
@@ -143,6 +143,36 @@ def test_a_run_that_fails_after_every_step_ends_like_an_undisturbed_one(spark, t
     assert contents(store) == contents(finished)
 
 
+def test_the_run_records_its_figures(finished):
+    span = (local("2025-05-01 00:00"), local("2025-05-01 23:55"))
+    figures = ("daily", RUN_TIME, MAY_DAY, 10, 5, *span, 9, 0, 2)
+    assert collected(finished.table(RUN_LOG).read()) == [figures]
+
+
+def test_a_rerun_replaces_the_message_and_then_withdraws_it(spark, tmp_path):
+    store = store_with_history(spark, tmp_path)
+
+    def alerts_in_outbox_after(pull_id, values):
+        pulled = page(pull_id, body({f"2025-05-01T09:0{pull_id}:00": values}, listing), pull_id)
+        daily_run(store, pages(spark, [pulled]), RUN_TIME)
+        return collected(store.table(OUTBOX).read(), "n_alerts")
+
+    listing = [listed("S001", "Alpha Road"), listed("S002", "Birch Park")]
+    assert alerts_in_outbox_after(1, {"S001": 20}) == [(1,)]
+    assert alerts_in_outbox_after(2, {"S002": 20}) == [(2,)]
+    assert alerts_in_outbox_after(3, {"S001": -99, "S002": -99}) == []
+
+
+def test_a_missed_day_uses_a_later_baseline_unless_that_covers_its_month(spark, store, caplog):
+    store.hourly.append(hours(spark, HISTORY))
+    backfill(store, pages(spark, PAGES), MAY_DAY, MAY_DAY, RUN_TIME)
+    rebuild_baseline(store, date(2025, 6, 2), RUN_TIME + timedelta(days=31))
+    assert check_alerts(store, MAY_DAY, baseline_before=RUN_TIME).isEmpty()
+    assert "no baseline ends before May 2025" in caplog.text
+    rebuild_baseline(store, date(2025, 5, 20), RUN_TIME + timedelta(days=18))
+    assert collected(check_alerts(store, MAY_DAY, baseline_before=RUN_TIME)) == ALERTS
+
+
 def test_a_backfill_neither_alerts_nor_builds_a_baseline(spark, store):
     store.hourly.append(hours(spark, HISTORY))
     backfill(store, pages(spark, PAGES), MAY_DAY, MAY_DAY, RUN_TIME)

@@ -16,4 +16,5 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
 
     with ThreadPoolExecutor(4) as pool:
         sizes = dict(zip(queries, pool.map(size, queries.values()), strict=True))
-    assert sizes == dict.fromkeys(queries, 0)
+    # Runs and their attempts are recorded even if there is nothing to load.
+    assert sizes == dict.fromkeys(queries, 0) | {"daily_run_retry": 1, "run_figures": 1 + 61}

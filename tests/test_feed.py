@@ -9,7 +9,7 @@ import pytest
 
 from rainledger import schemas
 from rainledger.folders import Folder
-from rainledger.operators.pages import checked_pages
+from rainledger.operators.pages import checked_pages, decode_pages
 from rainledger.operators.pagination import follow_chains
 from rainledger.operators.pulls import pull_verdicts
 from rainledger.plans.extract import extract_range, extract_recorded
@@ -75,6 +75,18 @@ def test_recorded_pages_land_unchanged_and_only_from_the_first_good_pull(spark,
     assert collected(landing.read()) == [good]
 
 
+def test_the_client_and_the_loader_agree_on_which_bodies_are_sound(spark):
+    good = '{"data":{"stations":[],"readings":[]}}'
+    sound = [good, f" {good}\n", good[:-1] + ',"extra":' + "[" * 1100 + "]" * 1100 + "}"]
+    # These are corrupted on purpose.
+    bad = [f'{good}],"x":[1', f"{good}]}}", f"{good},{good}", f"{good},"]
+    bad += [f"[{good}]", good[:-1], ""]
+    recorded = pages(spark, [page(n, text) for n, text in enumerate(sound + bad)])
+    problems = [problem for _, problem in collected(decode_pages(recorded), "page_id", "problem")]
+    assert problems == [None] * len(sound) + ["json"] * len(bad)
+    assert [text for text in sound + bad if feed.sound_payload(200, text)] == sound
+
+
 def test_a_very_long_body_survives_landing(spark, landing):
     text = body() + " " * 21_000_000
     landing.append(pages(spark, [page(1, text)]))

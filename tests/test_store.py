@@ -61,6 +61,18 @@ def test_a_roll_up_replaces_values_and_keeps_everything_else(filled):
         assert collected(Store(filled.spark, filled.folder.path).hourly.read()) == expected
 
 
+def test_a_roll_up_of_one_day_leaves_the_files_of_other_days_alone(spark, store, tmp_path):
+    store.hourly.import_history(rows.hours(spark, HOURS))
+    store.hourly.upsert(rows.hours(spark, [("A", "2025-05-21 00:00", 4)]))
+    store.readings.append(rows.readings(spark, READINGS))
+    before = set(tmp_path.rglob("*.parquet"))
+    roll_up(store, FIRST_OF_MAY, RUN_TIME)
+    (written,) = set(tmp_path.rglob("*.parquet")) ^ before
+    assert written.parent.name == "period_start=2025-05-01"
+    hours = [HOURS[0], ("A", "2025-05-01 00:00", 3), *HOURS[2:], ("A", "2025-05-21 00:00", 4)]
+    assert collected(store.hourly.read()) == sorted(stamped(hours))
+
+
 def test_appends_and_rewrites_of_one_day_can_alternate(spark, filled):
     def delivery(value, minute):
         return deliveries(spark, [(1, 1, "A", value, f"2025-05-01T00:{minute}:00")])
