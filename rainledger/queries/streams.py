@@ -13,7 +13,6 @@ from rainledger.sources.landing import Inbox, Landing
 from rainledger.sources.store import READINGS, Store
 from rainledger.streaming import alerts, ingest, liveness, showers, totals
 from rainledger.streaming.replay import replay
-from rainledger.workspace import new_folder
 
 
 def _after_streaming_readings(
@@ -21,23 +20,23 @@ def _after_streaming_readings(
 ) -> Store:
     """A store after a job has seen all stored readings, in the order in which they were stored."""
     store = trial_store(spark, data_dir)
-    inbox = Inbox(new_folder(spark, "inbox"), schemas.READING)
+    inbox = partial(Inbox, schema=schemas.READING)
     replay(Dataset(spark, data_dir).readings, "extraction_ts", inbox, partial(start_job, store))
     return store
 
 
 def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and roll up feed pages as they land, and return the hourly table."""
-    store, landing = trial_store(spark, data_dir), Landing(new_folder(spark, "landing"))
+    store = trial_store(spark, data_dir)
     start_job = partial(ingest.start_page_ingest, store)
-    replay(Dataset(spark, data_dir).feed_pages, "page_id", landing, start_job)
+    replay(Dataset(spark, data_dir).feed_pages, "page_id", Landing, start_job)
     return store.hourly.read().drop("updated_at")
 
 
 def stream_first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a stream of raw deliveries so that each valid reading appears exactly once."""
     store = trial_store(spark, data_dir)
-    inbox = Inbox(new_folder(spark, "inbox"), schemas.INCOMING_READINGS)
+    inbox = partial(Inbox, schema=schemas.INCOMING_READINGS)
     start_job = partial(ingest.start_reading_cleaner, store)
     replay(Dataset(spark, data_dir).incoming_readings, "row_id", inbox, start_job)
     return store.table(ingest.CLEAN_READINGS).read()

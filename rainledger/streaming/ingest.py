@@ -4,8 +4,10 @@ These jobs keep no state in Spark. The stored tables say which keys have been se
 recognised however long after it comes, and a repeated micro-batch changes nothing.
 """
 
+import math
 from collections.abc import Callable
 from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ from rainledger.sources.table import TableSpec
 from rainledger.streaming.sink import start_stream
 from rainledger.workspace import staged
 
+PAGES_PER_LOAD = 1_000_000
+
 CLEAN_READINGS = TableSpec(
     "clean_readings",
     schemas.extended(schemas.READING, row_id=LongType()),
@@ -45,11 +49,15 @@ def start_page_ingest(
     pages: DataFrame,
     every: str | None = None,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+    pages_per_load: int = PAGES_PER_LOAD,
 ) -> StreamingQuery:
     """Keep readings, stations and hourly totals current from a stream of feed pages.
 
     A page does not wait for the rest of its pull. A bad page or one with a bad reading is skipped,
     a bad station drops the page's stations, and each case is recorded in ``skipped_pages``.
+
+    A backlog is worked off in loads of about ``pages_per_load`` pages. They are cut by page id and
+    not by file, because the first page must win and files do not arrive in that order.
     """
     reason = F.coalesce(
         "problem",
@@ -58,12 +66,23 @@ def start_page_ingest(
 
     def load(batch: DataFrame, _: int) -> None:
         with staged(batch, store.spark) as judged:
-            _load_pages(store, judged, clock())
+            for part in _in_arrival_order(judged, pages_per_load):
+                _load_pages(store, part, clock())
 
     judged = checked_pages(pages).withColumn("reason", reason)
     return start_stream(store, "page_ingest", judged, load, every)
 
 
+def _in_arrival_order(pages: DataFrame, per_part: int) -> list[DataFrame]:
+    parts = math.ceil(pages.count() / per_part)
+    if parts <= 1:
+        return [pages]
+    shares = [number / parts for number in range(1, parts + 1)]
+    first, cuts = pages.agg(F.min("page_id"), F.percentile_approx("page_id", shares)).first()
+    bounds = pairwise(sorted({first - 1, *cuts}))
+    return [pages.where(F.col("page_id").between(after + 1, last)) for after, last in bounds]
+
+
 def _load_pages(store: Store, judged: DataFrame, run_time: datetime) -> None:
     flawless = F.col("reason").isNull()
     readings = flatten_readings(judged.where(flawless | (F.col("reason") == BAD_STATION)))

@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rainledger.folders import Folder
 from rainledger.sources.landing import Inbox, Landing
+from rainledger.workspace import scratch_folder
 
 
 def replay(
     rows: DataFrame,
     arrival: str,
-    inbox: Inbox | Landing,
+    open_inbox: Callable[[Folder], Inbox | Landing],
     start_job: Callable[[DataFrame], StreamingQuery],
 ) -> None:
     """Deliver ``rows`` unchanged in two parts, earlier ``arrival`` first, running the job on each.
 
     The job stops after the first part and resumes from its saved progress for the second, just as
-    it would between two scheduled runs.
+    it would between two scheduled runs. The delivered copies are removed at the end.
     """
     position = F.col(arrival).cast("long")
     (middle,) = rows.agg(F.avg(position)).first()
-    for is_in_part in (position <= middle, position > middle):
-        inbox.append(rows.where(is_in_part))
-        start_job(inbox.stream()).awaitTermination()
+    with scratch_folder(rows.sparkSession) as folder:
+        inbox = open_inbox(folder)
+        for is_in_part in (position <= middle, position > middle):
+            inbox.append(rows.where(is_in_part))
+            start_job(inbox.stream()).awaitTermination()

@@ -4,8 +4,6 @@ Spark's session windows need a watermark to emit changes, and that would drop la
 the table of showers is the state, and each micro-batch is merged into the showers that it touches.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,9 +11,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from rainledger.functions.localtime import MICROS_PER_SECOND, slot_number
 from rainledger.operators.timeline import rows_before, with_run_start
-from rainledger.schemas import record
+from rainledger.schemas import extended, record
 from rainledger.sources.store import Store
-from rainledger.sources.table import DatedTable, TableSpec
+from rainledger.sources.table import TableSpec
 from rainledger.streaming.sink import start_stream
 from rainledger.workspace import staged
 
@@ -33,6 +31,10 @@ SHOWERS = TableSpec(
     ),
     key=("station_id", "start_ts"),
     instant="start_ts",
+    period="day",
+)
+SHOWER_CHANGES = TableSpec(
+    "shower_changes", extended(SHOWERS.schema, batch=LongType()), SHOWERS.key
 )
 
 _PAUSE_MICROS = PAUSE_SECONDS * MICROS_PER_SECOND
@@ -43,17 +45,17 @@ def start_shower_tracking(
 ) -> StreamingQuery:
     """Keep the table of showers current. A late reading can extend a shower or join two.
 
-    Each micro-batch's changes are first written to ``shower_changes``, where they also serve as a
-    change feed. A repeated micro-batch applies those same rows again instead of merging twice.
+    Each micro-batch's changes first replace those of the one before in ``shower_changes``. A
+    repeated micro-batch applies those same rows again instead of merging twice.
     """
-    table = store.table(SHOWERS)
+    table, changes = store.table(SHOWERS), store.table(SHOWER_CHANGES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = DatedTable(store.folder / "shower_changes" / f"batch={batch_id}", SHOWERS)
-        if not changes.exists():
+        if changes.read().where(F.col("batch") == batch_id).isEmpty():
             with staged(_pieces(batch), store.spark) as pieces:
-                changes.replace(_merged(pieces, showers(store)), datetime.now(UTC))
-        table.upsert(changes.read())
+                merged = _merged(pieces, showers_in_reach(pieces, showers(store)))
+                changes.replace(merged.withColumn("batch", F.lit(batch_id)))
+        table.upsert(changes.read().drop("batch"))
 
     return start_stream(store, SHOWERS.name, readings.where(F.col("value_mm") > 0), merge, every)
 
@@ -77,16 +79,23 @@ def _pieces(wet: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def _merged(pieces: DataFrame, known: DataFrame) -> DataFrame:
-    """The showers that new pieces start or alter, and the known ones that these swallow."""
-    earliest, latest = pieces.agg(
-        F.min(F.unix_micros("start_ts")) - _PAUSE_MICROS,
-        F.max(F.unix_micros("last_ts")) + _PAUSE_MICROS,
-    ).first()
-    in_reach = known.where(
+def showers_in_reach(pieces: DataFrame, known: DataFrame) -> DataFrame:
+    """The known showers that lie within the span of their own station's new pieces."""
+    pause = F.make_dt_interval(secs=F.lit(PAUSE_SECONDS))
+    span = [F.min("start_ts") - pause, F.max("last_ts") + pause]
+    # The span of the whole batch reaches the scan, where it skips files.
+    earliest, latest = pieces.agg(*map(F.unix_micros, span)).first()
+    recent = known.where(
         (F.col("last_ts") >= F.timestamp_micros(F.lit(earliest).cast("long")))
         & (F.col("start_ts") <= F.timestamp_micros(F.lit(latest).cast("long")))
     )
+    overlaps = (F.col("last_ts") >= F.col("earliest")) & (F.col("start_ts") <= F.col("latest"))
+    spans = pieces.groupBy("station_id").agg(*span).toDF("station_id", "earliest", "latest")
+    return recent.join(spans, "station_id").where(overlaps).select(*known.columns)
+
+
+def _merged(pieces: DataFrame, in_reach: DataFrame) -> DataFrame:
+    """The showers that new pieces start or alter, and the known ones that these swallow."""
     parts = pieces.withColumn("is_new", F.lit(True)).unionByName(
         in_reach.withColumn("is_new", F.lit(False))
     )

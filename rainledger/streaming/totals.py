@@ -1,20 +1,24 @@
 """Live sums over a stream of readings: by the clock hour, and in sliding cloudburst windows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
-from rainledger.operators.keyed import incoming, stored
+from rainledger.functions.localtime import slot_number
+from rainledger.operators.keyed import Footprint, incoming, stored
 from rainledger.operators.rollups import hourly_sums
 from rainledger.schemas import record
 from rainledger.sources.store import Store
 from rainledger.sources.table import TableSpec
-from rainledger.streaming.sink import start_stream, start_upserts
+from rainledger.streaming.sink import start_stream
 from rainledger.workspace import staged
 
 CLOUDBURST_MM = 20
 
+_QUARTER_SECONDS = 15 * 60
+_QUARTERS_PER_WINDOW = 4
+
 LIVE_HOURS = TableSpec(
     "live_hours",
     record(
@@ -29,6 +33,20 @@ LIVE_HOURS = TableSpec(
     period="day",
 )
 
+WET_QUARTERS = TableSpec(
+    "wet_quarter_hours",
+    record(
+        station_id=StringType(),
+        quarter_ts=TimestampType(),
+        total_mm=LongType(),
+        peak_mm=IntegerType(),
+        last_batch=LongType(),
+    ),
+    key=("station_id", "quarter_ts"),
+    instant="quarter_ts",
+    period="day",
+)
+
 CLOUDBURSTS = TableSpec(
     "cloudburst_warnings",
     record(
@@ -39,6 +57,7 @@ CLOUDBURSTS = TableSpec(
     ),
     key=("station_id", "window_start"),
     instant="window_start",
+    period="day",
 )
 
 
@@ -52,12 +71,7 @@ def start_hourly_totals(
     micro-batch is not counted twice.
     """
     table = store.table(LIVE_HOURS)
-    is_unseen = incoming("last_batch") > stored("last_batch")
-    on_match = {
-        name: stored(name) + F.when(is_unseen, incoming(name)).otherwise(0)
-        for name in ("total_mm", "readings")
-    }
-    on_match["last_batch"] = incoming("last_batch")
+    on_match = _added_once("total_mm", "readings")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         with staged(hourly_sums(batch), store.spark) as sums:
@@ -76,13 +90,45 @@ def start_cloudburst_warnings(
 ) -> StreamingQuery:
     """Keep ``cloudburst_warnings``: the one-hour windows, a quarter apart, with too much rain.
 
-    Only windows with rain enter Spark's state. Their sums only grow, so no warning is withdrawn.
+    Spark holds no state. Rain is added up by the quarter hour in a table, and each micro-batch
+    recomputes the windows that it touches. Sums only grow, so no warning is withdrawn.
     """
-    windows = (
-        readings.where(F.col("value_mm") > 0)
-        .groupBy("station_id", F.window("reading_ts", "60 minutes", "15 minutes"))
-        .agg(F.sum("value_mm").alias("total_mm"), F.max("value_mm").alias("peak_mm"))
-        .where(F.col("total_mm") >= CLOUDBURST_MM)
-        .select("station_id", F.col("window.start").alias("window_start"), "total_mm", "peak_mm")
-    )
-    return start_upserts(store, CLOUDBURSTS, windows, every)
+    quarters, warnings = store.table(WET_QUARTERS), store.table(CLOUDBURSTS)
+    peak = F.greatest(stored("peak_mm"), incoming("peak_mm"))
+    on_match = _added_once("total_mm") | {"peak_mm": peak}
+    quarter = F.timestamp_seconds(slot_number("reading_ts", _QUARTER_SECONDS) * _QUARTER_SECONDS)
+    reach = _QUARTERS_PER_WINDOW - 1
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("station_id", quarter.alias("quarter_ts")).agg(
+            F.sum("value_mm").alias("total_mm"), F.max("value_mm").alias("peak_mm")
+        )
+        with staged(sums, store.spark) as changed:
+            quarters.upsert(changed.withColumn("last_batch", F.lit(batch_id)), on_match)
+            with Footprint.of(_shifted(changed, -reach, reach, "near_ts"), "near_ts") as footprint:
+                nearby = quarters.read(footprint.days).withColumn("near_ts", F.col("quarter_ts"))
+                touched = _shifted(changed, -reach, 0, "window_start")
+                windows = (
+                    _shifted(footprint.narrow(nearby), -reach, 0, "window_start")
+                    .join(touched, list(CLOUDBURSTS.key), "left_semi")
+                    .groupBy(*CLOUDBURSTS.key)
+                    .agg(F.sum("total_mm").alias("total_mm"), F.max("peak_mm").alias("peak_mm"))
+                )
+                heavy = windows.where(F.col("total_mm") >= CLOUDBURST_MM)
+                warnings.upsert(heavy, days=footprint.days)
+
+    return start_stream(store, CLOUDBURSTS.name, readings.where(F.col("value_mm") > 0), add, every)
+
+
+def _added_once(*sums: str) -> dict[str, Column]:
+    """Upsert rules that add a micro-batch's ``sums`` to a row, unless it has them already."""
+    is_unseen = incoming("last_batch") > stored("last_batch")
+    rules = {name: stored(name) + F.when(is_unseen, incoming(name)).otherwise(0) for name in sums}
+    return rules | {"last_batch": incoming("last_batch")}
+
+
+def _shifted(quarters: DataFrame, first: int, last: int, name: str) -> DataFrame:
+    """Each row once for every quarter hour from ``first`` to ``last`` after its own."""
+    steps = F.lit([step * _QUARTER_SECONDS for step in range(first, last + 1)])
+    instant = F.timestamp_seconds(F.unix_seconds("quarter_ts") + F.col(name))
+    return quarters.withColumn(name, F.explode(steps)).withColumn(name, instant)

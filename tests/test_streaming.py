@@ -78,6 +78,37 @@ def test_a_late_reading_joins_two_showers_across_a_month(store, deliver):
     ]
 
 
+def test_cloudbursts_keep_no_state_in_spark_and_reach_over_midnight(spark, store, inbox, deliver):
+    deliver(totals.start_cloudburst_warnings, [("A", "2025-05-02 00:30", 15)])
+    inbox.append(rows.readings(spark, [("A", "2025-05-01 23:45", 5)]))
+    job = totals.start_cloudburst_warnings(store, inbox.stream())
+    job.awaitTermination()
+    assert not job.lastProgress["stateOperators"]
+    warnings = store.table(totals.CLOUDBURSTS).read()
+    assert collected(warnings) == [("A", local("2025-05-01 23:45"), 20, 15)]
+
+
+def test_a_late_reading_reaches_only_the_showers_of_its_own_station(spark):
+    def spans(times):
+        instants = [(key, local(when), local(when)) for key, when in times]
+        columns = "station_id string, start_ts timestamp, last_ts timestamp"
+        return rows.frame(spark, columns, instants)
+
+    known = spans((key, f"{year}-05-01") for key in "ABC" for year in (2023, 2024, 2025))
+    pieces = spans([("A", "2023-05-01 00:30"), ("B", "2025-05-01 00:10")])
+    reached = collected(showers.showers_in_reach(pieces, known), "station_id", "start_ts")
+    assert reached == [("A", local("2023-05-01")), ("B", local("2025-05-01"))]
+
+
+def test_a_backlog_in_small_loads_still_lets_the_first_page_win(spark, store):
+    landing = Landing(store.folder / "landing")
+    for n in (3, 1, 2):
+        values = {"2025-05-01T12:00:00": {"A": 10 * n}, f"2025-05-01T12:0{n}:00": {"A": 1}}
+        landing.append(rows.pages(spark, [page(n, body(values))]))
+    ingest.start_page_ingest(store, landing.stream(), pages_per_load=1).awaitTermination()
+    assert collected(store.hourly.read(), "value_mm") == [(13,)]
+
+
 def test_an_alert_opens_and_is_withdrawn(spark, store, deliver):
     store.stations.append(rows.stations(spark, {"A": (1.3, 103.8)}))
     history = [("A", "2023-05-09", 4), ("A", "2024-05-09", 7), ("A", "2025-05-09", 500)]
