@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.analytics.gauge_health import sensor_fault_flags
-from rainledger.analytics.spatial import sums_around
 from rainledger.functions.amounts import rain_only
+from rainledger.functions.days import Days
 from rainledger.functions.localtime import local_day
-from rainledger.operators.neighbours import SITE, placed_stations, sites_within
+from rainledger.operators.neighbours import SITE, placed_stations
 from rainledger.operators.numbering import number_rows
 from rainledger.operators.rollups import daily_sums, without_fault_codes
+from rainledger.operators.tiles import sums_around
 from rainledger.workspace import materialize
 
 _STATION_DAY = ["station_id", "local_day"]
@@ -24,6 +25,8 @@ _REPORTING_SPREAD = 0.25
 def gauge_anomaly_scores(readings: DataFrame, hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """A score, its main cause and an ``inspection_rank`` for each station-day that has readings.
 
+    A day without any is ranked too, if the gauge had reported before and its neighbours did then.
+
     The score combines four deviations, each in standard deviations of the gauge's own behaviour:
 
     - ``neighbours_z``: its rain against the mean of the gauges around it. What is usual is learnt
@@ -33,7 +36,8 @@ def gauge_anomaly_scores(readings: DataFrame, hourly: DataFrame, stations: DataF
     - ``faults_z``: more negative, spiking or stuck readings than it usually has.
     """
     station = Window.partitionBy("station_id")
-    reporting = F.log(F.col("readings") / F.median("readings").over(station)) / _REPORTING_SPREAD
+    usual_readings = F.median(F.nullif("readings", F.lit(0))).over(station)
+    reporting = F.log(F.greatest("readings", F.lit(0.5)) / usual_readings) / _REPORTING_SPREAD
     # Twice the square root of a count of rare events has a standard deviation of about 1.
     faults = 2 * (F.sqrt("faults") - F.sqrt(F.median("faults").over(station)))
     deviations = {
@@ -47,7 +51,7 @@ def gauge_anomaly_scores(readings: DataFrame, hourly: DataFrame, stations: DataF
     scored = (
         _against_neighbours(_observed_days(readings, hourly), stations)
         .withColumns({name: F.round(value, 4) for name, value in deviations.items()})
-        .dropna(subset="readings")
+        .where((F.col("readings") > 0) | ((F.col("readings") == 0) & (F.col("senders") > 0)))
         .select(
             *_STATION_DAY,
             "total_mm",
@@ -61,16 +65,32 @@ def gauge_anomaly_scores(readings: DataFrame, hourly: DataFrame, stations: DataF
 
 
 def _observed_days(readings: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Every station-day. Those known only from hourly totals are history and have no readings."""
+    """Every station-day. Those known only from hourly totals are history, with null readings.
+
+    A silent day, with readings from the network but nothing from the station, has 0 and no total.
+    """
     station_day = ["station_id", local_day("reading_ts").alias("local_day")]
     faults = sensor_fault_flags(readings).groupBy(*station_day).agg(F.count("*").alias("faults"))
-    recent = (
+    recent = materialize(
         readings.groupBy(*station_day)
         .agg(F.sum(rain_only("value_mm")).alias("reading_mm"), F.count("*").alias("readings"))
         .join(faults, _STATION_DAY, "left")
         .fillna(0, "faults")
     )
-    days = recent.join(daily_sums(without_fault_codes(hourly)), _STATION_DAY, "full_outer")
+    network_days = Days.touched_by(readings, "reading_ts")
+    each_day = F.explode(F.lit(sorted(network_days.numbers)).cast("array<int>"))
+    due = (
+        recent.groupBy("station_id")
+        .agg(F.unix_date(F.min("local_day")).alias("first_day"))
+        .withColumn("day", each_day)
+        .where(F.col("day") > F.col("first_day"))
+        .select("station_id", F.date_from_unix_date("day").alias("local_day"))
+    )
+    days = (
+        recent.join(daily_sums(without_fault_codes(hourly)), _STATION_DAY, "full_outer")
+        .join(due, _STATION_DAY, "full_outer")
+        .withColumn("readings", F.coalesce("readings", F.when(F.col("total_mm").isNull(), 0)))
+    )
     total = F.coalesce("reading_mm", "total_mm")
     return days.select(*_STATION_DAY, "readings", "faults", total.alias("total_mm"))
 
@@ -80,11 +100,9 @@ def _against_neighbours(days: DataFrame, stations: DataFrame) -> DataFrame:
     placed = placed_stations(stations)
     located = materialize(days.join(placed, "station_id", "left"))
     located = located.withColumn("root_mm", F.sqrt("total_mm"))
-    around = sums_around(
-        located.dropna(subset=SITE),
-        materialize(sites_within(placed)),
-        {"gauges": F.count("*"), "roots": F.sum("root_mm")},
-    )
+    senders = F.count_if(F.col("readings") > 0)
+    sums = {"gauges": F.count("root_mm"), "roots": F.sum("root_mm"), "senders": senders}
+    around = sums_around(located.dropna(subset=SITE), sums)
     others = F.try_divide(F.col("roots") - F.col("root_mm"), F.col("gauges") - 1)
     compared = located.join(around, [*SITE, "local_day"], "left")
     return compared.withColumn("above_neighbours", F.col("root_mm") - others)

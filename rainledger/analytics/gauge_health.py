@@ -82,29 +82,34 @@ def daily_completeness(readings: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_gauges(readings: DataFrame, min_wet_readings: int = 6) -> DataFrame:
+def duplicate_gauges(readings: DataFrame) -> DataFrame:
     """Station ids that repeat another's readings, as happens when one gauge is registered twice.
 
-    Each rainy station-day gets a fingerprint of its wet readings. Stations that share one are
-    matched to the lowest id among them, their ``twin_id``, and are never compared pair by pair.
+    ``rainy_days`` counts the days on which both ids reported and either had rain. They are twins
+    if their wet readings are identical on most of these days, and on more than one. Each
+    station-day gets a fingerprint, and a station is compared only with the lowest id that shares
+    one of its rainy ones, the ``twin_id``.
     """
+    is_wet = F.col("value_mm") > 0
     days = materialize(
-        readings.where(F.col("value_mm") > 0)
-        .groupBy("station_id", local_day("reading_ts").alias("day"))
-        .agg(
-            F.count("*").alias("wet_readings"),
-            F.bit_xor(F.xxhash64("reading_ts", "value_mm")).alias("fingerprint"),
+        readings.groupBy("station_id", local_day("reading_ts").alias("day")).agg(
+            F.bit_xor(F.when(is_wet, F.xxhash64("reading_ts", "value_mm"))).alias("rain")
         )
-        .where(F.col("wet_readings") >= min_wet_readings)
-        .withColumn("rainy_days", F.count("*").over(Window.partitionBy("station_id")))
     )
-    same_rain = ["day", "wet_readings", "fingerprint"]
-    twins = days.groupBy(*same_rain).agg(F.min("station_id").alias("twin_id"))
+    lowest = days.groupBy("day", "rain").agg(F.min("station_id").alias("twin_id"))
+    matches = days.join(lowest, ["day", "rain"]).where(F.col("station_id") != F.col("twin_id"))
+    identical = F.col("identical_days")
     return (
-        days.join(twins, same_rain)
-        .where(F.col("station_id") != F.col("twin_id"))
-        .groupBy("station_id", "twin_id", "rainy_days")
-        .agg(F.count("*").alias("identical_days"))
+        matches.select("station_id", "twin_id")
+        .distinct()
+        .join(days, "station_id")
+        .join(days.toDF("twin_id", "day", "twin_rain"), ["twin_id", "day"])
+        .groupBy("station_id", "twin_id")
+        .agg(
+            F.count(F.coalesce("rain", "twin_rain")).alias("rainy_days"),
+            F.count_if(F.col("rain") == F.col("twin_rain")).alias("identical_days"),
+        )
+        .where((identical > 1) & (2 * identical > F.col("rainy_days")))
     )
 
 

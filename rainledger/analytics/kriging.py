@@ -3,6 +3,9 @@
 Gauges are first averaged within grid cells. Every gauge then counts, yet a grid point is estimated
 from at most the sixteen cells around it, however dense the network is.
 
+The variogram is learnt from single gauges, not from cells. Every gauge is compared, on all days,
+with its nearest neighbours and with a partner in any direction at each scale from 1 to 64 km.
+
 Rain varies more where more of it falls. The variogram is therefore learnt relative to one
 millimetre plus the local amount, and scaled back by the estimate at each point.
 """
@@ -16,12 +19,12 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions.geo import AXES, cartesian_m
+from rainledger.functions.geo import AXES, cartesian_m, distance_m
 from rainledger.operators.keyed import never_broadcast
-from rainledger.operators.neighbours import SITE, placed_stations
+from rainledger.operators.neighbours import SITE, nearest_stations, placed_stations
 from rainledger.operators.rollups import daily_sums, without_fault_codes
 from rainledger.workspace import materialize
 
@@ -29,10 +32,10 @@ CELLS_PER_DEGREE = 10
 
 _CELL = ["cell_row", "cell_column"]
 _POINT = ["lat_index", "lon_index"]
-# The variogram compares cells that lie this many cells apart along a row or a column.
-_LAGS = (1, 2, 4)
-_LAG_BIN_M = 2_000
-_RANGES_TRIED_M = np.geomspace(1_000, 300_000, 60).tolist()
+_NEAREST_COMPARED = 2
+_SCALES_M = [1_000 * 2**level for level in range(7)]
+_BINS_PER_DOUBLING = 3
+_RANGES_TRIED_M = np.geomspace(100, 300_000, 85).tolist()
 _SMOOTHNESS_TRIED = (1.0, 1.25, 1.5, 1.75, 2.0)
 _MAP = "local_day date, lat_index int, lon_index int, cells int, rain_mm double, std_mm double"
 
@@ -44,19 +47,21 @@ class Variogram:
     A ``smoothness`` of 1 suits patchy showers, and one of 2 suits broad, even rain.
     """
 
-    nugget: float = 1.0
-    sill: float = 5.0
-    range_m: float = 20_000.0
+    nugget: float
+    sill: float
+    range_m: float
     smoothness: float = 1.0
 
     def __call__(self, distance_m: np.ndarray) -> np.ndarray:
         return self.nugget - self.sill * np.expm1(-((distance_m / self.range_m) ** self.smoothness))
 
     @classmethod
-    def fit(cls, distance_m: np.ndarray, semivariance: np.ndarray, pairs: np.ndarray) -> Variogram:
-        """The weighted least-squares fit to binned semivariances. Too few give the default."""
-        if len(distance_m) < 3 or not semivariance.any():
-            return cls()
+    def fit(
+        cls, distance_m: np.ndarray, semivariance: np.ndarray, pairs: np.ndarray
+    ) -> Variogram | None:
+        """The weighted least-squares fit to binned semivariances. None if no pair ever differs."""
+        if not semivariance.any():
+            return None
         weight = np.sqrt(pairs)
         # A little nugget keeps every kriging system solvable.
         least = 0.01 * semivariance.max()
@@ -78,19 +83,17 @@ def kriged_rain_map(
     """Each day's ``rain_mm`` and its standard error at the corners of the cells that hold gauges.
 
     A point lies at its indexes divided by ``cells_per_degree``. It has a row on each day on which
-    any of the ``cells`` around it reported.
+    any of the ``cells`` around it reported. If no variogram can be learnt, cells are weighted by
+    their inverse squared distance and ``std_mm`` is null.
     """
     grid = _Grid(cells_per_degree)
     gauges = grid.locate(placed_stations(stations))
     cells = materialize(gauges.groupBy(*_CELL).agg(*(F.avg(axis).alias(axis) for axis in AXES)))
-    cell_days = materialize(
-        daily_sums(without_fault_codes(hourly))
-        .join(gauges, "station_id")
-        .groupBy(*_CELL, "local_day")
-        .agg(F.avg("total_mm").alias("rain_mm"))
-    )
-    variogram = _learn_variogram(grid, cells, cell_days)
+    days = materialize(daily_sums(without_fault_codes(hourly)))
+    variogram = learn_variogram(days, stations)
 
+    by_cell = days.join(gauges, "station_id").groupBy(*_CELL, "local_day")
+    cell_days = by_cell.agg(F.avg("total_mm").alias("rain_mm"))
     series = cell_days.groupBy(*_CELL).agg(
         F.collect_list(F.struct("local_day", "rain_mm")).alias("series")
     )
@@ -131,22 +134,14 @@ class _Grid:
         return F.pmod(column + half_turn, F.lit(2 * half_turn)) - half_turn
 
 
-def _learn_variogram(grid: _Grid, cells: DataFrame, cell_days: DataFrame) -> Variogram:
-    """Compare cells at the chosen lags on all days. Only a few dozen bins are collected."""
-    other = ["other_row", "other_column"]
-    offsets = [offset for lag in _LAGS for offset in ((lag, 0), (0, lag))]
-    apart = F.sqrt(sum((F.col(axis) - F.col(f"other_{axis}")) ** 2 for axis in AXES))
-    lagged = (
-        grid.shifted(cells, offsets, other)
-        .join(cells.toDF(*other, *(f"other_{axis}" for axis in AXES)), other)
-        .select(*_CELL, *other, apart.alias("distance_m"))
-    )
-    other_days = never_broadcast(cell_days.toDF(*other, "local_day", "other_mm"))
-    here, there = F.col("rain_mm"), F.col("other_mm")
+def learn_variogram(days: DataFrame, stations: DataFrame) -> Variogram | None:
+    """Fit a variogram to the stations' daily ``total_mm``. Only a few dozen bins are collected."""
+    others = never_broadcast(days.toDF("neighbour_id", "local_day", "other_mm"))
+    here, there = F.col("total_mm").cast("double"), F.col("other_mm")
     bins = (
-        cell_days.join(materialize(lagged), _CELL)
-        .join(other_days, [*other, "local_day"])
-        .groupBy(F.floor(F.col("distance_m") / _LAG_BIN_M).alias("bin"))
+        days.join(materialize(_compared_gauges(stations)), "station_id")
+        .join(others, ["neighbour_id", "local_day"])
+        .groupBy(F.floor(F.log2(F.col("distance_m") + 1) * _BINS_PER_DOUBLING).alias("bin"))
         .agg(
             F.round(F.avg("distance_m")),
             F.round(F.sum((here - there) * (here - there)) / F.sum(2 + here + there), 6),
@@ -156,7 +151,21 @@ def _learn_variogram(grid: _Grid, cells: DataFrame, cell_days: DataFrame) -> Var
     return Variogram.fit(*np.array(sorted(bins.drop("bin").collect()), float).reshape(-1, 3).T)
 
 
-def _krige_point(around: pa.Table, variogram: Variogram) -> pa.Table:
+def _compared_gauges(stations: DataFrame) -> DataFrame:
+    """A few partners for each gauge: the nearest, and the next of a shuffled cube of each scale."""
+    scaled = placed_stations(stations).withColumn("scale", F.explode(F.lit(_SCALES_M)))
+    cube = (F.floor(axis / F.col("scale")) for axis in cartesian_m(*map(F.col, SITE)).values())
+    shuffled = Window.partitionBy("scale", *cube).orderBy(F.xxhash64("scale", "station_id"))
+    chained = scaled.withColumn("next", F.lead(F.struct("station_id", *SITE)).over(shuffled))
+    apart = distance_m(*map(F.col, SITE), *(F.col("next")[angle] for angle in SITE))
+    across = chained.dropna(subset="next").select("station_id", "next.station_id", apart)
+    pairs = nearest_stations(stations, _NEAREST_COMPARED).drop("place").union(across)
+    ends = ["station_id", "neighbour_id"]
+    unordered = pairs.select(F.least(*ends), F.greatest(*ends), "distance_m")
+    return unordered.toDF(*ends, "distance_m").distinct()
+
+
+def _krige_point(around: pa.Table, variogram: Variogram | None) -> pa.Table:
     """All days of one grid point. Days on which the same cells reported share one solution."""
     series = around["series"].combine_chunks()
     cell = pc.list_parent_indices(series).to_numpy()
@@ -168,16 +177,21 @@ def _krige_point(around: pa.Table, variogram: Variogram) -> pa.Table:
     masks, pattern = np.unique(np.bincount(day, 1 << cell).astype(int), return_inverse=True)
     reported = (masks[:, None] >> np.arange(around.num_rows)) % 2 == 1
     positions = np.column_stack([around[axis].to_numpy() for axis in AXES])
-    weights, variance = _kriging_weights(positions, reported, variogram)
+    if variogram is None:
+        nearness = reported / np.square(positions).sum(axis=1).clip(min=1)
+        weights, variance = nearness / nearness.sum(axis=1)[:, None], np.full(len(masks), np.nan)
+    else:
+        weights, variance = _kriging_weights(positions, reported, variogram)
 
     estimate = np.maximum((weights[pattern] * rain).sum(axis=1), 0)
+    error = np.sqrt(variance[pattern] * (1 + estimate)).round(4)
     return pa.table(
         {
             "local_day": days,
             **{index: pa.repeat(around[index][0], len(days)) for index in _POINT},
             "cells": reported.sum(axis=1, dtype=np.int32)[pattern],
             "rain_mm": estimate.round(4),
-            "std_mm": np.sqrt(variance[pattern] * (1 + estimate)).round(4),
+            "std_mm": pa.array(error, mask=np.isnan(error)),
         }
     )
 

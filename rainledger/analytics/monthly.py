@@ -42,11 +42,14 @@ def status_board(
     )
 
 
-def alert_fault_check(readings: DataFrame, baseline: DataFrame, day: date) -> DataFrame:
+def alert_fault_check(
+    readings: DataFrame, baseline: DataFrame, stations: DataFrame, day: date
+) -> DataFrame:
     """Whether faulty readings in the month of ``day`` change each affected station's alert.
 
     Spikes and stuck counters can raise a ``false_alert``, and negative codes can cause a
-    ``missed_alert``. ``fault_mm`` is what the flagged readings add to the total.
+    ``missed_alert``. ``fault_mm`` is what the flagged readings add to the total. A station that
+    cannot alert at all gets ``unknown_station`` or ``no_history``.
     """
 
     def month_sum(rows: DataFrame, name: str) -> DataFrame:
@@ -55,16 +58,18 @@ def alert_fault_check(readings: DataFrame, baseline: DataFrame, day: date) -> Da
 
     truly_exceeds = F.col("total_value") - F.col("fault_mm") > F.col("avg_value")
     verdict = (
-        F.when(exceeds_average() & truly_exceeds, "sound_alert")
+        F.when(F.col("location").isNull(), "unknown_station")
+        .when(F.col("avg_value").isNull(), "no_history")
+        .when(exceeds_average() & truly_exceeds, "sound_alert")
         .when(exceeds_average(), "false_alert")
         .when(truly_exceeds, "missed_alert")
         .otherwise("no_alert")
     )
     return (
-        month_sum(readings, "total_value")
+        with_locations(month_sum(readings, "total_value"), stations, "left")
         .join(month_sum(sensor_fault_flags(readings), "fault_mm"), "station_id")
-        .join(month_averages(baseline, day), "station_id")
-        .withColumn("verdict", verdict)
+        .join(month_averages(baseline, day), "station_id", "left")
+        .select("station_id", "total_value", "fault_mm", "avg_value", verdict.alias("verdict"))
     )
 
 

@@ -21,6 +21,7 @@ from rainledger.operators.neighbours import (
     sites_within,
 )
 from rainledger.operators.rollups import daily_sums, monthly_sums, without_fault_codes
+from rainledger.operators.tiles import sums_around
 from rainledger.workspace import materialize
 
 SOAKED_MM = 10
@@ -64,8 +65,8 @@ def neighbour_check(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     Counting rules out nearly every day. The exact median is taken only for the rest.
     """
     days = materialize(placed_days(hourly, stations))
-    pairs = materialize(sites_within(placed_stations(stations)))
-    suspects = materialize(_suspect_days(days, pairs))
+    suspects = materialize(_suspect_days(days))
+    pairs = materialize(sites_within(placed_stations(stations), around=suspects))
 
     cases = suspects.select(*_SITE_DAY, "total_mm").distinct()
     gauges = days.groupBy(*_SITE_DAY, F.col("total_mm").alias("near_mm")).count()
@@ -85,11 +86,11 @@ def neighbour_check(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _suspect_days(days: DataFrame, pairs: DataFrame) -> DataFrame:
+def _suspect_days(days: DataFrame) -> DataFrame:
     """Dry or soaked station-days on which at least half of the neighbours were the opposite."""
     is_dry, is_soaked = F.col("total_mm") == 0, F.col("total_mm") >= SOAKED_MM
     counts = {"gauges": F.count("*"), "dry": F.count_if(is_dry), "soaked": F.count_if(is_soaked)}
-    around = sums_around(days, pairs, counts)
+    around = sums_around(days, counts)
     neighbours = (F.col("gauges") - 1).cast("int")
     opposed = F.when(is_dry, F.col("soaked")).when(is_soaked, F.col("dry"))
     disputed = around.where((F.least("dry", "soaked") > 0) & (neighbours >= MIN_NEIGHBOURS))
@@ -100,15 +101,6 @@ def _suspect_days(days: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def sums_around(days: DataFrame, pairs: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    """For each site and day, additive aggregates of the stations around it, its own included."""
-    # A day has one row per station. With it in one task, pairs are summed where they arise.
-    by_day = days.repartition("local_day").groupBy(*_SITE_DAY)
-    sites = by_day.agg(*(value.alias(name) for name, value in sums.items()))
-    around = as_near(sites).join(pairs, NEAR_SITE).groupBy(*_SITE_DAY)
-    return around.agg(*(F.sum(name).alias(name) for name in sums))
-
-
 def _weighted_mean() -> Column:
     """The mean over sites' ``gauges`` and their summed ``site_mm``, weighted by nearness."""
     weight = inverse_square_weight(F.col("distance_m"))
@@ -131,7 +123,7 @@ def missing_day_fill(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     estimates = (
         missing.select(*_SITE_DAY)
         .distinct()
-        .join(materialize(sites_within(placed_stations(stations))), SITE)
+        .join(materialize(sites_within(placed_stations(stations), around=missing)), SITE)
         .join(never_broadcast(as_near(sites)), _NEAR_SITE_DAY)
         .groupBy(*_SITE_DAY)
         .agg(F.sum("gauges").cast("int").alias("donors"), _weighted_mean().alias("estimate_mm"))
@@ -157,13 +149,13 @@ def rain_map_grid(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     # Floating-point error must not carry a mean outside the values that it is a mean of.
     rain = F.greatest(F.min("least_mm"), F.least(F.max("most_mm"), _weighted_mean()))
     return (
-        site_months.join(materialize(_grid_points_near(placed.select(*SITE).distinct())), SITE)
+        site_months.join(materialize(grid_points_near(placed.select(*SITE).distinct())), SITE)
         .groupBy("month_start", "lat_index", "lon_index")
         .agg(F.sum("gauges").cast("int").alias("station_count"), rain.alias("rain_mm"))
     )
 
 
-def _grid_points_near(sites: DataFrame) -> DataFrame:
+def grid_points_near(sites: DataFrame) -> DataFrame:
     """Each site with the grid points in its neighbourhood, over a pole or the date line too."""
     per_degree = GRID_POINTS_PER_DEGREE
     pole, date_line, full_turn = 90 * per_degree, 180 * per_degree, 360 * per_degree

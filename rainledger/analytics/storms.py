@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.analytics.gauge_health import SPIKE_MM
+from rainledger.analytics.gauge_health import sensor_fault_flags
 from rainledger.functions.geo import AXES, cartesian_m, distance_m, heading_deg, surface_position
 from rainledger.functions.localtime import REPORTING_SECONDS, SECONDS_PER_HOUR, slot_number
 from rainledger.operators.components import with_components
 from rainledger.operators.keyed import never_broadcast
-from rainledger.operators.neighbours import NEAR_SITE, SITE, placed_stations, sites_within
+from rainledger.operators.neighbours import NEAR_SITE, SITE, placed_stations
 from rainledger.operators.numbering import number_rows
+from rainledger.operators.tiles import spanning_links, touching_nodes
 from rainledger.workspace import materialize
 
 HEAVY_HOUR_MM = 5
 
-_SLOTS_PER_BUCKET = 16
+_CELL_SUMS = ["rain_mm", "suspect_readings", "suspect_mm"]
 
 
 def storm_clusters(hourly: DataFrame, stations: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def storm_clusters(hourly: DataFrame, stations: DataFrame) -> DataFrame:
         (slot_number(F.max("last_hour_ts"), SECONDS_PER_HOUR) + 1).alias("last_slot"),
     )
     nodes = number_rows(site_spells, ["first_slot", *SITE], "node")
-    storms = with_components(nodes, _overlapping(nodes, materialize(sites_within(placed))))
+    storms = with_components(nodes, spanning_links(nodes))
 
     start = F.min("first_hour_ts").alias("first_hour_ts")
     end = F.max("last_hour_ts").alias("last_hour_ts")
@@ -63,60 +64,40 @@ def storm_clusters(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of nodes, at neighbouring sites, whose ranges of slots overlap.
-
-    Nodes are numbered in time order, and ``node`` is the earlier of a pair. They meet in an
-    equi-join on a site and a short bucket of time.
-    """
-    first, last = (F.floor(F.col(end) / _SLOTS_PER_BUCKET) for end in ("first_slot", "last_slot"))
-    bucketed = nodes.select(
-        *SITE, F.explode(F.sequence(first, last)).alias("bucket"), "node", "last_slot"
-    )
-    starts = nodes.select(*SITE, first, "node", "first_slot").toDF(
-        *NEAR_SITE, "bucket", "later_node", "later_start"
-    )
-    met = bucketed.join(pairs, SITE).join(never_broadcast(starts), [*NEAR_SITE, "bucket"])
-    overlaps = (F.col("node") < F.col("later_node")) & (F.col("later_start") <= F.col("last_slot"))
-    return met.where(overlaps).select("node", "later_node")
-
-
 def storm_tracks(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per rain cell and five-minute frame, with its track, motion, splits and merges.
 
-    A cell is a connected patch of neighbouring wet sites in one frame; spikes are not rain. It
-    follows each cell of the frame before that it touches, and a track is all cells joined by such
-    steps. ``merged`` marks a cell that follows several, and ``splits`` one that several follow.
+    A cell is a connected patch of neighbouring wet sites in one frame. It follows each cell of the
+    frame before that it touches, and a track is all cells joined by such steps. ``merged`` marks a
+    cell that follows several, and ``splits`` one that several follow. Every wet reading counts;
+    ``suspect_readings`` and ``suspect_mm`` say how much of a cell is spikes and stuck counters.
 
     Speed and heading are those of the cell's rain-weighted centre. They are null across a split or
     a merge, where the centre jumps. Gauges are sparse, so single steps are coarse; the track's
     mean velocity is the steadier figure.
     """
-    placed = placed_stations(stations)
+    is_wet, mm = F.col("value_mm") > 0, F.col("value_mm")
+    frame = ["station_id", slot_number("reading_ts", REPORTING_SECONDS).alias("slot")]
+    wet = readings.where(is_wet).select(*frame, mm.alias("rain_mm"))
+    suspect = sensor_fault_flags(readings).where(is_wet)
+    suspect = suspect.select(*frame, F.lit(1).alias("suspect_readings"), mm.alias("suspect_mm"))
+    sums = [F.sum(name).alias(name) for name in _CELL_SUMS]
     wet_sites = (
-        readings.where(F.col("value_mm").between(1, SPIKE_MM))
-        .groupBy("station_id", slot_number("reading_ts", REPORTING_SECONDS).alias("slot"))
-        .agg(F.sum("value_mm").alias("rain_mm"))
-        .join(placed, "station_id")
+        wet.unionByName(suspect, allowMissingColumns=True)
+        .fillna(0, _CELL_SUMS)
+        .groupBy("station_id", "slot")
+        .agg(*sums)
+        .join(placed_stations(stations), "station_id")
         .groupBy(*SITE, "slot")
-        .agg(F.count("*").alias("gauges"), F.sum("rain_mm").alias("rain_mm"))
-    )
-    nodes = number_rows(wet_sites, ["slot", *SITE], "node").withColumn("first_slot", F.col("slot"))
-    pairs = materialize(sites_within(placed))
-
-    def touching(frames_apart: int) -> DataFrame:
-        return _overlapping(nodes.withColumn("last_slot", F.col("slot") + frames_apart), pairs)
-
-    members = materialize(with_components(nodes, touching(0)))
-    cell_of = members.select("node", "component")
-    steps = materialize(
-        touching(1)
-        .join(cell_of.toDF("node", "from_cell"), "node")
-        .join(cell_of.toDF("later_node", "to_cell"), "later_node")
-        .where(F.col("from_cell") != F.col("to_cell"))
-        .select("from_cell", "to_cell")
-        .distinct()
+        .agg(F.count("*").alias("gauges"), *sums)
     )
+    slot = F.col("slot")
+    nodes = number_rows(wet_sites, ["slot", *SITE], "node").withColumn("first_slot", slot)
+    within_frames = spanning_links(nodes.withColumn("last_slot", slot))
+    members = materialize(with_components(nodes, within_frames))
+    cell_parts = members.withColumns({"node": F.col("component"), "last_slot": slot + 1})
+    steps = materialize(touching_nodes(cell_parts).toDF("from_cell", "to_cell"))
+
     rain = F.col("rain_mm")
     centre = surface_position(*(F.sum(rain * F.col(axis)) / F.sum(rain) for axis in AXES))
     cells = (
@@ -125,7 +106,7 @@ def storm_tracks(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(
             *(F.round(degrees, 6).alias(name) for name, degrees in zip(SITE, centre, strict=True)),
             F.sum("gauges").alias("gauges"),
-            F.sum(rain).alias("rain_mm"),
+            *sums,
         )
     )
     return _with_motion(materialize(_tracked(cells, steps)), steps)
@@ -148,7 +129,7 @@ def _tracked(cells: DataFrame, steps: DataFrame) -> DataFrame:
             F.timestamp_seconds(F.col("slot") * REPORTING_SECONDS).alias("frame_ts"),
             *SITE,
             "gauges",
-            "rain_mm",
+            *_CELL_SUMS,
             "cells_before",
             "cells_after",
             (F.col("cells_before") > 1).alias("merged"),

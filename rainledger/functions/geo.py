@@ -1,5 +1,6 @@
 """Positions and distances on a spherical Earth."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +24,17 @@ def distance_m(
     return F.floor(2 * EARTH_RADIUS_M * F.asin(F.sqrt(haversine)) + 0.5)
 
 
+def distance_table_m(positions: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """:func:`distance_m` from each row of latitude and longitude to each of the ``others``."""
+    latitude, longitude = positions.T[:, :, None]
+    other_latitude, other_longitude = others.T
+    north = np.sin(np.radians(other_latitude - latitude) / 2)
+    east = np.sin(np.radians(other_longitude - longitude) / 2)
+    narrowing = np.cos(np.radians(latitude)) * np.cos(np.radians(other_latitude))
+    haversine = np.minimum(north * north + narrowing * east * east, 1.0)
+    return np.floor(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine)) + 0.5)
+
+
 def cartesian_m(latitude: Column, longitude: Column) -> dict[str, Column]:
     """A position as ``x``, ``y`` and ``z`` in metres, shifted so that none is negative.
 

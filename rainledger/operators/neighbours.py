@@ -35,11 +35,17 @@ def as_near(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(dict(zip(SITE, NEAR_SITE, strict=True)))
 
 
-def sites_within(placed: DataFrame, radius_m: int = NEIGHBOURHOOD_M) -> DataFrame:
-    """Each site with every near site at most ``radius_m`` away, itself included."""
+def sites_within(
+    placed: DataFrame, radius_m: int = NEIGHBOURHOOD_M, around: DataFrame | None = None
+) -> DataFrame:
+    """Each site with every near site at most ``radius_m`` away, itself included.
+
+    Pairs grow with the square of the density, so name the sites ``around`` which they are needed.
+    """
     sites = _in_space(placed.select(*SITE).distinct())
+    centres = sites if around is None else _in_space(around.select(*SITE).distinct())
     reach = F.lit(radius_m + _ROUNDING_SLACK_M)
-    probes = _cubes_in_reach(sites, reach, 2 * reach).select(*SITE, *_CUBE)
+    probes = _cubes_in_reach(centres, reach, 2 * reach).select(*SITE, *_CUBE)
     targets = as_near(_own_cube(sites, 2 * reach)).select(*NEAR_SITE, *_CUBE)
     pairs = probes.join(targets, _CUBE).select(*SITE, *NEAR_SITE, _pair_distance())
     return pairs.where(F.col("distance_m") <= radius_m)

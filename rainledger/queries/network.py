@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.analytics import kriging, spatial, storms
+from rainledger.analytics import areal, kriging, spatial, storms
 from rainledger.operators import neighbours
 from rainledger.sources.dataset import Dataset
 
@@ -47,6 +47,12 @@ def kriged_rain_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return kriging.kriged_rain_map(data.hourly, data.stations)
 
 
+def areal_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rain over each feed's region, with every gauge weighted by the area nearest to it."""
+    data = Dataset(spark, data_dir)
+    return areal.areal_rainfall(data.feed_pages, data.hourly, data.stations)
+
+
 def storm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy hours that touch in space and time, joined into storms."""
     data = Dataset(spark, data_dir)

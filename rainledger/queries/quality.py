@@ -94,4 +94,4 @@ def alert_fault_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sensor faults raise or suppress the May 2025 alert of each station that has any."""
     data = Dataset(spark, data_dir)
     baseline = monthly_baseline(data.hourly, LAST_OF_MAY)
-    return monthly.alert_fault_check(data.readings, baseline, LAST_OF_MAY)
+    return monthly.alert_fault_check(data.readings, baseline, data.stations, LAST_OF_MAY)

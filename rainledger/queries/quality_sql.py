@@ -176,16 +176,20 @@ TOTALS_BY_STATION_SITE = f"""
 
 DUPLICATE_GAUGES = f"""
     WITH days AS (
-        SELECT station_id, list((reading_ts, value_mm) ORDER BY reading_ts) AS rain
-        FROM gauge_readings WHERE value_mm > 0
-        GROUP BY station_id, {day_of("reading_ts")} HAVING count(*) >= 6
+        SELECT station_id, {day_of("reading_ts")} AS day,
+               list((reading_ts, value_mm) ORDER BY reading_ts) FILTER (value_mm > 0) AS rain
+        FROM gauge_readings GROUP BY ALL
     ),
     matched AS (
-        SELECT station_id, min(station_id) OVER (PARTITION BY rain) AS twin_id,
-               count(*) OVER (PARTITION BY station_id) AS rainy_days
-        FROM days
+        SELECT DISTINCT station_id, min(station_id) OVER (PARTITION BY rain) AS twin_id
+        FROM days WHERE rain IS NOT NULL
     )
-    SELECT *, count(*) AS identical_days FROM matched WHERE station_id <> twin_id GROUP BY ALL
+    SELECT one.station_id, twin_id, count(coalesce(one.rain, twin.rain)) AS rainy_days,
+           count(*) FILTER (one.rain = twin.rain) AS identical_days
+    FROM matched JOIN days one USING (station_id)
+         JOIN days twin ON twin.station_id = twin_id AND twin.day = one.day
+    WHERE one.station_id <> twin_id
+    GROUP BY ALL HAVING identical_days > 1 AND 2 * identical_days > rainy_days
 """
 
 ALERT_FAULT_CHECK = f"""
@@ -197,8 +201,10 @@ ALERT_FAULT_CHECK = f"""
         FROM gauge_readings LEFT JOIN faults USING (station_id, reading_ts)
         WHERE {month_of("reading_ts")} = DATE '2025-05-01' GROUP BY ALL
     )
-    SELECT *, if(total_value - fault_mm > avg_value,
-                 if(total_value > avg_value, 'sound_alert', 'missed_alert'),
-                 if(total_value > avg_value, 'false_alert', 'no_alert')) AS verdict
-    FROM sums JOIN averages USING (station_id) WHERE fault_mm IS NOT NULL
+    SELECT *, CASE WHEN station_id NOT IN (SELECT station_id FROM stations) THEN 'unknown_station'
+                   WHEN avg_value IS NULL THEN 'no_history'
+                   WHEN total_value - fault_mm > avg_value
+                       THEN if(total_value > avg_value, 'sound_alert', 'missed_alert')
+                   ELSE if(total_value > avg_value, 'false_alert', 'no_alert') END AS verdict
+    FROM sums LEFT JOIN averages USING (station_id) WHERE fault_mm IS NOT NULL
 """

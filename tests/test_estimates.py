@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from rainledger.analytics import forecasts, sketches
 from rainledger.analytics.anomalies import gauge_anomaly_scores
 from rainledger.analytics.climate import drought_index
-from rainledger.analytics.kriging import Variogram, kriged_rain_map
+from rainledger.analytics.kriging import Variogram, kriged_rain_map, learn_variogram
 from rainledger.analytics.regimes import station_regimes
 from rainledger.queries import estimates
 from rainledger.queries.scenario import FORECAST_FROM, NOWCAST_FROM, REPORT_DAY
 from rainledger.sources.dataset import Dataset
-from tests.rows import SINGAPORE, collected, hours, local, readings, stations
+from tests.rows import SINGAPORE, collected, frame, hours, local, readings, stations
 
 
 def table(data_dir: str, name: str, instant: str) -> pd.DataFrame:
@@ -264,3 +264,19 @@ def test_kriging_recovers_a_known_field_where_no_gauge_stands(spark):
     assert 0.85 < (error <= 2 * found.std_mm).mean() and (error <= found.std_mm / 4).mean() < 0.6
     relative_std = found.std_mm / np.sqrt(1 + found.rain_mm)
     assert relative_std[found.cells <= 3].mean() > 1.2 * relative_std[found.cells >= 10].mean()
+
+
+def test_a_network_inside_one_cell_learns_its_own_short_range(spark):
+    rng = np.random.default_rng(5)
+    sites = rng.uniform((1.305, 103.805), (1.395, 103.895), (40, 2))
+    metres = np.linalg.norm(sites[:, None] - sites, axis=2) * 111_195
+    rain = rng.multivariate_normal(np.full(40, 100), 400 * np.exp(-metres / 3_000), 300).round()
+    days = [
+        (f"S{gauge}", date(2024, 1, 1) + timedelta(days=day), int(mm))
+        for (day, gauge), mm in np.ndenumerate(rain)
+    ]
+    placed = stations(spark, {f"S{n}": tuple(site) for n, site in enumerate(sites.tolist())})
+    totals = frame(spark, "station_id string, local_day date, total_mm long", days)
+    variogram = learn_variogram(totals, placed)
+    assert variogram.range_m == pytest.approx(3_000, rel=0.2)
+    assert variogram.sill == pytest.approx(400 / 101, rel=0.2)

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from rainledger import workspace
 from rainledger.functions.days import Days
 from rainledger.operators.deliveries import checked_readings, valid_rows
 from rainledger.operators.pages import checked_pages
@@ -22,8 +23,16 @@ def plan_of(rows) -> str:
 
 
 @pytest.fixture
-def plan(spark, sample_dir):
-    return lambda name: plan_of(all_queries()[name](spark, sample_dir))
+def plan(spark, sample_dir, monkeypatch):
+    """The plans of a query's result and of every intermediate table that it writes."""
+    plans, write_table = [], workspace.write_table
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(workspace, "write_table", recording)
+    return lambda name: plan_of(all_queries()[name](spark, sample_dir)) + "".join(plans)
 
 
 def test_reading_a_day_does_not_open_the_files_of_other_days(spark, store, tmp_path):
@@ -71,3 +80,16 @@ def test_a_top_five_is_cut_before_it_is_shuffled(plan):
 )
 def test_no_cross_join_no_single_task_and_no_python(plan, name):
     assert not re.findall(r"Cartesian|NestedLoop|SinglePartition|Python|InArrow", plan(name))
+
+
+def test_alerts_are_counted_without_being_gathered(plan):
+    assert "collect_list" not in plan("alert_count")
+
+
+@pytest.mark.parametrize("name", ["feed_extract", "feed_scan", "feed_paginate"])
+def test_recorded_bodies_never_reach_python(plan, name):
+    assert not re.findall(r"Python|InArrow", plan(name))
+
+
+def test_no_task_gets_a_whole_day_of_the_network(plan):
+    assert not re.search(r"hashpartitioning\(local_day#\d+, \d+\)", plan("neighbour_check"))

@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 from rainledger.analytics.storms import storm_tracks
+from rainledger.operators.tiles import spanning_links
 from rainledger.queries import network
 from rainledger.sources.dataset import Dataset
 from tests.brute_force import connected_groups, metres_between
-from tests.rows import collected, local, readings, stations
+from tests.rows import collected, frame, local, readings, stations
 
 HOUR = timedelta(hours=1)
 FRAME = timedelta(minutes=5)
@@ -53,7 +54,7 @@ def test_storms_match_brute_force(spark, data_dir):
 def test_cells_and_tracks_match_brute_force(spark, data_dir):
     data = Dataset(spark, data_dir)
     neighbours, wet = neighbours_in(data), Counter()
-    for key, when, mm, _ in collected(data.readings.where("value_mm BETWEEN 1 AND 50")):
+    for key, when, mm, _ in collected(data.readings.where("value_mm > 0")):
         if key in neighbours:
             wet[when - (when - NOON) % FRAME, key] += mm
 
@@ -77,8 +78,7 @@ def test_a_cell_moves_east_over_the_date_line_splits_and_merges(spark):
     line = {str(n): (0.0, (179.9 + 0.06 * n + 180) % 360 - 180) for n in range(5)}
     frames = [["0"], ["1"], ["2"], ["1", "3"], ["2"]]
     rain = [(key, NOON + n * FRAME, 2) for n, keys in enumerate(frames) for key in keys]
-    spike = [("4", NOON, 200)]
-    tracks = storm_tracks(readings(spark, rain + spike), stations(spark, line))
+    tracks = storm_tracks(readings(spark, rain), stations(spark, line))
     born, moved, splitting, east, west, merged = tracks.orderBy("frame_ts", "longitude").collect()
 
     assert {cell.track_id for cell in (moved, splitting, east, west, merged)} == {born.cell_id}
@@ -88,3 +88,19 @@ def test_a_cell_moves_east_over_the_date_line_splits_and_merges(spark):
     assert [cell.splits for cell in (moved, splitting, east)] == [False, True, False]
     assert (merged.merged, merged.cells_after) == (True, 0)
     assert {cell.speed_kmh for cell in (east, west, merged)} == {None}
+
+
+def test_spikes_and_stuck_counters_are_tracked_and_reported_as_suspect(spark):
+    stuck = [("B", NOON + n * FRAME, 3) for n in range(12)]
+    sites = stations(spark, {"A": (0.0, 0.0), "B": (0.0, 0.05), "C": (0.0, 0.1)})
+    tracks = storm_tracks(readings(spark, [("A", NOON, 200), ("C", NOON, 1), *stuck]), sites)
+    cells = collected(tracks, "frame_ts", "gauges", "rain_mm", "suspect_readings", "suspect_mm")
+    assert cells[:2] == [(NOON, 3, 204, 2, 203), (NOON + FRAME, 1, 3, 1, 3)]
+
+
+def test_a_dense_network_gives_about_one_edge_for_each_site(spark):
+    sites = [(n, 1.3 + n // 45 * 0.0002, 103.8 + n % 45 * 0.0002, 7, 8) for n in range(2000)]
+    columns = "node long, latitude double, longitude double, first_slot long, last_slot long"
+    edges = collected(spanning_links(frame(spark, columns, sites)).distinct())
+    assert len(edges) < 2 * len(sites)
+    assert len(connected_groups(range(2000), edges)) == 1
