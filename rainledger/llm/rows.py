@@ -54,10 +54,9 @@ def boxed(rows: DataFrame, *working: Column) -> DataFrame:
 
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """The boxed columns and then the ``results``, each of which replaces a column of its name."""
-    row = F.col("row")
-    for name, column in results.items():
-        row = row.withField(name, column)
-    return rows.select(row.alias("row")).select("row.*")
+    own = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    columns = {name.lower(): column.alias(name) for name, column in (own | results).items()}
+    return rows.select(*columns.values())
 
 
 def preserving_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
