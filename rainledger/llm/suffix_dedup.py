@@ -96,11 +96,13 @@ def remove_repeated_bytes(
 
 def _choose_splitters(texts: DataFrame, length: int, runs_per_bucket: int) -> np.ndarray:
     """Evenly spaced leads of a sample that is sorted on the cluster."""
-    sample = materialize(texts.mapInArrow(partial(_sample_leads, length=length), "lead binary"))
+    leads = texts.mapInArrow(partial(_sample_leads, length=length), "lead binary")
+    # Breaking ties lets the sort spread a frequent lead over many tasks.
+    sample = materialize(leads.withColumn("tie", F.monotonically_increasing_id()))
     sampled = sample.count()
     needed = math.ceil(sampled * _RUNS_PER_SAMPLE / runs_per_bucket)
     buckets = min(max(needed, shuffle_partitions(texts)), MAX_BUCKETS)
-    numbered = number_rows(sample, ["lead"], "number")
+    numbered = number_rows(sample, ["lead", "tie"], "number")
     chosen = numbered.where(F.col("number") % (sampled // buckets + 1) == 0).select("lead")
     return np.sort(np.array(chosen.toArrow()["lead"].to_pylist(), f"S{LEAD_BYTES}"))
 
