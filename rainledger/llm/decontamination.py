@@ -71,7 +71,7 @@ def mark_contamination(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     covered = F.transform("stretches", lambda at: F.sequence(at.start, at.start + at.length - 1))
-    hits = hits.select(*KEY, "item_ids", F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"))
+    hits = hits.withColumn("n_hit", F.size(F.array_distinct(F.flatten(covered))))
 
     counted = boxed(docs, *key_columns(), _word_count("text").alias("n_words"))
     n_words, n_hit = F.col("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long")

@@ -3,7 +3,7 @@
 Two similar sets share some of their rarest shingles, their *prefixes*. Each shingle has a
 *leader*, the first set that has it there, and a set joins the *cell* of the leader of each of its
 shared shingles. Near copies share dozens of shingles but only a few leaders, so each is sent to few
-cells, and most sets are sent nowhere. A large cell is cut into chunks, and two chunks make a *tile*.
+cells, and most sets are sent nowhere. A large cell is cut into chunks; two chunks make a *tile*.
 """
 
 import math
@@ -43,7 +43,7 @@ class Similarity:
         return math.ceil(30 / self.threshold)
 
     def prefix_length(self, size: int) -> int:
-        """So many shingles that linked sets still share one after both have ignored their spares."""
+        """So many shingles that linked sets still share one after both ignore their spares."""
         above, below = self.threshold.as_integer_ratio()
         may_lack = size * (below - above) // below
         largest_partner = size * below // above
@@ -62,19 +62,20 @@ def assign_tiles(
     similarity: Similarity,
     sets_per_chunk: int,
 ) -> DataFrame:
-    """For each set and ``cell``: its ``chunk``, how many ``partners`` (chunks from 0 on) that one
-    has to meet, and the set's ``earlier`` cells.
+    """For each set and ``cell``: its ``chunk``, its ``partners`` and the set's ``earlier`` cells.
+
+    The chunk has to meet the cell's chunks from 0 up to ``partners``.
 
     A pair is judged in the first cell that holds both sets. So the members of a cell that all come
     from one earlier cell need not meet again: the largest such party is put in chunks of its own,
     which meet only the other chunks.
     """
-    load = F.least(F.greatest(F.col("size") / SHINGLES_PER_CHUNK, F.lit(1 / sets_per_chunk)), F.lit(1))
+    share_of_chunk = F.greatest(F.col("size") / SHINGLES_PER_CHUNK, F.lit(1 / sets_per_chunk))
     members = materialize(_cells(texts, sets, common, similarity)).select(
         "*",
         F.explode("cells").alias("cell"),
         F.array_min("cells").alias("first_cell"),
-        load.alias("load"),
+        F.least(share_of_chunk, F.lit(1.0)).alias("load"),
         salt("node"),
     )
     parties = members.groupBy("cell", "first_cell").agg(

@@ -91,7 +91,8 @@ def _group(docs: DataFrame, width: int, threshold: float, sets_per_chunk: int) -
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     similarity = Similarity(width, Fraction(threshold).limit_denominator())
-    named = docs.select(F.col("doc_id").cast("long"), *key_columns(), or_empty("text").alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    named = docs.select(doc_id, *key_columns(), or_empty("text").alias("text"))
     census = materialize(
         named.mapInArrow(partial(_take_census, width=width), from_arrow_schema(_CENSUS))
     )
@@ -179,7 +180,8 @@ def _take_census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
             found, places = locate(shingles, frequent)
             leaders = np.full(len(frequent), np.iinfo(np.int64).max)
             np.minimum.at(leaders, places, np.repeat(set_ids, sizes)[found])
-            yield partial_batch(_CENSUS, shingle=frequent, texts=np.bincount(places), leader=leaders)
+            counts = np.bincount(places)
+            yield partial_batch(_CENSUS, shingle=frequent, texts=counts, leader=leaders)
 
 
 def _found_often(values: np.ndarray, times: int) -> np.ndarray:

@@ -128,7 +128,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document when sources weigh 1, 2, 3 in turn, for 3 epochs at most."""
+    """The words taken from each document when sources weigh 1, 2, 3 in turn, up to 3 epochs."""
     docs = read_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     plan = plan_mix(sized, cycling_weights(docs, SOURCE_WEIGHTS), F.col("size"), max_epochs=3)

@@ -98,7 +98,7 @@ def fit_toxicity_model(
     sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
     examples = []
     for texts in (chunk[piece] for chunk in sample["text"].chunks for piece in pieces(chunk)):
-        numbers, features = _distinct_features(*_features(texts))
+        numbers, features = _distinct_features(*hashed_features(texts))
         examples += np.split(features, np.searchsorted(numbers, np.arange(1, len(texts))))
     return (optimizer or Ftrl()).fit(examples, sample["toxic"].to_numpy(), seed)
 
@@ -148,7 +148,7 @@ def _sample(
     return fetched.select("text", "toxic", "draw").distinct()
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text's number and the feature, for every word, stem and pair of words in the texts."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     data, bounds = flatten(plain)
@@ -173,7 +173,7 @@ def _distinct_features(numbers: np.ndarray, features: np.ndarray) -> tuple[np.nd
 
 
 def _margins(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    numbers, features = _features(texts)
+    numbers, features = hashed_features(texts)
     weighted = np.isin(features, model.features, kind="table")
     numbers, features = _distinct_features(numbers[weighted], features[weighted])
     weights = model.weights[np.searchsorted(model.features, features)]

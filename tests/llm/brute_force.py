@@ -12,7 +12,9 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def unrepeated_bytes(texts: list[str | None], length: int) -> list[tuple[bytes, int]]:
     """For each text, the bytes outside repeated strings and the number of runs that went."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    seen = Counter(
+        data[at : at + length] for data in encoded for at in range(len(data) - length + 1)
+    )
     results = []
     for data in encoded:
         gone = bytearray(len(data))
@@ -46,7 +48,7 @@ def unrepeated_words(texts: list[str | None], rule) -> list[list[str]]:
                 if several or words >= rule.ample_words:
                     gone.update(range(first, stop) if run in seen else ())
                     seen.add(run)
-        results.append([word for n, words in enumerate(sentences) if n not in gone for word in words])
+        results.append([w for n, words in enumerate(sentences) if n not in gone for w in words])
     return results
 
 
@@ -87,7 +89,7 @@ def benchmark_hits(texts: list[str | None], items: list[tuple], size: int = 13)
     return results
 
 
-def similarity_groups(texts: list[str | None], width: int = 5, threshold: str = "3/4") -> list[tuple]:
+def similarity_groups(texts: list[str | None], width: int = 5, threshold: str = "3/4") -> list:
     """For each text its number, set size, smallest connected number and link count."""
     sets = []
     for text in texts:

@@ -40,7 +40,8 @@ def stage_results(spark, docs, corpus_dir):
 
 
 def test_each_stage_removes_its_own_cases(spark, corpus_dir):
-    results = stage_results(spark, spark.read.parquet(f"{corpus_dir}/documents.parquet"), corpus_dir)
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    results = stage_results(spark, docs, corpus_dir)
     ids = {name: sorted(row.doc_id for row in rows) for name, rows in results.items()}
     assert ids["toxicity"] == [*CLEAN, COPY, NEAR_COPY, LEAK]
     assert ids["near_duplicates"] == [*CLEAN, LEAK]

@@ -46,7 +46,8 @@ def test_repetitive_texts_match_brute_force_without_a_broadcast(spark, monkeypat
     def text(words):
         return " ".join(chance.choices(["a", "A", "b", "c-"], k=words))
 
-    items = [(n, text(words)) for n, words in enumerate([3, 4, 5, 6, 9, 14])] + [(None, "c c c c c")]
+    items = [(n, text(words)) for n, words in enumerate([3, 4, 5, 6, 9, 14])]
+    items.append((None, "c c c c c"))
     texts = [text(chance.randrange(40)) for _ in range(150)]
     rows = marked(spark, texts, items, window_words=6)
     expected = brute_force.benchmark_hits(texts, items, 6)
@@ -63,10 +64,10 @@ def test_a_lower_containment_finds_edited_passages(spark):
 
 def test_the_sample_matches_brute_force(spark, sample_dir, sample_table, sample_texts):
     items = [(row["item_id"], row["text"]) for row in sample_table("benchmark")]
-    expected = [
-        (words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 20 * hit >= words > 0)
-        for words, hit, ids in brute_force.benchmark_hits(sample_texts, items)
-    ]
+    expected = []
+    for words, hit, ids in brute_force.benchmark_hits(sample_texts, items):
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((words, hit, len(ids), digest, 20 * hit >= words > 0))
     rows = sorted(queries.benchmark_overlap(spark, sample_dir).collect())
     assert [tuple(row)[1:] for row in rows] == expected
     assert any(row.contaminated for row in rows)

@@ -28,7 +28,8 @@ def test_the_trie_links_exactly_the_similar_sets(stored, probes, threshold):
         return [np.array(sorted(tokens)) for tokens in sets], np.array(list(map(len, sets)))
 
     linked = SetTrie(*paths(stored)).similar(*paths(probes), threshold)
-    assert linked.tolist() == [[len(a & b) >= threshold * len(a | b) for b in stored] for a in probes]
+    expected = [[len(a & b) >= threshold * len(a | b) for b in stored] for a in probes]
+    assert linked.tolist() == expected
 
 
 def test_the_threshold_chains_and_short_texts(spark):

@@ -54,7 +54,8 @@ def test_the_whole_text_decides_and_not_its_neighbours(model):
 
 
 def test_odd_rows(spark, model):
-    rows = identify_language(odd_documents(spark).withColumnRenamed("lang", "score"), model).collect()
+    docs = odd_documents(spark).withColumnRenamed("lang", "score")
+    rows = identify_language(docs, model).collect()
     assert_extras_survive(rows)
     for row in rows:
         if not (row.text or "").strip():

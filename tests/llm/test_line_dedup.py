@@ -47,7 +47,8 @@ def test_the_share_is_relative_to_each_host(spark):
     rows += [(20, "http://lone.example/", "Menu\nMenu\nMenu"), (21, "no host", "Menu")]
     pages = spark.createDataFrame(rows, PAGES)
     found = {row.page_id: row for row in remove_site_boilerplate(pages, max_ratio=0.4).collect()}
-    assert (found[0].text, found[0].n_lines, found[0].n_removed) == ("story 0\n\nAt the limit", 4, 1)
+    assert found[0].text == "story 0\n\nAt the limit"
+    assert (found[0].n_lines, found[0].n_removed) == (4, 1)
     texts = [found[page_id].text for page_id in (9, 10, 20, 21)]
     assert texts == ["story 9", "note 0", "Menu\nMenu\nMenu", "Menu"]
 

@@ -12,7 +12,8 @@ from tests.llm.corpus import ODD_ROWS, assert_extras_survive, documents, odd_doc
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    sources = spark.createDataFrame([(s,) for s in ("é", None, "a", "Z", "a", "b")], "source string")
+    names = ("é", None, "a", "Z", "a", "b")
+    sources = spark.createDataFrame([(name,) for name in names], "source string")
     weights = dict(cycling_weights(sources, (1, 2, 3)).collect())
     assert weights == {"Z": 1, "a": 2, "b": 3, "é": 1, None: 2}
 

@@ -23,7 +23,7 @@ def found(result):
 @pytest.mark.parametrize(("dimensions", "largest"), [(2, 3), (3, 1000), (8, 900_000_000)])
 def test_blocks_ties_and_large_values_match_brute_force(spark, dimensions, largest):
     chance = random.Random(largest)
-    vectors = {n: [chance.randint(-largest, largest) for _ in range(dimensions)] for n in range(600)}
+    vectors = {n: chance.choices(range(-largest, largest + 1), k=dimensions) for n in range(600)}
     asked = {n: vectors[n] for n in range(0, 600, 20)}
     result = top_inner_products(
         table(spark, asked.items()),
@@ -61,6 +61,7 @@ def test_odd_rows(spark):
     rows = [(0, [1, 2]), (1, [3]), (1, [3]), (1, [4]), (2, []), (3, [0, 1, 9]), (None, [9, 9])]
     vectors = table(spark, rows).withColumns({"block": F.lit("x"), "score": F.lit("y")})
     asked, nothing = vectors.where("vec_id = 0"), table(spark, [])
-    assert found(top_inner_products(asked, vectors, 20)) == [(0, 1, 1, 3), (0, 2, 3, 2), (0, 3, 2, 0)]
+    expected = [(0, 1, 1, 3), (0, 2, 3, 2), (0, 3, 2, 0)]
+    assert found(top_inner_products(asked, vectors, 20)) == expected
     assert found(top_inner_products(asked, nothing, 20)) == []
     assert found(top_inner_products(nothing, vectors, 20)) == []

@@ -1,11 +1,12 @@
 """The sparse model learns rude words and pairs of words, and finds them anywhere in a text."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rainledger.llm import queries
-from rainledger.llm.toxicity import Ftrl, fit_toxicity_model, score_toxicity
+from rainledger.llm.toxicity import Ftrl, fit_toxicity_model, hashed_features, score_toxicity
 from tests.llm.corpus import assert_extras_survive, documents, odd_documents, prose
 
 
@@ -40,7 +41,11 @@ def test_words_and_skip_grams_are_found_in_any_place(spark, model):
     texts += ["teapot so soggy", prose(1001, 30_000), "soggy", "old teapot"]
     rows = sorted(score_toxicity(documents(spark, texts), model).collect())
     assert [row.predicted for row in rows] == [1, 1, 1, 0, 0, 0, 0]
-    assert len(model.features) < 10
+
+
+def test_no_filler_word_or_pair_keeps_a_weight(model):
+    telling = pa.array(["grobnik", "soggy x teapot", "teapot x soggy", "kettle"])
+    assert set(model.features) <= set(hashed_features(telling)[1])
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_table):
