@@ -15,7 +15,7 @@ from rainledger.folders import Folder
 from rainledger.functions.days import Days
 from rainledger.functions.localtime import today_at, yesterday_at
 from rainledger.operators.alerts import ranked_alerts
-from rainledger.plans import bootstrap, rollup, runs
+from rainledger.plans import bootstrap, rollup, runs, upkeep
 from rainledger.plans.extract import extract_range
 from rainledger.plans.sql import run_sql
 from rainledger.queries.catalog import all_queries
@@ -103,6 +103,16 @@ def _baseline(spark: SparkSession, options: Options) -> None:
     rollup.rebuild_baseline(store, today_at(options.run_time), options.run_time)
 
 
+def _archive(spark: SparkSession, options: Options) -> None:
+    """Move the readings before the last full days kept to the archive, after summing them."""
+    upkeep.archive_expired(Store(spark, options.store), options.run_time, options.days_kept)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that loads have left in the readings table."""
+    upkeep.compact(Store(spark, options.store).readings)
+
+
 def _alerts(spark: SparkSession, options: Options) -> DataFrame:
     """List the stations above their average in the month of a day."""
     return ranked_alerts(runs.check_alerts(Store(spark, options.store), options.day))
@@ -161,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_follow, store, landing).add_argument("--every", help='keep running, e.g. "1 minute"')
     add(_rollup, store, days, clock)
     add(_baseline, store, clock)
+    add(_archive, store, clock).add_argument("days_kept", type=int)
+    add(_compact, store)
     add(_alerts, store, result).add_argument("day", type=_day)
     sql = add(_sql, store, result)
     sql.add_argument("text")

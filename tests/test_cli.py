@@ -46,6 +46,13 @@ def test_following_the_landing_folder_and_asking_in_sql(folders, capsys):
     assert "|  9|" in capsys.readouterr().out
 
 
+def test_archiving_and_compacting(spark, folders):
+    main(["follow", *folders])
+    assert main(["archive", folders[0], "30", "--run-time", "2025-05-02T00:15Z"]) == 0
+    assert main(["compact", folders[0]]) == 0
+    assert collected(Store(spark, folders[0]).readings.read(), "value_mm") == [(5,)]
+
+
 def test_a_feed_that_cannot_be_fetched_fails_the_command_last(spark, folders, tmp_path, capsys):
     feeds = tmp_path / "feeds.csv"
     feeds.write_text(f"feed_id,endpoint\n9,{(tmp_path / 'no-such-feed').as_uri()}\n")
