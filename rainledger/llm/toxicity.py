@@ -3,6 +3,8 @@
 The model is fitted with FTRL-Proximal (McMahan and others, "Ad Click Prediction: a View from the
 Trenches", 2013). Its rate for each feature lets rare insults learn fast, and its L1 penalty leaves
 all but a few weights at exactly zero, so the model is small enough to send to every task.
+A feature's value is its log-count ratio (Wang and Manning, "Baselines and Bigrams", 2012), so
+the penalty falls hardest on the features that both labels use alike.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,6 +35,8 @@ FEATURES = 1 << HASH_BITS
 PAIR_DISTANCES = (1, 2, 3)
 # A word also counts by its first bytes, so that what is learned carries over to its inflections.
 STEM_BYTES = (4, 5, 6, 7, 8)
+# A feature starts with so many sightings that favour neither label, so a few prove little.
+NEUTRAL_SIGHTINGS = 10
 
 _SEPARATES = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
@@ -51,29 +55,39 @@ class ToxicityModel:
 class Ftrl:
     """The settings of FTRL-Proximal. A feature's rate is alpha / (beta + norm of its gradients)."""
 
-    alpha: float = 4.0
+    alpha: float = 0.5
     beta: float = 0.1
-    l1: float = 6.0
+    l1: float = 8.0
     l2: float = 0.0
     epochs: int = 4
 
-    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, seed: int) -> ToxicityModel:
-        """Learn from each example's distinct features and its label, one example at a time."""
+    def fit(
+        self,
+        examples: Sequence[np.ndarray],
+        labels: np.ndarray,
+        seed: int,
+        values: np.ndarray | float = 1.0,
+    ) -> ToxicityModel:
+        """Learn from each example's distinct features and its label, one example at a time.
+
+        A feature that is present has its entry of ``values``, which the model's weights include.
+        """
         # The last coordinate is the bias, which every example has.
+        values = np.append(np.broadcast_to(np.float32(values), FEATURES), np.float32(1))
         pulls, norms = np.zeros((2, FEATURES + 1), np.float32)
         random = np.random.default_rng(seed)
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)):
                 present = np.append(examples[number], FEATURES)
-                pull, norm = pulls[present], norms[present]
+                pull, norm, value = pulls[present], norms[present], values[present]
                 weights = self._weights(pull, norm)
-                gradient = _logistic(weights.sum()) - float(labels[number])
+                gradient = (_logistic((weights * value).sum()) - float(labels[number])) * value
                 grown = np.sqrt(norm**2 + gradient**2)
                 pulls[present] = pull + gradient - (grown - norm) / self.alpha * weights
                 norms[present] = grown
-        weights = self._weights(pulls, norms)
-        kept = np.flatnonzero(weights[:-1]).astype(np.int32)
-        return ToxicityModel(kept, weights[kept], float(weights[-1]))
+        kept = np.append(np.flatnonzero(np.abs(pulls[:-1]) > self.l1), FEATURES)
+        weights = self._weights(pulls[kept], norms[kept]) * values[kept]
+        return ToxicityModel(kept[:-1].astype(np.int32), weights[:-1], float(weights[-1]))
 
     def _weights(self, pulls: np.ndarray, norms: np.ndarray) -> np.ndarray:
         shrunk = pulls.clip(-self.l1, self.l1) - pulls
@@ -94,13 +108,20 @@ def fit_toxicity_model(
     about ``max_bytes``. Each label has half of both, so the rarer one is thinned last. Only that
     sample is collected. A null text counts as empty. Without labelled rows, every score is 0.5.
     """
-    sample = _sample(docs, labels, max_documents, max_bytes, seed).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
-    examples = []
-    for texts in (chunk[piece] for chunk in sample["text"].chunks for piece in pieces(chunk)):
-        numbers, features = _distinct_features(*hashed_features(texts))
-        examples += np.split(features, np.searchsorted(numbers, np.arange(1, len(texts))))
-    return (optimizer or Ftrl()).fit(examples, sample["toxic"].to_numpy(), seed)
+    examples, toxic = _collect_examples(_sample(docs, labels, max_documents, max_bytes, seed))
+    return (optimizer or Ftrl()).fit(examples, toxic, seed, log_count_ratios(examples, toxic))
+
+
+def log_count_ratios(examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """For each feature, the logarithm of how much more often one label uses it than the other."""
+    rates, totals = np.zeros((2, FEATURES), np.float32), np.ones((2, 1))
+    for features, label in zip(examples, labels, strict=True):
+        rates[label, features] += 1
+        totals[label] += len(features)
+    rates *= totals.sum() / totals
+    rates += NEUTRAL_SIGHTINGS
+    clean, toxic = np.log(rates, out=rates)
+    return np.abs(toxic - clean)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -148,6 +169,16 @@ def _sample(
     return fetched.select("text", "toxic", "draw").distinct()
 
 
+def _collect_examples(sample: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct features and the label of each sampled text, in the order of their draws."""
+    table = sample.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    examples = []
+    for texts in (chunk[piece] for chunk in table["text"].chunks for piece in pieces(chunk)):
+        numbers, features = _distinct_features(*hashed_features(texts))
+        examples += np.split(features, np.searchsorted(numbers, np.arange(1, len(texts))))
+    return examples, table["toxic"].to_numpy()
+
+
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text's number and the feature, for every word, stem and pair of words in the texts."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")

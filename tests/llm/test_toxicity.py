@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainledger.llm import queries
-from rainledger.llm.toxicity import Ftrl, fit_toxicity_model, hashed_features, score_toxicity
+from rainledger.llm.toxicity import (
+    Ftrl,
+    fit_toxicity_model,
+    hashed_features,
+    log_count_ratios,
+    score_toxicity,
+)
 from tests.llm.corpus import assert_extras_survive, documents, odd_documents, prose
 
 
@@ -36,6 +42,19 @@ def test_one_step_follows_the_published_update():
     assert [*fitted.weights, fitted.bias] == pytest.approx([0.2, 0.2])
 
 
+def test_a_feature_counts_by_its_value():
+    optimizer = Ftrl(alpha=1, beta=1, l1=0.1, l2=0.5, epochs=1)
+    fitted = optimizer.fit([np.array([7])], np.array([1]), seed=0, values=2.0)
+    # The gradient is -1, so the weight is 2 * (1 - 0.1) / ((1 + 1) / 1 + 0.5).
+    assert [*fitted.weights, fitted.bias] == pytest.approx([0.72, 0.2])
+
+
+def test_a_feature_that_both_labels_use_alike_has_no_value():
+    examples = [np.array([0, 1]), np.array([0, 2])] * 15
+    ratios = log_count_ratios(examples, np.array([0, 1] * 15))
+    assert ratios[:4] == pytest.approx([0, np.log(4), np.log(4), 0], abs=1e-6)
+
+
 def test_words_and_skip_grams_are_found_in_any_place(spark, model):
     texts = ["“GROBNIK”!", f"{prose(1000, 30_000)} grobnik", "soggy old teapot"]
     texts += ["teapot so soggy", prose(1001, 30_000), "soggy", "old teapot"]
