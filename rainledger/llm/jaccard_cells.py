@@ -26,6 +26,8 @@ from rainledger.llm.skew import join_summary, salt, salts_seen
 from rainledger.workspace import materialize
 
 SHINGLES_PER_CHUNK = 500_000
+# A cell is crowded if more chunks than this have to meet all its others.
+CROWDED_ABOVE_CHUNKS = 3
 
 _SIZE_BAND_BITS = 6
 
@@ -55,61 +57,67 @@ def fingerprint(shingles: np.ndarray) -> np.ndarray:
     return np.frombuffer(blake2b(shingles, digest_size=16).digest(), np.int64)
 
 
-def assign_tiles(
+def assign_cells(
     texts: DataFrame,
     sets: DataFrame,
     common: Broadcast,
     similarity: Similarity,
     sets_per_chunk: int,
 ) -> DataFrame:
-    """For each set and ``cell``: its ``chunk``, its ``partners`` and the set's ``earlier`` cells.
-
-    The chunk has to meet the cell's chunks from 0 up to ``partners``.
-
-    A pair is judged in the first cell that holds both sets. So the members of a cell that all come
-    from one earlier cell need not meet again: the largest such party is put in chunks of its own,
-    which meet only the other chunks.
-    """
+    """For each set and ``cell``: the set's ``earlier`` cells, and its ``load`` on a chunk."""
     share_of_chunk = F.greatest(F.col("size") / SHINGLES_PER_CHUNK, F.lit(1 / sets_per_chunk))
-    members = materialize(_cells(texts, sets, common, similarity)).select(
-        "*",
-        F.explode("cells").alias("cell"),
-        F.array_min("cells").alias("first_cell"),
+    placed = materialize(_cells(texts, sets, common, similarity))
+    return placed.withColumn("cell", F.explode("cells")).select(
+        *(*KEY, "node", "copies", "cell"),
+        F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier"),
         F.least(share_of_chunk, F.lit(1.0)).alias("load"),
-        salt("node"),
     )
-    parties = members.groupBy("cell", "first_cell").agg(
-        F.count("*").alias("sets"), F.sum("load").alias("load"), salts_seen()
+
+
+def assign_tiles(members: DataFrame) -> DataFrame:
+    """Add to each member of a cell its ``chunk``, and whether the cell is ``crowded``.
+
+    The chunk has to meet the cell's chunks from ``first_partner`` to ``last_partner``.
+
+    Two kinds of *party* need not meet among themselves: the members of one ``family``, whose links
+    are known, and those that come from one earlier cell, since a pair is judged in the first cell
+    that holds both sets. The largest party is put in chunks of its own, which meet only the others.
+    """
+    salted = members.select("*", salt("node"))
+    labels = F.array(F.array_min("earlier"), "family")
+    parties = (
+        salted.select("cell", "load", "salt", F.posexplode(labels).alias("kind", "label"))
+        .groupBy("cell", "kind", "label")
+        .agg(F.count("*").alias("sets"), F.sum("load").alias("load"), salts_seen())
     )
-    from_earlier = F.col("first_cell") < F.col("cell")
+    party = F.when(F.col("label").isNotNull(), F.struct("sets", "kind", "label", "load"))
+    once = F.col("kind") == 0
     cells = parties.groupBy("cell").agg(
-        F.sum("sets").alias("sets"),
-        F.sum("load").alias("load"),
-        F.max(F.when(from_earlier, F.struct("sets", "first_cell", "load"))).alias("met"),
+        F.sum(F.when(once, F.col("sets"))).alias("sets"),
+        F.sum(F.when(once, F.col("load"))).alias("load"),
+        F.max(party).alias("met"),
         F.bit_or("salts").alias("salts"),
     )
     met_load = F.coalesce("met.load", F.lit(0.0))
     # Sums of doubles depend on their order, so the chunk counts are fixed by writing them.
     layouts = materialize(
         cells.where(F.col("sets") > F.greatest("met.sets", F.lit(1))).select(
-            "cell",
-            "salts",
-            F.col("met.first_cell").alias("met_in"),
+            *("cell", "salts", "met"),
             F.ceil(F.col("load") - met_load).alias("new_chunks"),
             F.ceil(met_load).alias("met_chunks"),
         )
     )
-    has_met, spread = F.col("first_cell") == F.col("met_in"), F.xxhash64("node", "cell")
+    has_met = F.get(labels, F.col("met.kind")) == F.col("met.label")
+    spread = F.xxhash64("node", "cell")
     new_chunks, met_chunks = F.col("new_chunks"), F.col("met_chunks")
     chunk = F.when(has_met, new_chunks + F.pmod(spread, met_chunks))
-    return join_summary(members, layouts, ["cell"]).select(
-        *KEY,
-        "node",
-        "copies",
-        "cell",
+    partners = F.when(has_met, new_chunks).otherwise(new_chunks + met_chunks)
+    return join_summary(salted, layouts, ["cell"]).select(
+        *members.columns,
         chunk.otherwise(F.pmod(spread, new_chunks)).alias("chunk"),
-        F.when(has_met, new_chunks).otherwise(new_chunks + met_chunks).alias("partners"),
-        F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier"),
+        F.lit(0).alias("first_partner"),
+        (partners - 1).alias("last_partner"),
+        (new_chunks > CROWDED_ABOVE_CHUNKS).alias("crowded"),
     )
 
 

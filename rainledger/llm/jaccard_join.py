@@ -3,13 +3,13 @@
 1. One pass fingerprints each document's set, so that copies count as one, and finds the corpus's
    common shingles, which fix a global order.
 2. The sets that can have a link are dealt into tiles of bounded size (see ``jaccard_cells``).
-3. A tile stores its sets in a trie and searches it (see ``set_trie``). It reports each set's
+   Large families of near copies are linked beforehand (see ``jaccard_families``).
+3. A tile stores its sets in a trie and searches it (see ``jaccard_tiles``). It reports each set's
    number of links and a spanning forest, never the pairs themselves.
 4. The forests are merged into connected components.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -20,22 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rainledger.llm.arrays import distinct, partial_batch, pieces
-from rainledger.llm.jaccard_cells import Similarity, assign_tiles, fingerprint
+from rainledger.llm.arrays import partial_batch, pieces
+from rainledger.llm.jaccard_cells import Similarity, assign_cells, assign_tiles, fingerprint
+from rainledger.llm.jaccard_families import chain_links, clique_links
+from rainledger.llm.jaccard_tiles import link_tiles
 from rainledger.llm.ranking import with_draw
-from rainledger.llm.rows import (
-    KEY,
-    boxed,
-    key_columns,
-    keyed_texts,
-    or_empty,
-    texts_among,
-    unboxed,
-)
-from rainledger.llm.set_trie import SetTrie
-from rainledger.llm.shingle_sets import CommonShingles, locate, shingle_sets
-from rainledger.llm.skew import join_summary, salt, salts_seen, shuffle_partitions
-from rainledger.operators.components import smallest_reachable, with_components
+from rainledger.llm.rows import KEY, boxed, key_columns, keyed_texts, or_empty, unboxed
+from rainledger.llm.shingle_sets import CommonShingles, found_often, locate, shingle_sets
+from rainledger.llm.skew import join_summary, salt, salts_seen
+from rainledger.operators.components import with_components
 from rainledger.workspace import materialize
 
 SETS_PER_CHUNK = 256
@@ -55,21 +48,25 @@ _SET = ["set_id", "set_check"]
 
 
 def group_similar(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, sets_per_chunk: int = SETS_PER_CHUNK
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    sets_per_chunk: int = SETS_PER_CHUNK,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set holds the distinct runs of ``width`` words of its whole ``text``, compared by
     64-bit hashes; a shorter text is one shingle. Two documents link if their intersection is at
     least ``threshold`` of their union. ``component_id`` is the smallest id that links lead to, the
-    document's own included, and ``n_links`` counts the other rows that it links with.
+    document's own included, and ``n_links`` counts the other rows that it links with. Without
+    ``count_links`` that column is left out, which saves work in large, loose groups.
 
     There is a row for each input row, and no rows give no rows. A text that is null or has no word
     links with nothing. Repeated rows link like any copies. A null id comes after all others, so it
     names a component only if there is no other. Other columns are ignored.
     """
-    grouped = _group(docs, width, threshold, sets_per_chunk)
-    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+    return _group(docs, width, threshold, sets_per_chunk, count_links).drop(*KEY, "is_first")
 
 
 def drop_near_duplicates(
@@ -80,13 +77,16 @@ def drop_near_duplicates(
     The columns stay as they are. Texts without words all stay, but of rows that are equal in id
     and text only one does.
     """
-    keepers = _group(docs, width, threshold, sets_per_chunk).where("is_first").select(*KEY)
+    grouped = _group(docs, width, threshold, sets_per_chunk, count_links=False)
+    keepers = grouped.where("is_first").select(*KEY)
     kept = with_draw(boxed(docs, *key_columns()).join(keepers, KEY, "left_semi"), seed=0)
     numbered = kept.withColumn("copy", F.row_number().over(Window.partitionBy(*KEY).orderBy("tie")))
     return unboxed(numbered.where(F.col("copy") == 1))
 
 
-def _group(docs: DataFrame, width: int, threshold: float, sets_per_chunk: int) -> DataFrame:
+def _group(
+    docs: DataFrame, width: int, threshold: float, sets_per_chunk: int, count_links: bool
+) -> DataFrame:
     """The result of :func:`group_similar`, with each row's key and whether it ``is_first``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -106,12 +106,12 @@ def _group(docs: DataFrame, width: int, threshold: float, sets_per_chunk: int) -
         .agg(F.min(own).alias("first"), F.count("*").alias("copies"), salts_seen())
         .select("*", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    members = materialize(assign_tiles(keyed_texts(docs), sets, common, similarity, sets_per_chunk))
-    links = materialize(_link_tiles(docs, members, common, similarity))
+    cells = assign_cells(keyed_texts(docs), sets, common, similarity, sets_per_chunk)
+    links = _find_links(docs, cells, common, similarity, count_links)
 
     judged = join_summary(profiles, _merge_links(sets, links), _SET, "left")
     first = F.coalesce("first", own)
-    return judged.select(
+    grouped = judged.select(
         "doc_id",
         *KEY,
         F.col("size").alias("n_shingles"),
@@ -119,6 +119,7 @@ def _group(docs: DataFrame, width: int, threshold: float, sets_per_chunk: int) -
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (first == own).alias("is_first"),
     )
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def _common_shingles(census: DataFrame) -> CommonShingles:
@@ -128,29 +129,21 @@ def _common_shingles(census: DataFrame) -> CommonShingles:
     return CommonShingles(*(column.to_numpy() for column in top.sort_by("shingle").columns))
 
 
-def _link_tiles(
-    docs: DataFrame, members: DataFrame, common: Broadcast, similarity: Similarity
+def _find_links(
+    docs: DataFrame, cells: DataFrame, common: Broadcast, similarity: Similarity, count_links: bool
 ) -> DataFrame:
-    """For each linked ``node`` of each tile, its number of ``links`` and its ``root`` there."""
-    needed = texts_among(docs, members).dropDuplicates(KEY)
-    partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
-    dealt = needed.join(members, KEY).withColumn("partner", partner)
-    stored, probing = F.least("chunk", "partner"), F.greatest("chunk", "partner")
-    # A cell's tiles go to the tasks in turn. By hash, several full ones would meet in one task.
-    tasks = shuffle_partitions(docs)
-    turn = F.hash("cell") + F.shiftright(probing * (probing + 1), 1) + stored
-    tiles = dealt.select(
-        F.pmod(turn, F.lit(tasks)).cast("int").alias("task"),
-        stored.alias("stored_chunk"),
-        probing.alias("probing_chunk"),
-        *("cell", "chunk", "node", "copies", "earlier", "text"),
-    ).repartitionById(tasks, "task")
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, common.value, similarity)
-
-    by_tile = tiles.groupBy("task", "cell", "stored_chunk", "probing_chunk")
-    return by_tile.applyInArrow(join_tile, "node long, root long, links long")
+    """Rows of a ``node``, some of its ``links`` and a ``root`` that it is connected with."""
+    members = materialize(assign_tiles(cells.withColumn("family", F.lit(None).cast("long"))))
+    crowded = members.where("crowded")
+    if crowded.isEmpty():
+        return materialize(link_tiles(docs, members, common, similarity))
+    if count_links:
+        known = clique_links(docs, crowded, similarity)
+    else:
+        known = chain_links(docs, crowded, common, similarity)
+    families = known.select("node", F.col("root").alias("family"))
+    members = materialize(assign_tiles(materialize(cells.join(families, "node", "left"))))
+    return materialize(link_tiles(docs, members, common, similarity)).unionByName(known)
 
 
 def _merge_links(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -176,65 +169,9 @@ def _take_census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
             yield partial_batch(_CENSUS, **names, size=sizes, set_id=set_ids, set_check=checks)
 
             shingles = np.concatenate(sets)
-            frequent = _found_often(shingles, _COMMON_FROM_TEXTS)
+            frequent = found_often(shingles, _COMMON_FROM_TEXTS)
             found, places = locate(shingles, frequent)
             leaders = np.full(len(frequent), np.iinfo(np.int64).max)
             np.minimum.at(leaders, places, np.repeat(set_ids, sizes)[found])
             counts = np.bincount(places)
             yield partial_batch(_CENSUS, shingle=frequent, texts=counts, leader=leaders)
-
-
-def _found_often(values: np.ndarray, times: int) -> np.ndarray:
-    """The values that occur at least ``times`` times, which is 2 or more, in ascending order."""
-    values = np.sort(values)
-    later = values[times - 1 :]
-    return distinct(later[later == values[: len(later)]])
-
-
-def _join_tile(tile: pa.Table, common: CommonShingles, similarity: Similarity) -> pa.Table:
-    """Store one chunk's sets in a trie and probe it with the other chunk's."""
-    chunk, nodes, copies = (tile[name].to_numpy() for name in ("chunk", "node", "copies"))
-    stored = np.flatnonzero(chunk == tile["stored_chunk"][0].as_py())
-    probes = np.flatnonzero(chunk == tile["probing_chunk"][0].as_py())
-    due = _first_meetings(tile["earlier"].to_pylist())
-    due &= (chunk[:, None] != chunk) | (nodes[:, None] > nodes)
-    linked = due[np.ix_(probes, stored)]
-    if linked.any():
-        sets = list(shingle_sets(tile["text"].combine_chunks(), similarity.width))
-        sizes = np.array([len(shingles) for shingles in sets])
-        paths = _paths(sets, common)
-        trie = SetTrie([paths[n] for n in stored], sizes[stored])
-        linked &= trie.similar([paths[n] for n in probes], sizes[probes], similarity.threshold)
-
-    links = np.zeros(len(nodes), np.int64)
-    links[probes] += linked @ copies[stored]
-    links[stored] += copies[probes] @ linked
-    probe, partner = np.nonzero(linked)
-    roots = smallest_reachable(np.column_stack([probes[probe], stored[partner]]), len(nodes))
-    # Tiles agree on a root more often if it is the smallest node, which leaves fewer edges.
-    smallest = nodes.copy()
-    np.minimum.at(smallest, roots, nodes)
-    return pa.table({"node": nodes, "root": smallest[roots], "links": links}).filter(links > 0)
-
-
-def _first_meetings(earlier: Sequence[list[int]]) -> np.ndarray:
-    """Whether two members of a tile have none of their ``earlier`` cells in common."""
-    members_of = defaultdict(list)
-    for member, cells in enumerate(earlier):
-        for cell in cells:
-            members_of[cell].append(member)
-    first = np.ones((len(earlier), len(earlier)), bool)
-    for members in members_of.values():
-        first[np.ix_(members, members)] = False
-    return first
-
-
-def _paths(sets: Sequence[np.ndarray], common: CommonShingles) -> list[np.ndarray]:
-    """Each set's shingles by their places in the global order, the most frequent first.
-
-    Shingles of only one set of the tile add to no overlap and are left out.
-    """
-    shared = _found_often(np.concatenate(sets), 2)
-    counts, _ = common.look_up(shared)
-    places = np.argsort(np.argsort(counts, kind="stable")[::-1])
-    return [np.sort(places[locate(shingles, shared)[1]]) for shingles in sets]

@@ -47,6 +47,13 @@ def locate(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, places[found]
 
 
+def found_often(values: np.ndarray, times: int) -> np.ndarray:
+    """The values that occur at least ``times`` times, which is 2 or more, in ascending order."""
+    values = np.sort(values)
+    later = values[times - 1 :]
+    return distinct(later[later == values[: len(later)]])
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct runs of ``width`` words.
 

@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rainledger.llm import queries
+from rainledger.llm import jaccard_join, queries
+from rainledger.llm.jaccard_families import is_close
 from rainledger.llm.jaccard_join import drop_near_duplicates, group_similar
+from rainledger.llm.jaccard_tiles import link_tiles
 from rainledger.llm.set_trie import SetTrie
 from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_survive, documents, odd_documents, prose
@@ -60,6 +62,46 @@ def test_families_of_edited_copies_match_brute_force(spark, width, threshold):
     settings = {"width": width, "threshold": float(Fraction(threshold)), "sets_per_chunk": 16}
     expected = brute_force.similarity_groups(texts, width, threshold)
     assert groups(documents(spark, texts), **settings) == expected
+    uncounted = groups(documents(spark, texts), **settings, count_links=False)
+    assert uncounted == [row[:3] for row in expected]
+
+
+@given(
+    st.integers(1, 40),
+    st.lists(st.sets(st.integers(0, 45), max_size=8), min_size=2, max_size=8),
+    st.sampled_from([Fraction(1, 3), Fraction(3, 4), Fraction(1)]),
+)
+def test_sets_close_to_one_core_all_link(size, edits, threshold):
+    sets = [set(range(size)) ^ edit for edit in edits]
+    close = [s for s in sets if is_close(np.array(sorted(s), int), np.arange(size), threshold)]
+    assert all(len(a & b) >= threshold * len(a | b) for a in close for b in close)
+
+
+def test_a_set_may_use_exactly_half_of_the_slack():
+    core, threshold = np.arange(48), Fraction(3, 4)
+    close = [size for size in range(30, 70) if is_close(np.arange(size), core, threshold)]
+    assert close == list(range(42, 57))
+
+
+@pytest.mark.parametrize(("edits", "count_links"), [(1, True), (3, False)])
+def test_the_members_of_a_large_family_do_not_all_meet(spark, monkeypatch, edits, count_links):
+    chance, original, texts = random.Random(edits), prose(1, 180).split(), []
+    for number in range(300):
+        words = list(original)
+        for at in chance.sample(range(len(words)), edits):
+            words[at] = f"edit{number}"
+        texts += [" ".join(words)] * (2 if number % 50 == 0 else 1)
+    sent = []
+
+    def counting(docs, members, *settings):
+        sent.extend(row.last_partner - row.first_partner + 1 for row in members.collect())
+        return link_tiles(docs, members, *settings)
+
+    monkeypatch.setattr(jaccard_join, "link_tiles", counting)
+    found = groups(documents(spark, texts), sets_per_chunk=16, count_links=count_links)
+    assert found == [row[: 3 + count_links] for row in brute_force.similarity_groups(texts)]
+    # If all met, each text would be sent to the 19 tiles of its chunk.
+    assert sum(sent) < 4 * len(texts)
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir, sample_texts):
