@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rainledger import schemas
 from rainledger.queries.scenario import trial_store
 from rainledger.sources.dataset import Dataset
-from rainledger.sources.landing import Inbox, Landing
+from rainledger.sources.landing import BOUNDED_BATCHES, Inbox, Landing
 from rainledger.sources.store import READINGS, Store
 from rainledger.streaming import alerts, ingest, liveness, showers, totals
 from rainledger.streaming.replay import replay
@@ -21,7 +21,8 @@ def _after_streaming_readings(
     """A store after a job has seen all stored readings, in the order in which they were stored."""
     store = trial_store(spark, data_dir)
     inbox = partial(Inbox, schema=schemas.READING)
-    replay(Dataset(spark, data_dir).readings, "extraction_ts", inbox, partial(start_job, store))
+    readings = Dataset(spark, data_dir).readings
+    replay(readings, "extraction_ts", inbox, partial(start_job, store), **BOUNDED_BATCHES)
     return store
 
 
@@ -50,7 +51,7 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heavy_rain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live cloudburst warnings: sliding one-hour windows with at least 20 mm."""
     store = trial_store(spark, data_dir)
-    readings = Dataset(spark, data_dir).stream(READINGS.name, schemas.READING)
+    readings = Dataset(spark, data_dir).stream(READINGS.name, schemas.READING, **BOUNDED_BATCHES)
     totals.start_cloudburst_warnings(store, readings).awaitTermination()
     return store.table(totals.CLOUDBURSTS).read()
 

@@ -19,10 +19,11 @@ class Dataset:
         """One table, which may be a single file or a folder of files."""
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
-    def stream(self, name: str, schema: StructType) -> DataFrame:
+    def stream(self, name: str, schema: StructType, **options: str) -> DataFrame:
         """One table as a stream of its files."""
+        reader = self.spark.readStream.schema(schema).options(**options)
         # The file source takes a pattern, here one with a single choice, but not a lone file.
-        return self.spark.readStream.schema(schema).parquet(f"{self.path}/{{{name}}}.parquet")
+        return reader.parquet(f"{self.path}/{{{name}}}.parquet")
 
     @property
     def feed_pages(self) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql.types import DateType, StructType
 from rainledger import schemas
 from rainledger.folders import Folder
 
+# Options for a stream that works off a backlog 1 GB at a time. Files come in no useful order, so
+# this suits sums and maxima, but not the jobs in which the first row wins.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(1 << 30)}
+
 # Each line states its date as well as its folder does, because a stream that starts on an empty
 # folder never learns to read folder names.
 _LANDED = schemas.extended(schemas.FEED_PAGES, date=DateType())

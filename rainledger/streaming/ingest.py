@@ -34,6 +34,7 @@ from rainledger.streaming.sink import start_stream
 from rainledger.workspace import staged
 
 PAGES_PER_LOAD = 1_000_000
+READINGS_PER_LOAD = 200_000_000
 
 CLEAN_READINGS = TableSpec(
     "clean_readings",
@@ -66,21 +67,21 @@ def start_page_ingest(
 
     def load(batch: DataFrame, _: int) -> None:
         with staged(batch, store.spark) as judged:
-            for part in _in_arrival_order(judged, pages_per_load):
+            for part in _in_arrival_order(judged, "page_id", pages_per_load):
                 _load_pages(store, part, clock())
 
     judged = checked_pages(pages).withColumn("reason", reason)
     return start_stream(store, "page_ingest", judged, load, every)
 
 
-def _in_arrival_order(pages: DataFrame, per_part: int) -> list[DataFrame]:
-    parts = math.ceil(pages.count() / per_part)
+def _in_arrival_order(rows: DataFrame, arrival: str, per_part: int) -> list[DataFrame]:
+    parts = math.ceil(rows.count() / per_part)
     if parts <= 1:
-        return [pages]
+        return [rows]
     shares = [number / parts for number in range(1, parts + 1)]
-    first, cuts = pages.agg(F.min("page_id"), F.percentile_approx("page_id", shares)).first()
+    first, cuts = rows.agg(F.min(arrival), F.percentile_approx(arrival, shares)).first()
     bounds = pairwise(sorted({first - 1, *cuts}))
-    return [pages.where(F.col("page_id").between(after + 1, last)) for after, last in bounds]
+    return [rows.where(F.col(arrival).between(after + 1, last)) for after, last in bounds]
 
 
 def _load_pages(store: Store, judged: DataFrame, run_time: datetime) -> None:
@@ -101,18 +102,28 @@ def _load_pages(store: Store, judged: DataFrame, run_time: datetime) -> None:
 
 
 def start_reading_cleaner(
-    store: Store, delivered: DataFrame, every: str | None = None
+    store: Store,
+    delivered: DataFrame,
+    every: str | None = None,
+    readings_per_load: int = READINGS_PER_LOAD,
 ) -> StreamingQuery:
-    """Append each valid reading of a stream to ``clean_readings`` once, and quarantine bad rows."""
-    clean, quarantine = store.table(CLEAN_READINGS), store.table(QUARANTINED_READINGS)
+    """Append each valid reading of a stream to ``clean_readings`` once, and quarantine bad rows.
+
+    A backlog is worked off by row id, in loads of about ``readings_per_load`` rows.
+    """
 
     def load(batch: DataFrame, _: int) -> None:
         with staged(batch, store.spark) as checked:
-            valid = valid_rows(checked).withColumn("value_mm", whole_mm(F.col("value_mm")))
-            run_together(
-                store.spark,
-                lambda: clean.insert_new(valid, ARRIVAL_ORDER),
-                lambda: quarantine.insert_new(checked.where("is_bad")),
-            )
+            for part in _in_arrival_order(checked, "row_id", readings_per_load):
+                _load_readings(store, part)
 
     return start_stream(store, CLEAN_READINGS.name, checked_readings(delivered), load, every)
+
+
+def _load_readings(store: Store, checked: DataFrame) -> None:
+    valid = valid_rows(checked).withColumn("value_mm", whole_mm(F.col("value_mm")))
+    run_together(
+        store.spark,
+        lambda: store.table(CLEAN_READINGS).insert_new(valid, ARRIVAL_ORDER),
+        lambda: store.table(QUARANTINED_READINGS).insert_new(checked.where("is_bad")),
+    )

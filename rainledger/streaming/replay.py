@@ -16,11 +16,13 @@ def replay(
     arrival: str,
     open_inbox: Callable[[Folder], Inbox | Landing],
     start_job: Callable[[DataFrame], StreamingQuery],
+    **options: str,
 ) -> None:
     """Deliver ``rows`` unchanged in two parts, earlier ``arrival`` first, running the job on each.
 
     The job stops after the first part and resumes from its saved progress for the second, just as
     it would between two scheduled runs. The delivered copies are removed at the end.
+    ``options`` are those of Spark's file source.
     """
     position = F.col(arrival).cast("long")
     (middle,) = rows.agg(F.avg(position)).first()
@@ -28,4 +30,4 @@ def replay(
         inbox = open_inbox(folder)
         for is_in_part in (position <= middle, position > middle):
             inbox.append(rows.where(is_in_part))
-            start_job(inbox.stream()).awaitTermination()
+            start_job(inbox.stream(**options)).awaitTermination()

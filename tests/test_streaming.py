@@ -109,6 +109,26 @@ def test_a_backlog_in_small_loads_still_lets_the_first_page_win(spark, store):
     assert collected(store.hourly.read(), "value_mm") == [(13,)]
 
 
+def test_a_backlog_in_small_loads_still_lets_the_first_reading_win(spark, store):
+    inbox = Inbox(store.folder / "inbox", schemas.INCOMING_READINGS)
+    backlog = [(3, 3.0, "12:05"), (2, 2.0, "12:00"), (1, 1.0, "12:00"), (4, None, "12:10")]
+    delivered = [(row_id, 1, "A", mm, f"2025-05-01T{at}:00") for row_id, mm, at in backlog]
+    inbox.append(rows.deliveries(spark, delivered))
+    ingest.start_reading_cleaner(store, inbox.stream(), readings_per_load=1).awaitTermination()
+    assert collected(store.table(ingest.CLEAN_READINGS).read(), "value_mm") == [(1,), (3,)]
+    assert collected(store.table(QUARANTINED_READINGS).read(), "row_id") == [(4,)]
+
+
+def test_a_shower_grows_together_from_a_backlog_in_bounded_batches(spark, store, inbox):
+    for at, mm in [("11:00", 1), ("10:00", 2), ("10:30", 4)]:
+        inbox.append(rows.readings(spark, [("A", f"2025-05-01 {at}", mm)]).coalesce(1))
+    job = showers.start_shower_tracking(store, inbox.stream(maxBytesPerTrigger="1"))
+    job.awaitTermination()
+    assert job.lastProgress["batchId"] == 2
+    whole = ("A", local("2025-05-01 10:00"), local("2025-05-01 11:00"), 3, 7)
+    assert collected(showers.showers(store)) == [whole]
+
+
 def test_an_alert_opens_and_is_withdrawn(spark, store, deliver):
     store.stations.append(rows.stations(spark, {"A": (1.3, 103.8)}))
     history = [("A", "2023-05-09", 4), ("A", "2024-05-09", 7), ("A", "2025-05-09", 500)]
