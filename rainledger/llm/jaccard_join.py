@@ -26,6 +26,7 @@ from rainledger.llm.jaccard_families import chain_links, clique_links
 from rainledger.llm.jaccard_tiles import link_tiles
 from rainledger.llm.ranking import with_draw
 from rainledger.llm.rows import KEY, boxed, key_columns, keyed_texts, or_empty, unboxed
+from rainledger.llm.sharing import share
 from rainledger.llm.shingle_sets import CommonShingles, found_often, locate, shingle_sets
 from rainledger.llm.skew import join_summary, salt, salts_seen
 from rainledger.operators.components import with_components
@@ -97,7 +98,7 @@ def _group(
         named.mapInArrow(partial(_take_census, width=width), from_arrow_schema(_CENSUS))
     )
     profiles = census.dropna(subset="size").select("doc_id", *KEY, *_SET, "size", salt(*KEY))
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(census))
+    common = share(docs.sparkSession, _common_shingles(census))
 
     own = F.struct(*KEY, "doc_id")
     sets = materialize(

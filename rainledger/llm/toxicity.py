@@ -27,6 +27,7 @@ from rainledger.llm.arrays import (
 )
 from rainledger.llm.ranking import uniform
 from rainledger.llm.rows import KEY, boxed, key_columns, keyed_texts, or_empty, unboxed
+from rainledger.llm.sharing import share
 from rainledger.workspace import materialize
 
 HASH_BITS = 22
@@ -132,7 +133,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     texts get the score of the bias alone. Only the text is read, so repeated rows get equal scores,
     and no rows give no rows. Other columns pass through, except those named like the two results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
