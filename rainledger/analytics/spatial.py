@@ -1,27 +1,21 @@
 """Comparing gauges with their neighbours, and estimating rain between them.
 
-Stations on one spot are summed per site before any join with the neighbouring sites, so a
-crowded spot never multiplies rows.
+Stations on one spot are summed per site, and sites meet their neighbours inside tiles, so neither
+a crowded spot nor a dense network multiplies rows.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.geo import EARTH_RADIUS_M, distance_m, inverse_square_weight, is_on_earth
 from rainledger.operators.keyed import never_broadcast
-from rainledger.operators.neighbours import (
-    NEAR_SITE,
-    NEIGHBOURHOOD_M,
-    SITE,
-    as_near,
-    nearest_stations,
-    placed_stations,
-    sites_within,
-)
+from rainledger.operators.neighbours import NEIGHBOURHOOD_M, SITE, nearest_stations, placed_stations
 from rainledger.operators.rollups import daily_sums, monthly_sums, without_fault_codes
-from rainledger.operators.tiles import sums_around
+from rainledger.operators.tiles import Surroundings, describe_surroundings, sums_around
 from rainledger.workspace import materialize
 
 SOAKED_MM = 10
@@ -30,7 +24,6 @@ MIN_SHARED_DAYS = 30
 GRID_POINTS_PER_DEGREE = 50
 
 _SITE_DAY = [*SITE, "local_day"]
-_NEAR_SITE_DAY = [*NEAR_SITE, "local_day"]
 
 
 def placed_days(hourly: DataFrame, stations: DataFrame) -> DataFrame:
@@ -66,26 +59,28 @@ def neighbour_check(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """
     days = materialize(placed_days(hourly, stations))
     suspects = materialize(_suspect_days(days))
-    pairs = materialize(sites_within(placed_stations(stations), around=suspects))
-
-    cases = suspects.select(*_SITE_DAY, "total_mm").distinct()
-    gauges = days.groupBy(*_SITE_DAY, F.col("total_mm").alias("near_mm")).count()
-    is_own = F.struct(*SITE, "total_mm") == F.struct(*NEAR_SITE, "near_mm")
-    others = F.col("count") - is_own.cast("int")
-    medians = (
-        cases.join(pairs, SITE)
-        .join(never_broadcast(as_near(gauges)), _NEAR_SITE_DAY)
-        .groupBy(*_SITE_DAY, "total_mm")
-        .agg(F.percentile("near_mm", 0.5, others).alias("median_mm"))
-    )
     total, median = F.col("total_mm"), F.col("median_mm")
     return (
-        suspects.join(medians, [*_SITE_DAY, "total_mm"])
+        describe_surroundings(suspects, days, _median_of_others, "median_mm double")
         .where(((total == 0) & (median >= SOAKED_MM)) | ((total >= SOAKED_MM) & (median == 0)))
         .select("station_id", "local_day", "total_mm", "neighbours", "median_mm")
     )
 
 
+def _median_of_others(cases: pa.Table, near: Surroundings) -> list[np.ndarray]:
+    """For each station-day, the median of that day's totals without the station's own."""
+    day, own_mm = cases["local_day"].to_numpy(), cases["total_mm"].to_numpy()
+    before = np.cumsum(np.append(0, near.gauges))
+    first, stop = (before[np.searchsorted(near.local_day, day, end)] for end in ("left", "right"))
+
+    def other_total(rank: np.ndarray) -> np.ndarray:
+        at, after = near.total_mm[np.searchsorted(before, [rank, rank + 1], "right") - 1]
+        return np.where(at < own_mm, at, after)
+
+    others = stop - first - 1
+    return [(other_total(first + (others - 1) // 2) + other_total(first + others // 2)) / 2]
+
+
 def _suspect_days(days: DataFrame) -> DataFrame:
     """Dry or soaked station-days on which at least half of the neighbours were the opposite."""
     is_dry, is_soaked = F.col("total_mm") == 0, F.col("total_mm") >= SOAKED_MM
@@ -101,12 +96,6 @@ def _suspect_days(days: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_mean() -> Column:
-    """The mean over sites' ``gauges`` and their summed ``site_mm``, weighted by nearness."""
-    weight = inverse_square_weight(F.col("distance_m"))
-    return F.sum(weight * F.col("site_mm")) / F.sum(weight * F.col("gauges"))
-
-
 def missing_day_fill(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """An estimate, from nearby gauges, for each day that a station lacks within its own history."""
     days = materialize(placed_days(hourly, stations))
@@ -117,19 +106,22 @@ def missing_day_fill(hourly: DataFrame, stations: DataFrame) -> DataFrame:
         .withColumn("days_back", F.explode(F.sequence(F.lit(1), "hole")))
         .select("station_id", *SITE, F.date_sub("local_day", "days_back").alias("local_day"))
     )
-    sites = days.groupBy(*_SITE_DAY).agg(
-        F.count("*").alias("gauges"), F.sum("total_mm").alias("site_mm")
+    filled = describe_surroundings(missing, days, _estimate, "donors int, estimate_mm double")
+    return filled.drop(*SITE)
+
+
+def _estimate(cases: pa.Table, near: Surroundings) -> list[pa.Array]:
+    """For each missing day, the number of gauges that reported and their mean by nearness."""
+    all_days = np.append(cases["local_day"].to_numpy(), near.local_day)
+    dates, day = np.unique(all_days, return_inverse=True)
+    wanted, reported = np.split(day, [cases.num_rows])
+    weights = near.gauges / np.maximum(near.distance_m, 1) ** 2
+    donors, weight, weighted_mm = (
+        np.bincount(reported, amounts, len(dates))[wanted]
+        for amounts in (near.gauges, weights, weights * near.total_mm)
     )
-    estimates = (
-        missing.select(*_SITE_DAY)
-        .distinct()
-        .join(materialize(sites_within(placed_stations(stations), around=missing)), SITE)
-        .join(never_broadcast(as_near(sites)), _NEAR_SITE_DAY)
-        .groupBy(*_SITE_DAY)
-        .agg(F.sum("gauges").cast("int").alias("donors"), _weighted_mean().alias("estimate_mm"))
-    )
-    filled = missing.join(estimates, _SITE_DAY, "left").fillna(0, "donors")
-    return filled.select("station_id", "local_day", "donors", "estimate_mm")
+    mean = weighted_mm / np.where(donors > 0, weight, 1)
+    return [pa.array(donors.astype(np.int32)), pa.array(mean, mask=donors == 0)]
 
 
 def rain_map_grid(hourly: DataFrame, stations: DataFrame) -> DataFrame:
@@ -146,8 +138,10 @@ def rain_map_grid(hourly: DataFrame, stations: DataFrame) -> DataFrame:
             F.max("total_mm").alias("most_mm"),
         )
     )
+    weight = inverse_square_weight(F.col("distance_m"))
+    mean = F.sum(weight * F.col("site_mm")) / F.sum(weight * F.col("gauges"))
     # Floating-point error must not carry a mean outside the values that it is a mean of.
-    rain = F.greatest(F.min("least_mm"), F.least(F.max("most_mm"), _weighted_mean()))
+    rain = F.greatest(F.min("least_mm"), F.least(F.max("most_mm"), mean))
     return (
         site_months.join(materialize(grid_points_near(placed.select(*SITE).distinct())), SITE)
         .groupBy("month_start", "lat_index", "lon_index")

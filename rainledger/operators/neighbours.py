@@ -30,27 +30,6 @@ def placed_stations(stations: DataFrame) -> DataFrame:
     return stations.where(is_on_earth(*map(F.col, SITE))).select("station_id", *SITE)
 
 
-def as_near(rows: DataFrame) -> DataFrame:
-    """The same rows with their site renamed, to join them as the far end of a pair."""
-    return rows.withColumnsRenamed(dict(zip(SITE, NEAR_SITE, strict=True)))
-
-
-def sites_within(
-    placed: DataFrame, radius_m: int = NEIGHBOURHOOD_M, around: DataFrame | None = None
-) -> DataFrame:
-    """Each site with every near site at most ``radius_m`` away, itself included.
-
-    Pairs grow with the square of the density, so name the sites ``around`` which they are needed.
-    """
-    sites = _in_space(placed.select(*SITE).distinct())
-    centres = sites if around is None else _in_space(around.select(*SITE).distinct())
-    reach = F.lit(radius_m + _ROUNDING_SLACK_M)
-    probes = _cubes_in_reach(centres, reach, 2 * reach).select(*SITE, *_CUBE)
-    targets = as_near(_own_cube(sites, 2 * reach)).select(*NEAR_SITE, *_CUBE)
-    pairs = probes.join(targets, _CUBE).select(*SITE, *NEAR_SITE, _pair_distance())
-    return pairs.where(F.col("distance_m") <= radius_m)
-
-
 def nearest_stations(stations: DataFrame, count: int) -> DataFrame:
     """Each placed station's ``count`` nearest others at any distance, ties going to the lower id.
 
@@ -66,7 +45,7 @@ def nearest_stations(stations: DataFrame, count: int) -> DataFrame:
     gridded = _own_cube(candidates.withColumn("side", F.explode(F.lit(_CUBE_SIDES_M))), side)
 
     probes = _cubes_in_reach(_search_reach(gridded, wanted), F.col("reach"), side)
-    targets = as_near(gridded).select(
+    targets = gridded.withColumnsRenamed(dict(zip(SITE, NEAR_SITE, strict=True))).select(
         "side", *_CUBE, *NEAR_SITE, F.col("station_id").alias("neighbour_id")
     )
     met = probes.join(targets, ["side", *_CUBE]).select(*SITE, "neighbour_id", _pair_distance())

@@ -5,11 +5,14 @@ reaches. One tile and one stretch of time make a task's unit of work.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rainledger.functions.geo import AXES, cartesian_m, distance_table_m
 from rainledger.operators.components import smallest_reachable
@@ -22,6 +25,15 @@ _SLOTS_PER_STRETCH = 2048
 _ROWS_AT_ONCE = 256
 
 
+class Surroundings(NamedTuple):
+    """How many ``gauges`` near a site had each daily total, sorted by day and then by total."""
+
+    local_day: np.ndarray
+    total_mm: np.ndarray
+    gauges: np.ndarray
+    distance_m: np.ndarray
+
+
 def sums_around(days: DataFrame, sums: dict[str, Column]) -> DataFrame:
     """For each site and ``local_day``, additive aggregates of the stations around it.
 
@@ -41,9 +53,42 @@ def sums_around(days: DataFrame, sums: dict[str, Column]) -> DataFrame:
         summed = dict(zip(names, around[site, day].T, strict=True))
         return pa.table({n: tile[n] for n in (*SITE, "local_day")} | summed).filter(tile["is_own"])
 
-    stretch = F.floor(F.unix_date("local_day") / _DAYS_PER_STRETCH)
-    tiles = _in_tiles(sites).withColumn("stretch", stretch).groupBy(*_TILE, "stretch")
-    return tiles.applyInArrow(add_up, sites.schema.toNullable())
+    return _by_stretch(_in_tiles(sites)).applyInArrow(add_up, sites.schema.toNullable())
+
+
+def describe_surroundings(
+    cases: DataFrame,
+    days: DataFrame,
+    describe: Callable[[pa.Table, Surroundings], list],
+    added_schema: str,
+) -> DataFrame:
+    """Add columns to ``cases``, each a site and a ``local_day``, from the station-days around them.
+
+    ``describe`` gets some cases of one site and what was reported near it in their stretch of days,
+    on the site itself too. It returns an array for each column of ``added_schema``.
+    """
+    names = cases.columns
+    schema = StructType([*cases.schema, *StructType.fromDDL(added_schema)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def site_by_site(asked: pa.Table, reported: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return arrow_schema.empty_table()
+        reported = reported.sort_by([("local_day", "ascending"), ("total_mm", "ascending")])
+        values = [reported[name].to_numpy() for name in ("local_day", "total_mm", "gauges")]
+        (centres, centre), (places, place) = _distinct_sites(asked), _distinct_sites(reported)
+        described = []
+        for number in range(len(centres)):
+            distances = distance_table_m(centres[[number]], places)[0, place]
+            is_near = distances <= NEIGHBOURHOOD_M
+            near = Surroundings(*(column[is_near] for column in (*values, distances)))
+            here = asked.select(names).filter(centre == number)
+            described.append(pa.table(here.columns + describe(here, near), schema=arrow_schema))
+        return pa.concat_tables(described).combine_chunks()
+
+    reports = days.groupBy(*SITE, "local_day", "total_mm").agg(F.count("*").alias("gauges"))
+    tiles = _by_stretch(_in_tiles(cases).where("is_own")).cogroup(_by_stretch(_in_tiles(reports)))
+    return tiles.applyInArrow(site_by_site, schema)
 
 
 def spanning_links(nodes: DataFrame) -> DataFrame:
@@ -83,6 +128,11 @@ def _in_tiles(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_own", is_own)
 
 
+def _by_stretch(tiled_days: DataFrame) -> GroupedData:
+    stretch = F.floor(F.unix_date("local_day") / _DAYS_PER_STRETCH)
+    return tiled_days.withColumn("stretch", stretch).groupBy(*_TILE, "stretch")
+
+
 def _links_by_tile(nodes: DataFrame, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     def in_time_order(tile: pa.Table) -> pa.Table:
         return pa.table(list(link(tile.sort_by("first_slot")).T), ["node", "other_node"])

@@ -2,16 +2,19 @@
 
 import math
 import random
+import statistics
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from rainledger.analytics.spatial import missing_day_fill, neighbour_check
 from rainledger.operators.components import with_components
-from rainledger.operators.neighbours import nearest_stations, placed_stations, sites_within
+from rainledger.operators.neighbours import nearest_stations
 from rainledger.operators.numbering import number_rows
 from rainledger.operators.quantiles import exact_percentiles
 from tests.brute_force import connected_groups, metres_between
-from tests.rows import collected, frame, stations
+from tests.rows import MAY_DAY, collected, frame, hours, stations
 
 
 def uneven_network() -> dict[str, tuple[float, float]]:
@@ -41,12 +44,54 @@ def test_nearest_stations_are_exact(spark, network):
     assert collected(nearest_stations(stations(spark, network), 3)) == expected
 
 
-def test_a_radius_join_finds_each_pair_of_sites_once(spark):
-    network = uneven_network()
-    sites = set(network.values())
-    pairs = [(*one, *other, metres_between(one, other)) for one in sites for other in sites]
-    found = sites_within(placed_stations(stations(spark, network)), 10_000)
-    assert collected(found) == sorted(pair for pair in pairs if pair[-1] <= 10_000)
+@pytest.fixture(scope="module")
+def patchy_rain():
+    """The uneven network, and daily totals of which only the first and last day are complete."""
+    network, rng = uneven_network(), random.Random(4)
+    totals = {
+        (station, MAY_DAY + timedelta(day)): rng.choice([0] * (1 + 3 * (day % 3)) + [10, 13, 28])
+        for station in network
+        for day in range(7)
+        if day in (0, 6) or rng.random() < 0.7
+    }
+    return network, totals
+
+
+def analysed(spark, analysis, network, totals):
+    rows = [(station, f"{day} 12:00", mm) for (station, day), mm in totals.items()]
+    return collected(analysis(hours(spark, rows), stations(spark, network)))
+
+
+def reports_near(network, totals, station, day) -> list[tuple[int, int]]:
+    """The distance and the total of every other station within 10 km that reported."""
+    others = [other for other in network if other != station and (other, day) in totals]
+    found = [(metres_between(network[station], network[key]), totals[key, day]) for key in others]
+    return [(metres, mm) for metres, mm in found if metres <= 10_000]
+
+
+def test_medians_count_each_neighbour_once(spark, patchy_rain):
+    network, totals = patchy_rain
+    expected = []
+    for (station, day), own in sorted(totals.items()):
+        near = [mm for _, mm in reports_near(network, totals, station, day)]
+        if len(near) >= 3:
+            median = statistics.median(near)
+            if min(own, median) == 0 and max(own, median) >= 10:
+                expected.append((station, day, own, len(near), median))
+    assert len(expected) > 100
+    assert analysed(spark, neighbour_check, network, totals) == expected
+
+
+def test_estimates_weigh_each_neighbour_once(spark, patchy_rain):
+    network, totals = patchy_rain
+    filled = analysed(spark, missing_day_fill, network, totals)
+    every_day = {(station, MAY_DAY + timedelta(day)) for station in network for day in range(7)}
+    assert [row[:2] for row in filled] == sorted(every_day - set(totals))
+    for station, day, donors, estimate in filled:
+        near = reports_near(network, totals, station, day)
+        weights = [max(metres, 1) ** -2 for metres, _ in near]
+        mean = statistics.fmean([mm for _, mm in near], weights) if near else None
+        assert (donors, estimate) == (len(near), pytest.approx(mean))
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
