@@ -7,10 +7,10 @@ from rainledger.analytics.gauge_health import sensor_fault_flags
 from rainledger.functions.amounts import rain_only
 from rainledger.functions.days import Days
 from rainledger.functions.localtime import local_day
-from rainledger.operators.neighbours import SITE, placed_stations
+from rainledger.operators.neighbours import SITE
 from rainledger.operators.numbering import number_rows
 from rainledger.operators.rollups import daily_sums, without_fault_codes
-from rainledger.operators.tiles import sums_around
+from rainledger.operators.tiles import sums_around, with_sites
 from rainledger.workspace import materialize
 
 _STATION_DAY = ["station_id", "local_day"]
@@ -97,12 +97,11 @@ def _observed_days(readings: DataFrame, hourly: DataFrame) -> DataFrame:
 
 def _against_neighbours(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``root_mm``, which tames rain's long tail, and how far it is ``above_neighbours``."""
-    placed = placed_stations(stations)
-    located = materialize(days.join(placed, "station_id", "left"))
+    located = materialize(with_sites(days, stations, "left"))
     located = located.withColumn("root_mm", F.sqrt("total_mm"))
-    senders = F.count_if(F.col("readings") > 0)
-    sums = {"gauges": F.count("root_mm"), "roots": F.sum("root_mm"), "senders": senders}
-    around = sums_around(located.dropna(subset=SITE), sums)
+    root = F.col("root_mm")
+    amounts = {"gauges": root.isNotNull(), "roots": root, "senders": F.col("readings") > 0}
+    around = sums_around(located.dropna(subset=SITE), amounts)
     others = F.try_divide(F.col("roots") - F.col("root_mm"), F.col("gauges") - 1)
     compared = located.join(around, [*SITE, "local_day"], "left")
     return compared.withColumn("above_neighbours", F.col("root_mm") - others)

@@ -15,7 +15,7 @@ from rainledger.functions.geo import EARTH_RADIUS_M, distance_m, inverse_square_
 from rainledger.operators.keyed import never_broadcast
 from rainledger.operators.neighbours import NEIGHBOURHOOD_M, SITE, nearest_stations, placed_stations
 from rainledger.operators.rollups import daily_sums, monthly_sums, without_fault_codes
-from rainledger.operators.tiles import Surroundings, describe_surroundings, sums_around
+from rainledger.operators.tiles import Surroundings, describe_surroundings, sums_around, with_sites
 from rainledger.workspace import materialize
 
 SOAKED_MM = 10
@@ -28,7 +28,7 @@ _SITE_DAY = [*SITE, "local_day"]
 
 def placed_days(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     """The daily rain of each placed station, with its site."""
-    return daily_sums(without_fault_codes(hourly)).join(placed_stations(stations), "station_id")
+    return with_sites(daily_sums(without_fault_codes(hourly)), stations)
 
 
 def position_audit(stations: DataFrame) -> DataFrame:
@@ -84,13 +84,14 @@ def _median_of_others(cases: pa.Table, near: Surroundings) -> list[np.ndarray]:
 def _suspect_days(days: DataFrame) -> DataFrame:
     """Dry or soaked station-days on which at least half of the neighbours were the opposite."""
     is_dry, is_soaked = F.col("total_mm") == 0, F.col("total_mm") >= SOAKED_MM
-    counts = {"gauges": F.count("*"), "dry": F.count_if(is_dry), "soaked": F.count_if(is_soaked)}
-    around = sums_around(days, counts)
+    around = sums_around(days, {"gauges": F.lit(1), "dry": is_dry, "soaked": is_soaked})
     neighbours = (F.col("gauges") - 1).cast("int")
     opposed = F.when(is_dry, F.col("soaked")).when(is_soaked, F.col("dry"))
-    disputed = around.where((F.least("dry", "soaked") > 0) & (neighbours >= MIN_NEIGHBOURS))
+    is_disputed = (F.least("dry", "soaked") > 0) & (2 * F.greatest("dry", "soaked") >= neighbours)
+    disputed = around.where(is_disputed & (neighbours >= MIN_NEIGHBOURS))
     return (
-        days.join(never_broadcast(disputed), _SITE_DAY)
+        days.where(is_dry | is_soaked)
+        .join(never_broadcast(disputed), _SITE_DAY)
         .where(2 * opposed >= neighbours)
         .select(*days.columns, neighbours.alias("neighbours"))
     )

@@ -1,7 +1,8 @@
 """Work between neighbouring sites, done tile by tile so that no pair of them becomes a row.
 
 Space is cut into cubes. A site lies in one, and is copied to the others that its neighbourhood
-reaches. One tile and one stretch of time make a task's unit of work.
+reaches. One tile and one stretch of time make a task's unit of work. A site's days travel there as
+a *series*, one row of arrays for a stretch, so its position and tile are not repeated for each day.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from rainledger.functions.geo import AXES, cartesian_m, distance_table_m
 from rainledger.operators.components import smallest_reachable
-from rainledger.operators.neighbours import NEIGHBOURHOOD_M, SITE
+from rainledger.operators.neighbours import NEIGHBOURHOOD_M, SITE, placed_stations
 
 _TILE = [f"tile_{axis}" for axis in AXES]
+_SERIES = [*SITE, "stretch"]
 _TILE_SIDE_M = 8 * NEIGHBOURHOOD_M
 _DAYS_PER_STRETCH = 256
 _SLOTS_PER_STRETCH = 2048
@@ -34,26 +37,40 @@ class Surroundings(NamedTuple):
     distance_m: np.ndarray
 
 
-def sums_around(days: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    """For each site and ``local_day``, additive aggregates of the stations around it.
+def with_sites(days: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """Station-days joined with the sites of placed stations, each station's days kept together.
 
-    Its own stations are included, and the sums come back as doubles.
+    No result depends on that order, but it makes series long and so cheap to send to their tiles.
     """
-    amounts = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(n) for n, value in sums.items())
-    sites = days.groupBy(*SITE, "local_day").agg(*amounts)
-    names = list(sums)
+    # A broadcast join would leave each station's days scattered over all partitions.
+    sites = placed_stations(stations).hint("shuffle_hash")
+    return days.join(sites, "station_id", how).sortWithinPartitions(*SITE, "local_day")
+
+
+def sums_around(days: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """For each site and ``local_day``, the sums of some amounts over the station-days around it.
+
+    Its own stations are included. True counts as 1 and null as 0, and the sums are doubles.
+    """
+    names = list(amounts)
+    doubles = {n: F.coalesce(value.cast("double"), F.lit(0.0)) for n, value in amounts.items()}
+    rows = days.withColumns(doubles).select(*SITE, "local_day", *names)
 
     def add_up(tile: pa.Table) -> pa.Table:
-        places, site = _distinct_sites(tile)
-        dates, day = np.unique(tile["local_day"].to_numpy(), return_inverse=True)
+        places, site, reported = _unpacked(tile, ["local_day", *names])
+        dates, day = np.unique(reported["local_day"].to_numpy(), return_inverse=True)
         values = np.zeros((len(places), len(dates), len(names)))
-        values[site, day] = np.column_stack([tile[name].to_numpy() for name in names])
+        np.add.at(values, (site, day), np.column_stack([reported[n].to_numpy() for n in names]))
         parts = np.array_split(places, len(places) // _ROWS_AT_ONCE + 1)
         around = np.concatenate([np.tensordot(_near(part, places), values, 1) for part in parts])
-        summed = dict(zip(names, around[site, day].T, strict=True))
-        return pa.table({n: tile[n] for n in (*SITE, "local_day")} | summed).filter(tile["is_own"])
+        is_own = np.zeros(values.shape[:2], bool)
+        is_own[site, day] = _for_each_day(tile, tile["is_own"].to_numpy())
+        site, day = np.nonzero(is_own)
+        columns = [*places[site].T, dates[day], *around[site, day].T]
+        return pa.table(columns, [*SITE, "local_day", *names])
 
-    return _by_stretch(_in_tiles(sites)).applyInArrow(add_up, sites.schema.toNullable())
+    tiles = _by_stretch(_in_tiles(_series(rows, names)))
+    return tiles.applyInArrow(add_up, rows.schema.toNullable())
 
 
 def describe_surroundings(
@@ -71,12 +88,14 @@ def describe_surroundings(
     schema = StructType([*cases.schema, *StructType.fromDDL(added_schema)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def site_by_site(asked: pa.Table, reported: pa.Table) -> pa.Table:
+    def site_by_site(asked: pa.Table, tile: pa.Table) -> pa.Table:
         if not asked.num_rows:
             return arrow_schema.empty_table()
-        reported = reported.sort_by([("local_day", "ascending"), ("total_mm", "ascending")])
-        values = [reported[name].to_numpy() for name in ("local_day", "total_mm", "gauges")]
-        (centres, centre), (places, place) = _distinct_sites(asked), _distinct_sites(reported)
+        places, place, reported = _unpacked(tile, ["local_day", "total_mm", "gauges"])
+        order = pc.sort_indices(reported, [("local_day", "ascending"), ("total_mm", "ascending")])
+        values = [column.to_numpy() for column in reported.take(order).columns]
+        place = place[order.to_numpy()]
+        centres, centre = _distinct_sites(asked)
         described = []
         for number in range(len(centres)):
             distances = distance_table_m(centres[[number]], places)[0, place]
@@ -86,8 +105,9 @@ def describe_surroundings(
             described.append(pa.table(here.columns + describe(here, near), schema=arrow_schema))
         return pa.concat_tables(described).combine_chunks()
 
-    reports = days.groupBy(*SITE, "local_day", "total_mm").agg(F.count("*").alias("gauges"))
-    tiles = _by_stretch(_in_tiles(cases).where("is_own")).cogroup(_by_stretch(_in_tiles(reports)))
+    reports = days.select(*SITE, "local_day", "total_mm", F.lit(1).cast("long").alias("gauges"))
+    own_cases = _by_stretch(_in_tiles(_with_stretch(cases)).where("is_own"))
+    tiles = own_cases.cogroup(_by_stretch(_in_tiles(_series(reports, ["gauges"]))))
     return tiles.applyInArrow(site_by_site, schema)
 
 
@@ -128,9 +148,46 @@ def _in_tiles(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_own", is_own)
 
 
-def _by_stretch(tiled_days: DataFrame) -> GroupedData:
-    stretch = F.floor(F.unix_date("local_day") / _DAYS_PER_STRETCH)
-    return tiled_days.withColumn("stretch", stretch).groupBy(*_TILE, "stretch")
+def _with_stretch(days: DataFrame) -> DataFrame:
+    return days.withColumn("stretch", F.floor(F.unix_date("local_day") / _DAYS_PER_STRETCH))
+
+
+def _by_stretch(tiled: DataFrame) -> GroupedData:
+    return tiled.groupBy(*_TILE, "stretch")
+
+
+def _series(days: DataFrame, summed: list[str]) -> DataFrame:
+    """Rows of a site and a ``stretch``, with an array for each other column of ``days``.
+
+    Rows that differ only in the ``summed`` columns are added up, which shrinks a crowded spot. This
+    is done batch by batch without a shuffle, so a series, or a sum, may come in several pieces.
+    """
+    listed = [name for name in days.columns if name not in SITE]
+    keys = [*_SERIES, *(name for name in listed if name not in summed)]
+    rows = _with_stretch(days)
+    schema = rows.select(*_SERIES, *(F.array(name).alias(name) for name in listed)).schema
+
+    def grouped(table: pa.Table, by: list[str], names: list[str], how: str) -> pa.Table:
+        groups = table.group_by(by, use_threads=False).aggregate([(name, how) for name in names])
+        return groups.select(by + [f"{name}_{how}" for name in names]).rename_columns(by + names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = grouped(pa.table(batch), keys, summed, "sum")
+            yield from grouped(sums, _SERIES, listed, "list").to_batches()
+
+    return rows.mapInArrow(pack, schema.toNullable())
+
+
+def _unpacked(series: pa.Table, names: list[str]) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """The distinct sites of some series, which of them each day is from, and the days as rows."""
+    places, site = _distinct_sites(series)
+    days = pa.table({name: pc.list_flatten(series[name]) for name in names})
+    return places, _for_each_day(series, site), days
+
+
+def _for_each_day(series: pa.Table, values: np.ndarray) -> np.ndarray:
+    return np.repeat(values, pc.list_value_length(series["local_day"]).to_numpy())
 
 
 def _links_by_tile(nodes: DataFrame, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:

@@ -13,6 +13,7 @@ from rainledger.operators.components import with_components
 from rainledger.operators.neighbours import nearest_stations
 from rainledger.operators.numbering import number_rows
 from rainledger.operators.quantiles import exact_percentiles
+from rainledger.operators.tiles import sums_around
 from tests.brute_force import connected_groups, metres_between
 from tests.rows import MAY_DAY, collected, frame, hours, stations
 
@@ -94,6 +95,39 @@ def test_estimates_weigh_each_neighbour_once(spark, patchy_rain):
         assert (donors, estimate) == (len(near), pytest.approx(mean))
 
 
+@pytest.fixture
+def small_batches(spark):
+    """A session that cuts every site's days into several pieces."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    return session
+
+
+def test_medians_do_not_depend_on_how_days_are_batched(spark, small_batches, patchy_rain):
+    whole = analysed(spark, neighbour_check, *patchy_rain)
+    assert analysed(small_batches, neighbour_check, *patchy_rain) == whole
+
+
+def test_unordered_days_give_one_sum_for_each_site_and_day(small_batches):
+    rng = random.Random(6)
+    sites = [*uneven_network().values(), (0.0, 0.0), (-0.0, 0.0)]
+    rows = [
+        (*site, MAY_DAY + timedelta(day), rng.choice([None, 0, 3, 2**40]))
+        for site in sites
+        for day in (-30_000, 0, 1, 300)
+        if day == 0 or rng.random() < 0.7
+    ]
+    rng.shuffle(rows)
+
+    def sum_near(site, day):
+        same_day = (row for row in rows if row[2] == day)
+        return sum(row[3] or 0 for row in same_day if metres_between(site, row[:2]) <= 10_000)
+
+    expected = [(*key, sum_near(key[:2], key[2])) for key in sorted({row[:3] for row in rows})]
+    days = frame(small_batches, "latitude double, longitude double, local_day date, mm long", rows)
+    assert collected(sums_around(days, {"mm": F.col("mm")})) == expected
+
+
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
 def test_components_of_a_chain_a_hub_and_scattered_edges(spark, edges_per_task):
     rng = random.Random(5)

@@ -3,17 +3,18 @@
 import io
 import re
 from contextlib import redirect_stdout
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from rainledger import workspace
+from rainledger.analytics.spatial import missing_day_fill, neighbour_check
 from rainledger.functions.days import Days
 from rainledger.operators.deliveries import checked_readings, valid_rows
 from rainledger.operators.pages import checked_pages
 from rainledger.queries.catalog import all_queries
 from rainledger.sources.dataset import Dataset
-from tests.rows import MAY_DAY, readings
+from tests.rows import MAY_DAY, hours, readings, stations
 
 
 def plan_of(rows) -> str:
@@ -22,6 +23,22 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def rows_shuffled(rows) -> int:
+    """Compute ``rows``, and count the rows that pass through shuffles on the way."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture
 def plan(spark, sample_dir, monkeypatch):
     """The plans of a query's result and of every intermediate table that it writes."""
@@ -93,3 +110,25 @@ def test_recorded_bodies_never_reach_python(plan, name):
 
 def test_no_task_gets_a_whole_day_of_the_network(plan):
     assert not re.search(r"hashpartitioning\(local_day#\d+, \d+\)", plan("neighbour_check"))
+
+
+@pytest.mark.parametrize("analysis", [neighbour_check, missing_day_fill])
+def test_days_do_not_travel_to_their_tiles_one_by_one(spark, monkeypatch, analysis):
+    shuffled, write_table = [], workspace.write_table
+
+    def counting(rows, folder):
+        shuffled.append(rows_shuffled(rows))
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(workspace, "write_table", counting)
+    network = {f"S{number}": (1.3, 103.8 + number / 1000) for number in range(8)}
+    totals = [
+        (station, f"{MAY_DAY + timedelta(day)} 12:00", 20 if day == number else 0)
+        for number, station in enumerate(network)
+        for day in range(300)
+        if day != 100 + number
+    ]
+    found = analysis(hours(spark, totals), stations(spark, network))
+    assert found.count() == len(network)
+    # A day is shuffled to be summed, to get its site, and to find the cases among the days.
+    assert len(totals) <= sum(shuffled) + rows_shuffled(found) < 3.2 * len(totals)
